@@ -95,7 +95,7 @@ def with_features(flights: DataFrame, airports: DataFrame) -> DataFrame:
 def usable_rows(featured: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of ``with_features`` that pass all cleaning steps, cut to the model's columns."""
     columns = [*FEATURES.names, *LABELS]
-    return featured.select(*keep, *columns).dropna(subset=columns)
+    return featured.select(*keep, *columns).filter(all_present(*columns))
 
 
 def cleaning_funnel(featured: DataFrame) -> DataFrame:

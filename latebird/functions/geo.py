@@ -21,6 +21,6 @@ def great_circle_km(
     """
     lat1, lon1, lat2, lon2 = (F.radians(degrees) for degrees in (lat1, lon1, lat2, lon2))
     squared = _haversine(lat1, lat2) + F.cos(lat1) * F.cos(lat2) * _haversine(lon1, lon2)
-    half_chord = F.sqrt(F.abs(squared))
-    # Rounding can exceed 1 for opposite points. F.least would turn a null into that 1.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+    # Rounding can carry opposite points just beyond the domain of the arcsine.
+    half_angle = F.nanvl(F.asin(F.sqrt(F.abs(squared))), F.pi() / 2)
+    return 2 * EARTH_RADIUS_KM * half_angle

@@ -1,62 +1,69 @@
 """US federal holidays as tests on a date, which need no calendar table and no join."""
 
-import operator
-from functools import reduce
+import datetime
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from latebird.functions.columns import ColumnOrName, flag
-from latebird.functions.temporal import FRIDAY, MONDAY, THURSDAY, iso_weekday
+from latebird.functions.temporal import FRIDAY, MONDAY, SUNDAY, THURSDAY, iso_weekday
+
+ALWAYS = datetime.MINYEAR
 
 # Holidays on a fixed date: month, day and the first year in which they count.
 FIXED_HOLIDAYS = {
-    "New Year's Day": (1, 1, None),
+    "New Year's Day": (1, 1, ALWAYS),
     "Juneteenth": (6, 19, 2021),
-    "Independence Day": (7, 4, None),
-    "Veterans Day": (11, 11, None),
-    "Christmas Day": (12, 25, None),
+    "Independence Day": (7, 4, ALWAYS),
+    "Veterans Day": (11, 11, ALWAYS),
+    "Christmas Day": (12, 25, ALWAYS),
 }
 
 # Holidays on a weekday: month, weekday, the earliest day it can fall on and the first year.
 # A third Monday, for example, is the Monday among days 15 to 21.
 FLOATING_HOLIDAYS = {
     "Martin Luther King Jr. Day": (1, MONDAY, 15, 1986),
-    "Washington's Birthday": (2, MONDAY, 15, None),
-    "Memorial Day": (5, MONDAY, 25, None),
-    "Labor Day": (9, MONDAY, 1, None),
-    "Columbus Day": (10, MONDAY, 8, None),
-    "Thanksgiving Day": (11, THURSDAY, 22, None),
+    "Washington's Birthday": (2, MONDAY, 15, ALWAYS),
+    "Memorial Day": (5, MONDAY, 25, ALWAYS),
+    "Labor Day": (9, MONDAY, 1, ALWAYS),
+    "Columbus Day": (10, MONDAY, 8, ALWAYS),
+    "Thanksgiving Day": (11, THURSDAY, 22, ALWAYS),
 }
 
+# Month, day, weekday and the first year in which that combination is a holiday.
+_Pattern = tuple[int, int, int, int]
 
-def _falls_in(date: ColumnOrName, month: int, first: int, last: int, since: int | None) -> Column:
-    matches = (F.month(date) == month) & F.dayofmonth(date).between(first, last)
-    return matches if since is None else matches & (F.year(date) >= since)
 
+def holiday_flag(date: ColumnOrName) -> Column:
+    """1 on a federal holiday or the day it is observed, else 0."""
+    return flag(_matches(date, [*_actual_days(), *_observed_days()]))
 
-def _is_fixed_holiday(date: ColumnOrName) -> Column:
-    rules = (
-        _falls_in(date, month, day, day, since) for month, day, since in FIXED_HOLIDAYS.values()
-    )
-    return reduce(operator.or_, rules)
+
+def is_observed_holiday(date: ColumnOrName) -> Column:
+    """True on the Friday before a Saturday holiday and on the Monday after a Sunday one."""
+    return _matches(date, _observed_days()).eqNullSafe(True)
 
 
-def _is_floating_holiday(date: ColumnOrName) -> Column:
-    rules = (
-        (iso_weekday(date) == weekday) & _falls_in(date, month, earliest, earliest + 6, since)
-        for month, weekday, earliest, since in FLOATING_HOLIDAYS.values()
-    )
-    return reduce(operator.or_, rules)
+def _actual_days() -> Iterator[_Pattern]:
+    for month, day, since in FIXED_HOLIDAYS.values():
+        for weekday in range(MONDAY, SUNDAY + 1):
+            yield month, day, weekday, since
+    for month, weekday, earliest, since in FLOATING_HOLIDAYS.values():
+        for day in range(earliest, earliest + 7):
+            yield month, day, weekday, since
 
 
-def is_observed_holiday(date: ColumnOrName) -> Column:
-    """True on the Friday before a Saturday holiday and on the Monday after a Sunday one."""
-    weekday = iso_weekday(date)
-    step = F.when(weekday == FRIDAY, 1).otherwise(-1)
-    return weekday.isin(MONDAY, FRIDAY) & _is_fixed_holiday(F.date_add(date, step))
+def _observed_days() -> Iterator[_Pattern]:
+    for month, day, since in FIXED_HOLIDAYS.values():
+        for step, weekday in ((-1, FRIDAY), (1, MONDAY)):
+            beside = datetime.date(2001, month, day) + datetime.timedelta(days=step)
+            yield beside.month, beside.day, weekday, since
 
 
-def holiday_flag(date: ColumnOrName) -> Column:
-    """1 on a federal holiday or the day it is observed, else 0."""
-    return flag(_is_fixed_holiday(date) | _is_floating_holiday(date) | is_observed_holiday(date))
+def _matches(date: ColumnOrName, patterns: Iterable[_Pattern]) -> Column:
+    """Pack month, day and weekday into one number, so that one lookup tests all patterns."""
+    entries = (f"{month}{day:02d}{weekday}, {since}" for month, day, weekday, since in patterns)
+    first_years = F.expr(f"map({', '.join(entries)})")
+    packed = 1000 * F.month(date) + 10 * F.dayofmonth(date) + iso_weekday(date)
+    return F.try_element_at(first_years, packed) <= F.year(date)

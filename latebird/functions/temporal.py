@@ -44,8 +44,8 @@ def raw_hour(hhmm: ColumnOrName) -> Column:
 
 def hhmm_to_hour(hhmm: ColumnOrName) -> Column:
     """The hour of a packed time. Both spellings of midnight, 0000 and 2400, give 0."""
-    hour = raw_hour(hhmm)
-    return F.when(hour == 24, 0).otherwise(hour)
+    time = as_column(hhmm)
+    return raw_hour(F.when(time.between(2400, 2499), 0).otherwise(time))
 
 
 def is_clock_time(hhmm: ColumnOrName) -> Column:

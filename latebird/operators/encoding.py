@@ -19,26 +19,41 @@ def code_column(feature: str) -> str:
     return f"{feature}_code"
 
 
-def label_encode(train: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def label_encode(
+    train: DataFrame, df: DataFrame, columns: Sequence[str], inline_limit: int = 500
+) -> DataFrame:
     """Add ``<column>_code``: the value's position, from 0, among the sorted values of ``train``.
 
     Numbers sort as numbers, where ``StringIndexer`` would put 10 before 2. A value that ``train``
-    lacks gets null. One pass learns the codes of all columns.
+    lacks gets null. One pass finds the values of all columns. Up to ``inline_limit`` of them in all
+    become literals in the plan; more are numbered and joined as a table.
     """
     name, text = F.col("column_name"), F.col("value_text")
-    numeric_orders = [
+    as_numbers = [
         F.when(name == field.name, text).cast(field.dataType)
         for field in train.select(*columns).schema
         if isinstance(field.dataType, NumericType)
     ]
+    order = [*as_numbers, text]
     levels = value_counts(train, columns).dropna()
-    places = number_rows(levels, ["column_name"], [*numeric_orders, text], "place")
-    codes = Lookup.of_aggregate(
-        places.select(name, text, (F.col("place") - 1).cast("int").alias("code")),
-        ["column_name", "value_text"],
-    )
+    head = levels.orderBy(name, *order).limit(inline_limit + 1).collect()
+    if len(head) > inline_limit:
+        return _join_codes(df, columns, number_rows(levels, ["column_name"], order, "place"))
+
+    def code(column: str) -> Column:
+        values = F.lit([row.value_text for row in head if row.column_name == column])
+        place = F.array_position(values.cast("array<string>"), F.col(column).cast("string"))
+        return (F.nullifzero(place) - 1).cast("int")
+
+    return df.withColumns({code_column(column): code(column) for column in columns})
+
+
+def _join_codes(df: DataFrame, columns: Sequence[str], places: DataFrame) -> DataFrame:
+    keys = ["column_name", "value_text"]
+    codes = places.select(*keys, (F.col("place") - 1).cast("int").alias("code"))
+    lookup = Lookup.of_aggregate(codes, keys)
     for column in columns:
-        own = codes.where(name == column)
+        own = lookup.where(F.col("column_name") == column)
         own = own.renamed({"value_text": "_text", "code": code_column(column)})
         df = own.attach(df.withColumn("_text", F.col(column).cast("string"))).drop("_text")
     return df

@@ -35,10 +35,11 @@ class AdjacentCounts:
     def of(cls, df: DataFrame, keys: Sequence[str], bucket: str, counted: str) -> Self:
         """Count the rows of ``df`` whose ``counted`` column is not null."""
         own = F.col(bucket).cast("long")
-        slots = (F.count_if(F.col("_slot") == slot) for slot in range(_BUCKETS_PER_PAGE))
+        slots = (F.expr(f"sum(if(_slot = {slot}, _rows, 0))") for slot in range(_BUCKETS_PER_PAGE))
         pages = (
-            df.dropna(subset=[bucket, counted])
-            .select(*keys, F.explode(F.array(own - 1, own + 1)).alias("_beside"))
+            df.groupBy(*keys, bucket)
+            .agg(F.count(counted).alias("_rows"))
+            .withColumn("_beside", F.explode(F.array(own - 1, own + 1)))
             .withColumns({"_page": _page("_beside"), "_slot": _slot("_beside")})
             .groupBy(*keys, "_page")
             .agg(F.array(*slots).alias("_counts"))

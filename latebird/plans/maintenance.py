@@ -87,7 +87,7 @@ def upsert_aircraft_register(
     The first run stores the planes table as the register.
     """
     store = Store(spark, output_dir)
-    store.write_once("planes_initial", lambda: typed_register(read_table(spark, data_dir, "planes")))
+    store.write_once("planes_initial", typed_register, read_table(spark, data_dir, "planes"))
     return upsert_plane_lines(store, read_table(spark, data_dir, "plane_lines"))
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
+    # Recording the Python call site makes building each column expression ten times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -80,6 +82,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The last stages of an aggregate and the rounds of a boosted model leave most cores idle, so
     several of them share a cluster well. Steps inherit the caller's job group and tags.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -9,6 +9,7 @@ Nothing is ever deleted. A table has one writer at a time.
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,9 @@ class Store:
                 check(written)
         return written
 
-    def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Return a table, building and writing it only if no earlier run has finished it."""
-        return self.read(name) if self.has(name) else self.write(name, build())
+    def write_once(self, name: str, build: Callable[..., DataFrame], *args: Any) -> DataFrame:
+        """Return a table, writing ``build(*args)`` only if no earlier run has finished it."""
+        return self.read(name) if self.has(name) else self.write(name, build(*args))
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table."""

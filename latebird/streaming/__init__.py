@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep tables current as files land in a folder."""
+"""Structured Streaming jobs that keep tables current as files land in a folder.
+
+Reports count however late they come, so no watermark could ever release state. The state therefore
+lives in the output tables and not in the executors' memory: each batch is reduced and then merged
+into, or appended to, a stored table, exactly once.
+"""
