@@ -4,9 +4,7 @@ Flights are only scanned and joined to small daily tables; they are not shuffled
 tables outgrows the broadcast limit.
 """
 
-import operator
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +77,7 @@ def with_features(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
     located = with_route(origin_history.attach(flights), places)
 
-    survivors = located.filter(_passes("origin_history") & _passes("airports"))
+    survivors = located.filter(survives("airports"))
     carrier_days = checkpoint(CARRIER_HISTORY.daily_totals(survivors))
     carrier_history, carrier_shares = run_together(
         spark, lambda: CARRIER_HISTORY.lookup(carrier_days), lambda: _carrier_shares(carrier_days)
@@ -101,8 +99,8 @@ def usable_rows(featured: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def cleaning_funnel(featured: DataFrame) -> DataFrame:
     """How many rows of ``with_features`` each cleaning step leaves and drops, from one pass."""
     names = ["loaded", *CLEANING_STEPS]
-    kept = accumulate(map(_passes, CLEANING_STEPS), operator.and_, initial=F.lit(True))
-    marked = featured.select("flight_date", *(test.alias(name) for name, test in zip(names, kept)))
+    marks = (survives(step).alias(step) for step in CLEANING_STEPS)
+    marked = featured.select("flight_date", F.lit(True).alias("loaded"), *marks)
     records = (
         {
             "step_number": number,
@@ -116,8 +114,11 @@ def cleaning_funnel(featured: DataFrame) -> DataFrame:
     return summarise(marked, records)
 
 
-def _passes(step: str) -> Column:
-    return all_present(*CLEANING_STEPS[step])
+def survives(step: str) -> Column:
+    """True for the rows of ``with_features`` that pass a cleaning step and all before it."""
+    steps = list(CLEANING_STEPS)
+    so_far = steps[: steps.index(step) + 1]
+    return all_present(*(column for name in so_far for column in CLEANING_STEPS[name]))
 
 
 def _carrier_shares(carrier_days: DataFrame) -> Lookup:

@@ -14,10 +14,12 @@ from latebird.functions.temporal import (
 )
 from latebird.operators.chains import chain_position
 from latebird.operators.joins import Lookup
-from latebird.operators.neighbours import AdjacentCounts
+from latebird.operators.neighbours import AdjacentCounts, adjacent_sum
+from latebird.operators.profiling import group_count
 from latebird.runtime import checkpoint
 
 ORIGIN_DAY = ("origin", "flight_date")
+ORIGIN_HOUR = (*ORIGIN_DAY, "dep_hour")
 _SERVICE = ("flight_date", "unique_carrier", "flight_num")
 
 
@@ -54,6 +56,17 @@ def departure_traffic(flights: DataFrame) -> AdjacentCounts:
     return AdjacentCounts.of(flights, ORIGIN_DAY, "dep_hour", "flight_num")
 
 
+def departures_by_hour(flights: DataFrame) -> DataFrame:
+    """The numbered departures per origin, day and hour. Counts of two inputs add up."""
+    return group_count(flights, ORIGIN_HOUR, "flight_num", "departures")
+
+
+def with_adjacent_departures(hours: DataFrame) -> DataFrame:
+    """Add adjacent_hour_count to whole days of ``departures_by_hour``."""
+    count = adjacent_sum(ORIGIN_DAY, "dep_hour", "departures")
+    return hours.withColumn("adjacent_hour_count", count)
+
+
 def link_legs(flights: DataFrame) -> DataFrame:
     """Per flight: previous_flight_id, leg_number and is_connecting.
 

@@ -71,9 +71,8 @@ def best_round(curve: DataFrame) -> int | None:
 def first_rounds(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """The model made of the first ``count`` trees. Only the JVM has a constructor for that."""
     jvm, full = SparkSession.active()._jvm, trees._java_obj
-    prefix = jvm.java.util.Arrays.copyOf
     kept = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        trees.uid, prefix(full.trees(), count), prefix(full.treeWeights(), count)
+        trees.uid, full.trees()[:count], full.treeWeights()[:count]
     )
     return GBTClassificationModel(kept).copy(trees.extractParamMap())
 

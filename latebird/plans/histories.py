@@ -39,6 +39,12 @@ def origin_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def origin_daily_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each origin's daily delay series, with its delay over the previous 90 days."""
+    totals = ORIGIN_HISTORY.daily_totals(read_flights(spark, data_dir))
+    return delay_series(ORIGIN_HISTORY.history(totals), ORIGIN_HISTORY)
+
+
 def carrier_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each carrier's daily delay series, with its delay over the previous 120 days."""
     totals = CARRIER_HISTORY.daily_totals(read_flights(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latebird.features.model_rows import feature_table
 from latebird.features.schedule import with_schedule
 from latebird.sources.store import Store
-from latebird.sources.tables import read_table
+from latebird.sources.tables import read_table, read_tables
 
 FLIGHT_ID = "flight_id"
 
@@ -22,7 +22,7 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_model_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The model table with flight_id, flight_date and the flight columns in ``keep``."""
-    flights, airports = (read_table(spark, data_dir, name) for name in ("flights", "airports"))
+    flights, airports = read_tables(spark, data_dir, "flights", "airports")
     return feature_table(flights, airports, [FLIGHT_ID, "flight_date", *keep])
 
 

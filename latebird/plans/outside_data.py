@@ -1,0 +1,110 @@
+"""Measuring whether weather, airport capacity, city size and festivals improve the classifier."""
+
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from latebird.features.model_rows import FEATURES, IS_DELAYED
+from latebird.models.feature_set import FeatureSet
+from latebird.models.trees import (
+    CLASSIFIER_SETTINGS,
+    Boosting,
+    fit_boosted_classifier,
+    ranked_importances,
+    score_probability,
+)
+from latebird.operators.joins import Lookup
+from latebird.operators.metrics import roc_auc
+from latebird.operators.splits import SPLIT
+from latebird.plans.classifiers import split_by_class
+from latebird.plans.inputs import FLIGHT_ID, derive_model_rows
+from latebird.runtime import run_together
+from latebird.sources.files import csv_scan
+from latebird.sources.store import Store
+from latebird.sources.tables import ddl
+
+# Each outside table: the model-row columns that it is keyed by, and the figure that it supplies.
+OUTSIDE_TABLES = {
+    "weather": ({"origin": "string", "flight_date": "date"}, "bad_weather_chance"),
+    "capacity": ({"origin": "string"}, "hourly_capacity"),
+    "population": ({"origin_city": "string", "origin_state": "string"}, "city_population"),
+    "festivals": ({"dest_state": "string", "flight_date": "date"}, "festival_visitors"),
+}
+OUTSIDE_FEATURES = (
+    *(figure for _, figure in OUTSIDE_TABLES.values()),
+    "capacity_used",
+    "capacity_per_resident",
+)
+# No figure is negative, so trees can split the flights that lack one from all others.
+UNKNOWN = -1.0
+
+
+@dataclass(frozen=True)
+class OutsideData:
+    """The four tables of ``OUTSIDE_TABLES``. Weather must be a forecast, or it leaks the label."""
+
+    weather: DataFrame
+    capacity: DataFrame
+    population: DataFrame
+    festivals: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """Read ``<name>.csv`` for each table: a header, then its key columns and its figure."""
+        tables = {
+            name: csv_scan(spark, f"{folder}/{name}.csv", ddl({**keys, figure: "double"}))
+            for name, (keys, figure) in OUTSIDE_TABLES.items()
+        }
+        return cls(**tables)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add ``OUTSIDE_FEATURES``. A key listed twice gets its mean, so no row is multiplied."""
+
+        def lookup(name: str) -> Lookup:
+            keys, figure = OUTSIDE_TABLES[name]
+            means = getattr(self, name).groupBy(*keys).agg(F.avg(figure).alias(figure))
+            return Lookup.of_aggregate(means, list(keys))
+
+        for table in run_together(rows.sparkSession, *(partial(lookup, n) for n in OUTSIDE_TABLES)):
+            rows = table.attach(rows)
+        ratios = {
+            "capacity_used": F.try_divide(F.col("adjacent_hour_count") / 2, "hourly_capacity"),
+            "capacity_per_resident": F.try_divide("hourly_capacity", "city_population"),
+        }
+        return rows.withColumns(ratios).fillna(UNKNOWN, list(OUTSIDE_FEATURES))
+
+
+def outside_data_gain(
+    spark: SparkSession,
+    data_dir: str,
+    outside: OutsideData,
+    output_dir: str | None = None,
+    settings: Boosting = CLASSIFIER_SETTINGS,
+) -> DataFrame:
+    """Train the classifier with and without outside data on one split, and compare their AUCs.
+
+    Returns baseline_auc, enriched_auc and auc_gain per split. Writes ``enriched_model_table`` and
+    both models' feature importances.
+    """
+    store = Store(spark, output_dir)
+    enriched = outside.attach(derive_model_rows(spark, data_dir, "origin", "origin_city"))
+    rows = split_by_class(store.write("enriched_model_table", enriched))
+
+    def auc_of(name: str, features: FeatureSet) -> DataFrame:
+        model = fit_boosted_classifier(rows, features, IS_DELAYED, FLIGHT_ID, settings)
+        store.write(f"{name}_importances", ranked_importances(spark, model))
+        auc = roc_auc(score_probability(model, rows, "score"), IS_DELAYED, "score", [SPLIT])
+        row_count = F.col("positives") + F.col("negatives")
+        return auc.select(SPLIT, row_count.alias("row_count"), F.col("auc").alias(f"{name}_auc"))
+
+    without, with_outside = run_together(
+        spark,
+        lambda: auc_of("baseline", FEATURES),
+        lambda: auc_of("enriched", FEATURES.plus_numeric(*OUTSIDE_FEATURES)),
+    )
+    both = without.join(with_outside, [SPLIT, "row_count"])
+    gain = both.withColumn("auc_gain", F.col("enriched_auc") - F.col("baseline_auc"))
+    return store.write("outside_data_gain", gain)

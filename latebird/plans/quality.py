@@ -20,7 +20,7 @@ from latebird.operators.profiling import (
 from latebird.operators.reshape import summarise, union_all
 from latebird.plans.inputs import FLIGHT_ID, read_flights
 from latebird.runtime import checkpoint
-from latebird.sources.tables import FLIGHT_FIELDS, read_table, table_path
+from latebird.sources.tables import FLIGHT_FIELDS, read_table, read_tables, table_path
 
 SKETCHED_COLUMNS = {
     "tail_nums": "tail_num",
@@ -105,8 +105,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the airport codes and tail numbers that flights use but their tables lack."""
-    tables = (read_table(spark, data_dir, name) for name in ("flights", "airports", "planes"))
-    return missing_key_report(*tables)
+    return missing_key_report(*read_tables(spark, data_dir, "flights", "airports", "planes"))
 
 
 def missing_key_report(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def missing_key_report(flights: DataFrame, airports: DataFrame, planes: DataFram
 
 def aircraft_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many flights lack each aircraft attribute, to see if the register is usable."""
-    return coverage_report(*(read_table(spark, data_dir, name) for name in ("flights", "planes")))
+    return coverage_report(*read_tables(spark, data_dir, "flights", "planes"))
 
 
 def coverage_report(flights: DataFrame, planes: DataFrame) -> DataFrame:

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latebird.features.schedule import departure_traffic, link_legs, with_calendar
+from latebird.features.schedule import (
+    ORIGIN_DAY,
+    departures_by_hour,
+    link_legs,
+    with_adjacent_departures,
+    with_calendar,
+)
 from latebird.functions.holidays import holiday_flag, is_observed_holiday
 from latebird.functions.labels import delay_band, is_disrupted, threshold_label
 from latebird.functions.temporal import cyclical, day_band
 from latebird.operators.encoding import frequency_encode
+from latebird.operators.neighbours import adjacent_bucket_count
 from latebird.operators.profiling import group_count
 from latebird.plans.inputs import FLIGHT_ID, read_flights
 
@@ -62,11 +69,17 @@ def time_of_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjacent_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure congestion: departures from a flight's airport in the hours next to its own."""
-    flights = read_flights(spark, data_dir)
-    counted = departure_traffic(flights).attach(flights, "adjacent_hour_count")
+    counted = adjacent_bucket_count(
+        read_flights(spark, data_dir), ORIGIN_DAY, "dep_hour", "flight_num", "adjacent_hour_count"
+    )
     return counted.select(FLIGHT_ID, "adjacent_hour_count")
 
 
+def hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count departures per airport, day and hour, and in the two adjacent hours."""
+    return with_adjacent_departures(departures_by_hour(read_flights(spark, data_dir)))
+
+
 def carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flight its carrier's percentage of all flights that name a carrier."""
     shares = frequency_encode(read_flights(spark, data_dir), "unique_carrier", "carrier_share_pct")

@@ -101,3 +101,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several input tables, in the order named."""
+    return [read_table(spark, data_dir, name) for name in names]

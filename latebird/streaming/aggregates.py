@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latebird.features.delays import ORIGIN_HISTORY, delay_series
-from latebird.features.schedule import ORIGIN_DAY, with_schedule
-from latebird.operators.neighbours import adjacent_sum
-from latebird.operators.profiling import group_count
+from latebird.features.schedule import (
+    ORIGIN_DAY,
+    ORIGIN_HOUR,
+    departures_by_hour,
+    with_adjacent_departures,
+    with_schedule,
+)
 from latebird.runtime import checkpoint
 from latebird.sources.store import Store
 from latebird.streaming.batches import replay_table, start_stream
 
 HOURLY_TRAFFIC = "hourly_traffic"
 ORIGIN_DAYS = "origin_history"
-_ORIGIN_HOUR = (*ORIGIN_DAY, "dep_hour")
 
 
 def track_hourly_traffic(
@@ -27,11 +30,11 @@ def track_hourly_traffic(
     """Keep departures and the adjacent-hour count per origin, day and hour up to date."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        added = group_count(with_schedule(batch), _ORIGIN_HOUR, "flight_num", "departures")
+        added = departures_by_hour(with_schedule(batch))
         if store.has(HOURLY_TRAFFIC):
             hours = _merge_hours(store.read(HOURLY_TRAFFIC), checkpoint(added))
         else:
-            hours = _with_adjacent_count(added)
+            hours = with_adjacent_departures(added)
         store.write(HOURLY_TRAFFIC, hours, batch_id)
 
     return start_stream(flights, store, HOURLY_TRAFFIC, merge, every)
@@ -43,16 +46,11 @@ def _merge_hours(stored: DataFrame, added: DataFrame) -> DataFrame:
         stored.join(days, list(ORIGIN_DAY), "left_semi")
         .select(*added.columns)
         .unionByName(added)
-        .groupBy(*_ORIGIN_HOUR)
+        .groupBy(*ORIGIN_HOUR)
         .agg(F.sum("departures").alias("departures"))
     )
     untouched = stored.join(days, list(ORIGIN_DAY), "left_anti")
-    return untouched.unionByName(_with_adjacent_count(touched))
-
-
-def _with_adjacent_count(hours: DataFrame) -> DataFrame:
-    count = adjacent_sum(ORIGIN_DAY, "dep_hour", "departures")
-    return hours.withColumn("adjacent_hour_count", count)
+    return untouched.unionByName(with_adjacent_departures(touched))
 
 
 def track_origin_history(
