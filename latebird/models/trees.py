@@ -10,7 +10,7 @@ import math
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -24,7 +24,7 @@ from latebird.operators.joins import attach_aggregate
 from latebird.operators.profiling import value_counts, value_shares
 from latebird.operators.reshape import small_table
 from latebird.operators.splits import SEED, SPLIT, TRAIN, VALIDATION, rows_in
-from latebird.runtime import checkpoint
+from latebird.runtime import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +69,13 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, features: FeatureSet, label: str, key: str, weight: str | None = None
+        cls,
+        rows: DataFrame,
+        features: FeatureSet,
+        label: str,
+        key: str,
+        weight: str | None = None,
+        trees_per_pass: int = 1,
     ) -> Self:
         """Encode ``rows`` into the columns features, label, weight and is_validation."""
         encoder = _fit_encoder(rows_in(rows, TRAIN), features)
@@ -78,11 +84,8 @@ class TrainingSet:
         if not train_rows:
             logger.warning("There are no train rows for %s; the model will be constant", label)
             return cls(encoder, _neutral_rows(rows.sparkSession, features), has_validation=True)
-        placed = (
-            rows_in(rows, TRAIN, VALIDATION)
-            .repartition(_partitions(rows.sparkSession, train_rows + validation_rows), key)
-            .sortWithinPartitions(key)
-        )
+        tasks = _partitions(rows.sparkSession, train_rows + validation_rows, trees_per_pass)
+        placed = rows_in(rows, TRAIN, VALIDATION).repartition(tasks, key).sortWithinPartitions(key)
         encoded = encoder.transform(placed).select(
             "features",
             F.col(label).cast("double").alias("label"),
@@ -159,7 +162,7 @@ def fit_forest(
     depth: int = 8,
 ) -> PipelineModel:
     """Fit a random forest on the train rows, for classes numbered from 0."""
-    training = TrainingSet.of(rows_in(rows, TRAIN), features, label, key, weight)
+    training = TrainingSet.of(rows_in(rows, TRAIN), features, label, key, weight, trees)
     return training.fit(
         RandomForestClassifier,
         numTrees=trees,
@@ -194,12 +197,13 @@ def score_value(model: PipelineModel, df: DataFrame, output: str) -> DataFrame:
 
 
 def ranked_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each feature's percentage of the impurity that the model's splits remove, and its place."""
+    """Each feature's percentage of the error that the model's splits remove, and its place."""
     indexer, assembler, trees = model.stages
     source = dict(zip(indexer.getOutputCols(), indexer.getInputCols()))
-    shares = dict(enumerate(trees.featureImportances.toArray()))
+    gains = _weighted_gains(spark, trees)
+    total = sum(gains.values()) or 1
     scores = {
-        source.get(column, column): round(100 * float(shares.get(index, 0)), 2)
+        source.get(column, column): round(100 * gains.get(index, 0) / total, 2)
         for index, column in enumerate(assembler.getInputCols())
     }
     ranking = sorted(scores, key=lambda feature: (-scores[feature], feature))
@@ -207,6 +211,20 @@ def ranked_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return small_table(spark, rows, "feature string, score double, place int")
 
 
+def _weighted_gains(spark: SparkSession, trees: Model) -> dict[int, float]:
+    """The gain of all splits by feature index, read from the ensemble's saved node table.
+
+    ``featureImportances`` ignores the trees' weights. It lets many faint trees that fit noise
+    outweigh the first one, which Spark adds at full strength.
+    """
+    folder = scratch_folder(spark, "trees")
+    trees.write().save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    gain = F.col("gain") * F.col("rawCount") * F.get(F.lit(trees.treeWeights), "treeID")
+    splits = nodes.filter(F.col("leftChild") >= 0)
+    return dict(splits.groupBy("split.featureIndex").agg(F.sum(gain)).collect())
+
+
 def _fit_encoder(train: DataFrame, features: FeatureSet) -> PipelineModel:
     """Index categories as unordered levels and assemble the feature vector.
 
@@ -231,8 +249,9 @@ def _fit_encoder(train: DataFrame, features: FeatureSet) -> PipelineModel:
     return PipelineModel([indexer.fit(levels), assembler])
 
 
-def _partitions(spark: SparkSession, rows: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows / _MIN_ROWS_PER_PARTITION)
+def _partitions(spark: SparkSession, rows: int, trees_per_pass: int) -> int:
+    worth_a_task = rows * trees_per_pass / _MIN_ROWS_PER_PARTITION
+    busy_cores = min(spark.sparkContext.defaultParallelism, worth_a_task)
     return math.ceil(max(busy_cores, rows / _MAX_ROWS_PER_PARTITION))
 
 

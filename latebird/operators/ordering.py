@@ -47,7 +47,9 @@ def running_totals(
     for name in counts:
         sums[f"{name}_running"] = F.zeroifnull(f"_before_{name}") + F.sum(name).over(so_far)
         sums[f"{name}_total"] = F.coalesce(f"_all_{name}", F.sum(name).over(whole))
-    joined = sliced.join(F.broadcast(spanning), piece == F.col("_piece"), "left")
+    # Left to itself the window would hash the slices, and several would meet in one task.
+    apart = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    joined = apart.join(F.broadcast(spanning), piece == F.col("_piece"), "left")
     return joined.withColumns(sums).select(*df.columns, *sums)
 
 

@@ -17,6 +17,7 @@ from latebird.sources.store import Store
 from latebird.sources.tables import read_table
 
 HISTORY_TABLE = "carrier_history"
+INITIAL_REGISTER = "planes_initial"
 
 
 def merge_carrier_history(
@@ -87,7 +88,7 @@ def upsert_aircraft_register(
     The first run stores the planes table as the register.
     """
     store = Store(spark, output_dir)
-    store.write_once("planes_initial", typed_register, read_table(spark, data_dir, "planes"))
+    store.write_once(INITIAL_REGISTER, typed_register, read_table(spark, data_dir, "planes"))
     return upsert_plane_lines(store, read_table(spark, data_dir, "plane_lines"))
 
 
@@ -97,11 +98,15 @@ def upsert_plane_lines(store: Store, lines: DataFrame) -> DataFrame:
     outcome compares each aircraft with ``planes_initial``, so applying a delivery twice changes no
     row. The previous register stays readable until the new one is complete.
     """
-    initial = store.read("planes_initial")
-    current = store.read("planes").drop("outcome") if store.has("planes") else initial
 
     def apply(delivered: DataFrame) -> DataFrame:
-        register = upsert(current, typed_register(delivered), "tailnum")
-        return with_outcome(register, initial, "tailnum")
+        register = upsert(read_register(store), typed_register(delivered), "tailnum")
+        return with_outcome(register, store.read(INITIAL_REGISTER), "tailnum")
 
     return load_lines(store, lines, PLANE_FORMAT, apply)
+
+
+def read_register(store: Store) -> DataFrame:
+    """The register as the last finished upsert left it, or as first stored."""
+    name = PLANE_FORMAT.table if store.has(PLANE_FORMAT.table) else INITIAL_REGISTER
+    return store.read(name).drop("outcome")

@@ -10,7 +10,9 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-_CSV_DIALECT = {"header": True, "escape": '"'}
+# Quotes are escaped by doubling. Left at its default, the second option swallows NUL characters.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_CSV_DIALECT = {"header": True, **DOUBLED_QUOTES}
 
 
 def restore_files(lines: DataFrame, folder: str, compression: str = "bzip2") -> None:
@@ -59,7 +61,8 @@ def _delivered_name() -> Column:
     escaped = F.regexp_extract("_metadata.file_path", r"/file=([^/]*\.parts)/[^/]*$", 1)
     # The name was escaped three times: by restore_files, as a partition value and as a URI.
     name = F.url_decode(F.url_decode(F.url_decode(F.substring(escaped, 1, F.length(escaped) - 6))))
-    return F.when(escaped == "", F.col("_metadata.file_name")).otherwise(name)
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.when(escaped == "", own_name).otherwise(name)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -120,15 +120,15 @@ def _flight_lines(rng):
     lines = [flight_line(_flight(rng, rng.choice(days), 0.01)) for _ in range(250)]
     odd_texts = {
         "taxi_in": ["+5", "-0", "007", "2147483647", "2147483648", "-2147483648", "0" * 30 + "1"],
-        "air_time": ["", "12.0", " 5", "5 ", "1e3", "٣", "na", "-", "5 ", '"5"'],
+        "air_time": ["", "12.0", " 5", "5 ", "1e3", "٣", "na", "-", "5\u2028", '"5"'],
         "arr_delay": ["+1.50", "12.", ".5", "NaN", "Infinity", "1d", "1e2", "12", ""],
-        "tail_num": ['"N1', '"N1"', 'N"1', "\\", "\\\"", " ", "#1", "\0", "a\rb", "￿", "é", "na"],
+        "tail_num": ['"N1', '"N1"', 'N"1', "\\", "\\\"", " ", "#1", "\0", "a\rb", "\uffff", "é", "na"],
         "late_aircraft_delay": ["0\r", "x" * 20_000],
     }
     for name, texts in odd_texts.items():
         lines += [flight_line(_flight(rng, days[3], 0, **{name: text})) for text in texts]
     whole = flight_line(_flight(rng, days[2], 0))
-    lines += ["", " ", "," * 28, whole[:40], whole[:40], whole + whole, whole + ",", "﻿" + whole]
+    lines += ["", " ", "," * 28, whole[:40], whole[:40], whole + whole, whole + ",", "\ufeff" + whole]
     lines += [whole] * 100 + [FLIGHT_FORMAT.header, FLIGHT_FORMAT.header.lower()]
     rng.shuffle(lines)
     names = ["jan.csv", "_füll 100%+/=.csv", "007", ""]

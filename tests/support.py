@@ -4,12 +4,16 @@ import contextlib
 import io
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
+from latebird.sources.store import Store
 from latebird.sources.tables import TABLES, table_path
 
 _ARROW_TYPES = {
@@ -99,3 +103,27 @@ def settings(spark, changes):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(RuntimeError):
+    """Stands for a job being killed."""
+
+
+@contextlib.contextmanager
+def stopped_while_writing(table, batch_id=None, after_commit=False):
+    """Expect the block to die in a write of ``table``, just before or just after it is published."""
+    original = Store.new_version
+
+    @contextlib.contextmanager
+    def new_version(store, name, batch=None):
+        is_target = (name, batch) == (table, batch_id)
+        with original(store, name, batch) as folder:
+            yield folder
+            if is_target and not after_commit:
+                raise Stopped("stopped on purpose")
+        if is_target:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(Store, "new_version", new_version):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield

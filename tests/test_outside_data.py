@@ -1,0 +1,29 @@
+"""Outside data is joined without changing rows, and a real signal in it is found."""
+
+from dataclasses import replace
+
+from latebird.definitions import sql_definition
+from latebird.models.trees import CLASSIFIER_SETTINGS
+from latebird.plans.outside_data import UNKNOWN, OutsideData, outside_data_gain
+from latebird.sources.store import Store
+from tests.support import rows_of, run_sql
+
+
+def test_a_telling_forecast_raises_the_auc(spark, small_data, tmp_path):
+    # A made-up weather forecast that knows how many of the day's flights will be late.
+    forecast = f"""
+        SELECT origin, flight_date, avg((arr_delay > 15)::INT) AS bad_weather_chance
+        FROM ({sql_definition("dated_flights")}) GROUP BY ALL"""
+    run_sql(small_data, forecast).to_pandas().to_csv(tmp_path / "weather.csv", index=False)
+    (tmp_path / "capacity.csv").write_text("origin,hourly_capacity\nORD,80\nORD,100\nNA,5\n")
+    (tmp_path / "population.csv").write_text("origin_city,origin_state,city_population\n")
+    (tmp_path / "festivals.csv").write_text("dest_state,flight_date,festival_visitors\n")
+
+    outside, brief = OutsideData.read(spark, tmp_path), replace(CLASSIFIER_SETTINGS, max_rounds=2)
+    gains = outside_data_gain(spark, small_data, outside, tmp_path / "out", brief).toPandas()
+
+    assert (gains.auc_gain > 0.1).all()
+    assert gains.row_count.sum() == run_sql(small_data, sql_definition("model_table")).num_rows
+    enriched = Store(spark, tmp_path / "out").read("enriched_model_table")
+    capacities = enriched.selectExpr("origin = 'ORD'", "hourly_capacity").distinct()
+    assert rows_of(capacities) == [(False, UNKNOWN), (True, 90.0)]
