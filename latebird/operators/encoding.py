@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType
 
 from latebird.operators.joins import Lookup, attach_aggregate
 from latebird.operators.ordering import number_rows
@@ -41,9 +41,10 @@ def label_encode(
         return _join_codes(df, columns, number_rows(levels, ["column_name"], order, "place"))
 
     def code(column: str) -> Column:
-        values = F.lit([row.value_text for row in head if row.column_name == column])
-        place = F.array_position(values.cast("array<string>"), F.col(column).cast("string"))
-        return (F.nullifzero(place) - 1).cast("int")
+        texts = [row.value_text for row in head if row.column_name == column]
+        values = F.lit(texts).cast(ArrayType(df.schema[column].dataType))
+        places = F.slice(F.sequence(F.lit(0), F.lit(len(texts))), 1, len(texts))
+        return F.try_element_at(F.map_from_arrays(values, places), column)
 
     return df.withColumns({code_column(column): code(column) for column in columns})
 
