@@ -80,5 +80,7 @@ def cyclical(position: ColumnOrName, period: int) -> tuple[Column, Column]:
 
     On the circle the last position lies next to the first, as 23:00 does to midnight.
     """
-    angle = _within(position, 0, period - 1) * (math.tau / period)
-    return F.round(F.sin(angle), 6), F.round(F.cos(angle), 6)
+    angles = [math.tau * step / period for step in range(period)]
+    # Adding 0.0 turns a negative zero into a plain one.
+    sines, cosines = ([round(f(angle), 6) + 0.0 for angle in angles] for f in (math.sin, math.cos))
+    return F.get(F.lit(sines), position), F.get(F.lit(cosines), position)

@@ -65,7 +65,8 @@ class TrainingSet:
 
     encoder: PipelineModel
     rows: DataFrame
-    has_validation: bool
+    train_rows: int
+    validation_rows: int
 
     @classmethod
     def of(
@@ -83,7 +84,7 @@ class TrainingSet:
         train_rows, validation_rows = sizes.first()
         if not train_rows:
             logger.warning("There are no train rows for %s; the model will be constant", label)
-            return cls(encoder, _neutral_rows(rows.sparkSession, features), has_validation=True)
+            return cls(encoder, _neutral_rows(rows.sparkSession, features), 0, 0)
         tasks = _partitions(rows.sparkSession, train_rows + validation_rows, trees_per_pass)
         placed = rows_in(rows, TRAIN, VALIDATION).repartition(tasks, key).sortWithinPartitions(key)
         encoded = encoder.transform(placed).select(
@@ -92,7 +93,7 @@ class TrainingSet:
             (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
             (F.col(SPLIT) == VALIDATION).alias("is_validation"),
         )
-        return cls(encoder, checkpoint(encoded), has_validation=validation_rows > 0)
+        return cls(encoder, checkpoint(encoded), train_rows, validation_rows)
 
     def fit(self, learner: type[Estimator], **params: Any) -> PipelineModel:
         """Fit one of Spark's tree learners and put the encoding stages in front of it."""
@@ -107,9 +108,9 @@ class TrainingSet:
             learner,
             maxDepth=settings.depth,
             stepSize=settings.learning_rate,
-            maxIter=settings.max_rounds,
+            maxIter=settings.max_rounds if self.train_rows else 1,
             minInstancesPerNode=settings.min_leaf_rows,
-            **(stopping if self.has_validation else {}),
+            **(stopping if self.validation_rows else {}),
         )
 
 
@@ -256,10 +257,10 @@ def _partitions(spark: SparkSession, rows: int, trees_per_pass: int) -> int:
 
 
 def _neutral_rows(spark: SparkSession, features: FeatureSet) -> DataFrame:
-    """Spark's learners refuse an empty input; blank rows yield a model that leans to 0."""
-    return spark.range(2).select(
+    """Spark's learners refuse an empty input; a blank row yields a constant model."""
+    return spark.range(1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), len(features.names))).alias("features"),
         F.lit(0.0).alias("label"),
         F.lit(1.0).alias("weight"),
-        (F.col("id") == 1).alias("is_validation"),
+        F.lit(False).alias("is_validation"),
     )

@@ -17,6 +17,9 @@ from latebird.runtime import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.latebird.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_BUCKETS_PER_TASK = 32
+# Pieces land in tasks by hash and may meet, so each is well below a fair share.
+_PIECES_PER_SHARE = 4
 _WORD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -86,21 +89,22 @@ def _items_bytes(items: Column, kind: DataType) -> Column:
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join that splits every key with more than one task's fair share of the facts.
 
-    Such a key, null included, is dealt out in as many ways as it has shares, and its lookup row is
-    repeated for each. There are fewer hot keys than shuffle partitions, which bounds the broadcast.
-    The salt is the input partition: it separates identical rows and is the same on a retry.
+    Facts are first counted in a fixed number of buckets of keys, null included, which shuffles next
+    to nothing. A bucket with more than a fair share is cut into pieces, and its lookup rows are
+    repeated for each. There are fewer such buckets than tasks, which bounds the broadcast. The
+    salt is the input partition: it separates identical rows and is the same on a retry.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = counts.agg(F.ceil(F.sum("_rows") / tasks)).scalar()
-    ways = F.ceil(F.col("_rows") / fair_share).cast("int")
-    hot = checkpoint(
-        counts.select(F.struct(*keys).alias("_hot_key"), ways.alias("_ways")).filter("_ways > 1")
-    )
+    same_types = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*same_types), F.lit(_BUCKETS_PER_TASK * tasks))
+    sizes = checkpoint(facts.groupBy(bucket.alias("_hot")).agg(F.count("*").alias("_rows")))
+    fair_share = sizes.agg(F.ceil(F.sum("_rows") / tasks)).scalar()
+    ways = F.ceil(_PIECES_PER_SHARE * F.col("_rows") / fair_share).cast("int")
+    hot = sizes.select("_hot", ways.alias("_ways")).filter(F.col("_ways") > _PIECES_PER_SHARE)
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.fillna({"_ways": 1}).withColumn("_salt", salt).drop("_hot_key", "_ways")
+        marked = df.join(F.broadcast(hot), bucket == F.col("_hot"), "left")
+        return marked.fillna({"_ways": 1}).withColumn("_salt", salt).drop("_hot", "_ways")
 
     dealt = salted(facts, F.spark_partition_id() % F.col("_ways"))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))

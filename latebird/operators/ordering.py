@@ -21,6 +21,8 @@ def running_totals(
     Only the first and last group of a slice can do so, which bounds the broadcast at two rows per
     slice. The checkpoint pins the slice borders, which Spark draws from a sample.
     """
+    if not by:
+        return running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order, counts).drop("_all")
     sliced = checkpoint(
         df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     )

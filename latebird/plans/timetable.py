@@ -17,6 +17,7 @@ from latebird.operators.encoding import frequency_encode
 from latebird.operators.neighbours import adjacent_bucket_count
 from latebird.operators.profiling import group_count
 from latebird.plans.inputs import FLIGHT_ID, read_flights
+from latebird.runtime import checkpoint
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     is_observed marks the Friday or Monday that stands in for a holiday on a weekend.
     """
     flights = read_flights(spark, data_dir).withColumnRenamed("flight_date", "holiday_date")
-    days_flown = group_count(flights, ["holiday_date"], "holiday_date", "flight_count")
+    days_flown = checkpoint(group_count(flights, ["holiday_date"], "holiday_date", "flight_count"))
     new_year = F.col("new_year")
     whole_year = F.sequence(new_year, F.last_day(F.add_months(new_year, 11)))
     return (
@@ -56,7 +57,7 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_of_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flight a part of the day, and its hour and weekday as points on a circle."""
     hour_sin, hour_cos = cyclical("dep_hour", 24)
-    weekday_sin, weekday_cos = cyclical(F.col("day_of_week").cast("long") - 1, 7)
+    weekday_sin, weekday_cos = cyclical(F.try_subtract("day_of_week", F.lit(1)), 7)
     return read_flights(spark, data_dir).select(
         FLIGHT_ID,
         day_band("dep_hour").alias("day_band"),
