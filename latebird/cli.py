@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
                 "--conf", type=_setting, action="append", default=[], help="Spark setting KEY=VALUE"
             )
         if "landing" in folders:
-            sub.add_argument("--every", help="poll interval, such as '1 minute'; else stop when done")
+            sub.add_argument("--every", help="poll interval, like '1 minute'; default: run once")
             sub.add_argument("--files-per-batch", type=int, help="default: all new files")
         return sub
 

@@ -7,11 +7,15 @@ scores raw feature rows without the training data and without this library.
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -31,6 +35,7 @@ logger = logging.getLogger(__name__)
 # Trees need one bin per level, so each feature keeps its commonest levels apart and pools the rest.
 MAX_LEVELS = 254
 _MIN_BINS = 32
+_WARM_UP_ROUNDS = 10
 # Trees make one pass per level, so partitions are few for small inputs and cacheable for large.
 _MIN_ROWS_PER_PARTITION = 30_000
 _MAX_ROWS_PER_PARTITION = 1_000_000
@@ -101,7 +106,9 @@ class TrainingSet:
         trees = learner(maxBins=max(_MIN_BINS, levels), seed=SEED, **params).fit(self.rows)
         return PipelineModel([*self.encoder.stages, trees])
 
-    def boost(self, learner: type[Estimator], settings: Boosting) -> PipelineModel:
+    def boost(
+        self, learner: type[Estimator], settings: Boosting, stop_early: bool = True
+    ) -> PipelineModel:
         """Fit a boosting learner on the train rows, stopping early on the validation rows."""
         stopping = {"validationIndicatorCol": "is_validation", "validationTol": settings.tolerance}
         return self.fit(
@@ -110,7 +117,7 @@ class TrainingSet:
             stepSize=settings.learning_rate,
             maxIter=settings.max_rounds if self.train_rows else 1,
             minInstancesPerNode=settings.min_leaf_rows,
-            **(stopping if self.validation_rows else {}),
+            **(stopping if stop_early and self.validation_rows else {}),
         )
 
 
@@ -123,9 +130,9 @@ def fit_boosted_classifier(
 ) -> PipelineModel:
     """Boost a 0/1 label under log loss and keep the rounds up to the best validation AUC."""
     training = TrainingSet.of(rows, features, label, key)
-    *encoding, trees = training.boost(GBTClassifier, settings).stages
+    trees = _grow_classifier(training, settings)
     best = best_round(auc_by_round(trees, training.rows.filter("is_validation")))
-    return PipelineModel([*encoding, first_rounds(trees, best) if best else trees])
+    return PipelineModel([*training.encoder.stages, first_rounds(trees, best) if best else trees])
 
 
 def boosting_curve(
@@ -137,11 +144,24 @@ def boosting_curve(
 ) -> DataFrame:
     """Train like ``fit_boosted_classifier``; report both AUCs after each round, and is_best."""
     training = TrainingSet.of(rows, features, label, key)
-    trees = training.boost(GBTClassifier, settings).stages[-1]
+    trees = _grow_classifier(training, settings)
     curve = checkpoint(auc_by_round(trees, training.rows))
     return curve.withColumn("is_best", F.col("round_number") == (best_round(curve) or 1))
 
 
+def _grow_classifier(training: TrainingSet, settings: Boosting) -> GBTClassificationModel:
+    """Grow the trees among which validation AUC chooses.
+
+    Spark has no patience, so on few validation rows one unlucky tree can end boosting at once. The
+    first few are then grown again without stopping.
+    """
+    trees = training.boost(GBTClassifier, settings).stages[-1]
+    warm_up = replace(settings, max_rounds=min(settings.max_rounds, _WARM_UP_ROUNDS))
+    if trees.getNumTrees >= warm_up.max_rounds:
+        return trees
+    return training.boost(GBTClassifier, warm_up, stop_early=False).stages[-1]
+
+
 def fit_boosted_regressor(
     rows: DataFrame,
     features: FeatureSet,
@@ -174,7 +194,7 @@ def fit_forest(
 
 
 def with_balanced_weights(rows: DataFrame, label: str, output: str) -> DataFrame:
-    """Weigh the rows of a 0/1 label so that each class carries half the weight of the train rows."""
+    """Weigh the rows of a 0/1 label so that each class carries half the train rows' weight."""
     shares = value_shares(rows_in(rows, TRAIN), label)
     weights = shares.select(label, (0.5 / F.col("share")).alias(output))
     return attach_aggregate(rows, weights, [label])

@@ -40,7 +40,8 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str]) ->
     function by at most 1/1000 plus the sketch's rank error, whatever the scale of the scores, and
     the area by at most the sum over both classes.
     """
-    fractions = [(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)]
+    midpoints = (f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
+    fractions = F.expr(f"array({', '.join(midpoints)})")
     positive = F.col(label) == 1
 
     def sketch(member: Column) -> Column:

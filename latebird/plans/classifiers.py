@@ -62,12 +62,12 @@ def train_classifier(split_rows: DataFrame, settings: Boosting) -> PipelineModel
 def evaluate_classifier(store: Store, model: PipelineModel, rows: DataFrame, key: str) -> DataFrame:
     """Score split rows and write the scores, AUC per split, test ROC points and importances."""
     scored = score_probability(model, rows, LATE_PROBABILITY)
-    scores = store.write("classifier_scores", scored.select(key, SPLIT, IS_DELAYED, LATE_PROBABILITY))
-    test_scores = rows_in(scores, TEST)
+    outcome = (IS_DELAYED, LATE_PROBABILITY)
+    scores = store.write("classifier_scores", scored.select(key, SPLIT, *outcome))
     run_together(
         store.spark,
-        lambda: store.write("classifier_auc", roc_auc(scores, IS_DELAYED, LATE_PROBABILITY, [SPLIT])),
-        lambda: store.write("classifier_roc", roc_points(test_scores, IS_DELAYED, LATE_PROBABILITY)),
+        lambda: store.write("classifier_auc", roc_auc(scores, *outcome, [SPLIT])),
+        lambda: store.write("classifier_roc", roc_points(rows_in(scores, TEST), *outcome)),
         lambda: store.write("classifier_importances", ranked_importances(store.spark, model)),
     )
     return scores
@@ -94,7 +94,7 @@ def delay_classifier(
 def boosting_round_curve(
     spark: SparkSession, data_dir: str, settings: Boosting = CLASSIFIER_SETTINGS
 ) -> DataFrame:
-    """Track the classifier's AUC after every boosting round and mark the best on validation rows."""
+    """Track the classifier's AUC after every boosting round and mark the best in validation."""
     rows = split_by_class(stage_model_rows(spark, data_dir))
     return boosting_curve(rows, FEATURES, IS_DELAYED, FLIGHT_ID, settings)
 
@@ -169,7 +169,8 @@ def weighted_forest_classifier(
 
 
 def _write_scores(store: Store, name: str, scored: DataFrame, score: str, *more: str) -> DataFrame:
-    scores = store.write(f"{name}_scores", scored.select(FLIGHT_ID, SPLIT, IS_DELAYED, *more, score))
+    columns = (FLIGHT_ID, SPLIT, IS_DELAYED, *more, score)
+    scores = store.write(f"{name}_scores", scored.select(*columns))
     store.write(f"{name}_auc", roc_auc(scores, IS_DELAYED, score, [SPLIT]))
     return scores
 

@@ -69,9 +69,10 @@ def train_linear_models(store: Store, rows: DataFrame, key: str) -> DataFrame:
         "elastic_net": fit_elastic_net(moments, scale),
     }
     minutes = (model.prediction().alias(f"{name}_minutes") for name, model in models.items())
+    predicted = coded.select(key, SPLIT, DELAY_MINUTES, *minutes)
     predictions, _ = run_together(
         store.spark,
-        lambda: store.write("linear_predictions", coded.select(key, SPLIT, DELAY_MINUTES, *minutes)),
+        lambda: store.write("linear_predictions", predicted),
         lambda: store.write("unseen_values", unseen_values(coded, FEATURES.categorical)),
     )
     store.write("linear_errors", errors_by_model(predictions, list(models)))
@@ -101,9 +102,9 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         Lookup.of_table(fitted, ["flight_month"])
         .attach(coded)
         .fillna({"train_rows": 0})
-        .withColumn("predicted", sum(terms, F.col("intercept")))
+        .withColumn("minutes", sum(terms, F.col("intercept")))
     )
-    errors = regression_errors(predicted, DELAY_MINUTES, "predicted", ["flight_month", "train_rows"])
+    errors = regression_errors(predicted, DELAY_MINUTES, "minutes", ["flight_month", "train_rows"])
     return errors.withColumnRenamed("row_count", "test_rows")
 
 
@@ -124,10 +125,11 @@ def _coded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_encode(rows, rows, FEATURES.categorical)
 
 
-def _moments_and_scale(coded: DataFrame) -> list:
-    return run_together(
+def _moments_and_scale(coded: DataFrame) -> tuple[Moments, RobustScale]:
+    moments, scale = run_together(
         coded.sparkSession, lambda: delay_moments(coded), lambda: RobustScale.learn(coded, INPUTS)
     )
+    return moments, scale
 
 
 def _weights(spark: SparkSession, model: LinearModel) -> DataFrame:

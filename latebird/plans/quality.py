@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.features.aircraft import AIRCRAFT_ATTRIBUTES
@@ -111,7 +111,7 @@ def missing_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_key_report(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFrame:
     """Each unmatched key with its flights, and how many keys its column misses in all."""
     usable = airports_with_state(airports)
-    targets = {"origin": (usable, "iata"), "dest": (usable, "iata"), "tail_num": (planes, "tailnum")}
+    targets = dict.fromkeys(ENDS, (usable, "iata")) | {"tail_num": (planes, "tailnum")}
     missing = checkpoint(
         union_all(
             missing_keys(flights, column, dim, key).withColumn("key_column", F.lit(column))
@@ -134,7 +134,7 @@ def coverage_report(flights: DataFrame, planes: DataFrame) -> DataFrame:
     tails = flights.groupBy("tail_num").agg(F.count("*").alias("flights"))
     matched = F.isnotnull("tailnum")
 
-    def flights_where(condition):
+    def flights_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("flights"))))
 
     records = (

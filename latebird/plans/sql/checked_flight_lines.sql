@@ -12,9 +12,10 @@ SELECT
     END), false) AS misfit,
     CASE
         WHEN line_text IN ('', 'Year,Month,DayofMonth,DayOfWeek,DepTime,CRSDepTime,ArrTime,'
-            || 'CRSArrTime,UniqueCarrier,FlightNum,TailNum,ActualElapsedTime,CRSElapsedTime,AirTime,'
-            || 'ArrDelay,DepDelay,Origin,Dest,Distance,TaxiIn,TaxiOut,Cancelled,CancellationCode,'
-            || 'Diverted,CarrierDelay,WeatherDelay,NASDelay,SecurityDelay,LateAircraftDelay')
+            || 'CRSArrTime,UniqueCarrier,FlightNum,TailNum,ActualElapsedTime,CRSElapsedTime,'
+            || 'AirTime,ArrDelay,DepDelay,Origin,Dest,Distance,TaxiIn,TaxiOut,Cancelled,'
+            || 'CancellationCode,Diverted,CarrierDelay,WeatherDelay,NASDelay,SecurityDelay,'
+            || 'LateAircraftDelay')
             THEN 'skipped'
         WHEN len(f) = 29 AND misfit IS NULL THEN 'good'
         ELSE 'bad'

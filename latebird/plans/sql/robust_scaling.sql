@@ -9,7 +9,10 @@ WITH numbers AS (
 ),
 stacked AS (UNPIVOT numbers ON COLUMNS(* EXCLUDE (flight_id, is_train)) INTO NAME feature VALUE x),
 quartiles AS (
-    SELECT feature, quantile_cont(x, [0.25, 0.5, 0.75]) AS q FROM stacked WHERE is_train GROUP BY ALL
+    SELECT feature, quantile_cont(x, [0.25, 0.5, 0.75]) AS q
+    FROM stacked
+    WHERE is_train
+    GROUP BY ALL
 ),
 scaled AS (
     SELECT *, (x - q[2]) / coalesce(nullif(q[3] - q[1], 0), 1) AS z

@@ -18,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SESSION_DEFAULTS = {
     # Recording the Python call site makes building each column expression ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets longer methods, which is slower than not fusing their operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

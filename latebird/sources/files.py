@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 # Quotes are escaped by doubling. Left at its default, the second option swallows NUL characters.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_DIALECT = {"header": True, **DOUBLED_QUOTES}
+_PARTS_PREFIX, _PARTS_SUFFIX = "file=", ".parts"
 
 
 def restore_files(lines: DataFrame, folder: str, compression: str = "bzip2") -> None:
     """Write archived lines (line_id, file_name, line_text) back out as files in a new folder."""
-    parts_folder = F.concat(F.url_encode("file_name"), F.lit(".parts"))
+    parts_folder = F.concat(F.url_encode("file_name"), F.lit(_PARTS_SUFFIX))
     (
         lines.select(parts_folder.alias("file"), "line_id", "line_text")
         .repartitionByRange("file", "line_id")
@@ -40,12 +41,17 @@ def scan_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, line_break: str = "\n"
 ) -> DataFrame:
     """The lines under ``folder`` with the block they came from, as a batch or a stream."""
-    part_number = F.regexp_extract("_metadata.file_name", r"^part-(\d*)|", 1).try_cast("int")
-    return reader.text(folder, lineSep=line_break, recursiveFileLookup=True).select(
-        _delivered_name().alias("file_name"),
-        part_number.alias("part_number"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
+    part_number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return (
+        reader.text(folder, lineSep=line_break, recursiveFileLookup=True)
+        .select("value", "_metadata", parent.alias("parent"))
+        .select(
+            _delivered_name(F.col("parent"), F.col("_metadata.file_name")).alias("file_name"),
+            F.nullif(part_number, F.lit("")).try_cast("long").alias("part_number"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("value").alias("line_text"),
+        )
     )
 
 
@@ -57,12 +63,13 @@ def with_line_ids(scanned: DataFrame) -> DataFrame:
     return scanned.select(place.alias("line_id"), "file_name", "line_text")
 
 
-def _delivered_name() -> Column:
-    escaped = F.regexp_extract("_metadata.file_path", r"/file=([^/]*\.parts)/[^/]*$", 1)
-    # The name was escaped three times: by restore_files, as a partition value and as a URI.
-    name = F.url_decode(F.url_decode(F.url_decode(F.substring(escaped, 1, F.length(escaped) - 6))))
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return F.when(escaped == "", own_name).otherwise(name)
+def _delivered_name(parent: Column, own_name: Column) -> Column:
+    """Paths come URI-escaped; a parts folder also by ``restore_files`` and as a partition value."""
+    is_part = parent.startswith(_PARTS_PREFIX) & parent.endswith(_PARTS_SUFFIX)
+    length = F.length(parent) - len(_PARTS_PREFIX + _PARTS_SUFFIX)
+    inner = F.url_decode(F.url_decode(F.substring(parent, len(_PARTS_PREFIX) + 1, length)))
+    plus_kept = F.replace(own_name, F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.when(is_part, inner).otherwise(plus_kept))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

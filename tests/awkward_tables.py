@@ -1,4 +1,7 @@
-"""Small input tables with every kind of fault. All rows and corrupted lines are made up for tests."""
+"""Small input tables with every kind of fault.
+
+All rows, names and deliberately corrupted lines are made up for the tests.
+"""
 
 import datetime
 import random
@@ -122,14 +125,14 @@ def _flight_lines(rng):
         "taxi_in": ["+5", "-0", "007", "2147483647", "2147483648", "-2147483648", "0" * 30 + "1"],
         "air_time": ["", "12.0", " 5", "5 ", "1e3", "٣", "na", "-", "5\u2028", '"5"'],
         "arr_delay": ["+1.50", "12.", ".5", "NaN", "Infinity", "1d", "1e2", "12", ""],
-        "tail_num": ['"N1', '"N1"', 'N"1', "\\", "\\\"", " ", "#1", "\0", "a\rb", "\uffff", "é", "na"],
+        "tail_num": ['"N1', '"N1"', 'N"1', "\\", "\\\"", " ", "#1", "\0", "a\rb", "\uffff", "é"],
         "late_aircraft_delay": ["0\r", "x" * 20_000],
     }
     for name, texts in odd_texts.items():
         lines += [flight_line(_flight(rng, days[3], 0, **{name: text})) for text in texts]
     whole = flight_line(_flight(rng, days[2], 0))
-    lines += ["", " ", "," * 28, whole[:40], whole[:40], whole + whole, whole + ",", "\ufeff" + whole]
-    lines += [whole] * 100 + [FLIGHT_FORMAT.header, FLIGHT_FORMAT.header.lower()]
+    lines += ["", " ", "," * 28, whole[:40], whole[:40], whole + whole, whole + ","]
+    lines += [whole] * 100 + ["\ufeff" + whole, FLIGHT_FORMAT.header, FLIGHT_FORMAT.header.lower()]
     rng.shuffle(lines)
     names = ["jan.csv", "_füll 100%+/=.csv", "007", ""]
     rows = _numbered([FLIGHT_FORMAT.header, FLIGHT_FORMAT.header, whole, "", *lines], names)
@@ -195,8 +198,9 @@ def _numbered(lines, file_names):
 def _requests(rng, flights):
     rows = []
     for number, flight in enumerate(rng.sample(flights, 300)):
+        parts = (flight["flight_year"], flight["flight_month"], flight["day_of_month"])
         try:
-            day = datetime.date(flight["flight_year"], flight["flight_month"], flight["day_of_month"])
+            day = datetime.date(*parts)
         except (TypeError, ValueError):
             day = rng.choice([None, datetime.date(2021, 6, 18), datetime.date(2005, 12, 26)])
         asked = datetime.datetime(2003, 12, 25) + datetime.timedelta(rng.randint(0, 520))

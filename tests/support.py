@@ -54,7 +54,8 @@ def rows_of(result):
 
     def order(row):
         exact = [(value is None, value) for value in row if not isinstance(value, float)]
-        return [value is None for value in row], exact, [round(x, 6) for x in row if type(x) is float]
+        rough = [round(value, 6) for value in row if isinstance(value, float)]
+        return [value is None for value in row], exact, rough
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
@@ -77,8 +78,8 @@ def _same_value(a, b):
 def pairwise_auc(labels, scores):
     """The AUC by its definition: the share of late and other pairs that are ranked correctly."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    others = np.sort(scores[labels == 0])
-    below, up_to = (np.searchsorted(others, scores[labels == 1], side) for side in ("left", "right"))
+    late, others = scores[labels == 1], np.sort(scores[labels == 0])
+    below, up_to = (np.searchsorted(others, late, side) for side in ("left", "right"))
     return (below + up_to).mean() / 2 / len(others)
 
 
@@ -111,7 +112,7 @@ class Stopped(RuntimeError):
 
 @contextlib.contextmanager
 def stopped_while_writing(table, batch_id=None, after_commit=False):
-    """Expect the block to die in a write of ``table``, just before or just after it is published."""
+    """Expect the block to die in a write of ``table``, just before or after it is published."""
     original = Store.new_version
 
     @contextlib.contextmanager

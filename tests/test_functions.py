@@ -47,8 +47,9 @@ def test_function_of_one_value(spark, function, kind, cases):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_impossible_dates_are_null(spark, ansi):
     parts = [(2004, 2, 29), (2003, 2, 29), (2004, 13, 1), (0, 1, 1), (10000, 1, 1), (2004, None, 1)]
+    date = temporal.date_from_parts("y", "m", "d")
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        dates = evaluate(spark, "y int, m int, d int", parts, temporal.date_from_parts("y", "m", "d"))
+        dates = evaluate(spark, "y int, m int, d int", parts, date)
     assert dates == [datetime.date(2004, 2, 29), None, None, None, None, None]
 
 

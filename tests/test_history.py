@@ -34,8 +34,8 @@ def means_by_day(df):
 
 
 def test_window_borders_and_unweighted_days(spark):
-    delays = [(0, 10.0), (0, 20.0), (0, 30.0), (1, 0.0), (2, None), (90, 5.0), (91, 7.0), (244, 1.0)]
-    df = series(spark, [("k", day, delay) for day, delay in delays])
+    delays = {0: [10.0, 20.0, 30.0], 1: [0.0], 2: [None], 90: [5.0], 91: [7.0], 244: [1.0]}
+    df = series(spark, [("k", day, delay) for day in delays for delay in delays[day]])
     ninety, longer = (
         means_by_day(trailing_daily_mean(df, ["key"], "day", "value", days, "mean"))
         for days in (90, 120)
@@ -96,7 +96,6 @@ def test_adjacent_hours(spark):
 def test_adjacent_counts_serve_empty_buckets_and_cross_pages(spark):
     rows = [(-1, 1), (23, 1), (23, None), (25, 1), (25, 1)]
     counts = AdjacentCounts.of(small_table(spark, rows, "bucket int, id int"), [], "bucket", "id")
-    asked = small_table(spark, [(b,) for b in (-2, -1, 0, 22, 23, 24, 26, 48)], "bucket int")
-    assert dict(rows_of(counts.attach(asked, "n"))) == {
-        -2: 1, -1: 0, 0: 1, 22: 1, 23: 0, 24: 3, 26: 2, 48: 0
-    }
+    expected = {-2: 1, -1: 0, 0: 1, 22: 1, 23: 0, 24: 3, 26: 2, 48: 0}
+    asked = small_table(spark, [(bucket,) for bucket in expected], "bucket int")
+    assert dict(rows_of(counts.attach(asked, "n"))) == expected

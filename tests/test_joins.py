@@ -59,7 +59,8 @@ def test_size_counts_long_values(spark, wrapped):
 
 def test_rows_without_a_group_vanish_and_become_missing_keys(spark):
     rows = [("ORD", "IL"), ("MDW", "IL"), ("ATL", "GA"), ("XXX", None)]
-    counted = attach_group_count(small_table(spark, rows, "code string, s string"), "s", "code", "n")
+    airports = small_table(spark, rows, "code string, state string")
+    counted = attach_group_count(airports, "state", "code", "n")
     assert rows_of(counted.select("code", "n")) == [("ATL", 1), ("MDW", 2), ("ORD", 2)]
 
     used = small_table(spark, [("ORD",), ("XXX",), ("ZZZ",), ("ZZZ",), (None,)], "origin string")

@@ -81,7 +81,8 @@ def test_approximate_delay_quartiles(spark, data_dir):
     assert len(estimates) == len(groups)
     for row in estimates:
         delays = groups[row.origin, row.flight_month]
-        assert (row.flight_count, row.min_delay, row.max_delay) == (len(delays), *np.sort(delays)[[0, -1]])
+        assert row.flight_count == len(delays)
+        assert (row.min_delay, row.max_delay) == (delays.min(), delays.max())
         assert_quartiles_near(row, delays, 0.005)
 
 

@@ -58,7 +58,7 @@ def test_first_and_last_rows_put_nulls_last(spark):
 
 def test_quartiles_equal_numpy(spark, as_if_large):
     rng = random.Random(2)
-    groups = {size: [rng.choice([0.0, rng.gauss(0, 9)]) for _ in range(size)] for size in range(1, 7)}
+    groups = {n: [rng.choice([0.0, rng.gauss(0, 9)]) for _ in range(n)] for n in range(1, 7)}
     groups[3001] = [rng.choice([5.0, rng.expovariate(0.1)]) for _ in range(3001)]
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     found = exact_quartiles(small_table(spark, rows, "g int, x double"), ["g"], "x").collect()

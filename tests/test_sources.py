@@ -39,15 +39,12 @@ def test_restored_files_hold_their_lines_in_order(spark, awkward_data, as_if_lar
 def test_plain_and_compressed_files_read_alike_when_split(spark, tmp_path):
     lines = [f"line {number}" if number % 50 else "" for number in range(3000)]
     text = "\n".join(lines).encode()
-    for name, pack in {"a b+%.csv": bytes, "a.csv.bz2": bz2.compress, "a.gz": gzip.compress}.items():
+    packers = {"a b+%.csv": bytes, "a.csv.bz2": bz2.compress, "a.gz": gzip.compress}
+    for name, pack in packers.items():
         (tmp_path / name).write_bytes(pack(text))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         found = read_lines(spark, str(tmp_path)).orderBy("line_id").toPandas()
-    assert found.groupby("file_name").line_text.agg(list).to_dict() == {
-        "a b+%.csv": lines,
-        "a.csv.bz2": lines,
-        "a.gz": lines,
-    }
+    assert found.groupby("file_name").line_text.agg(list).to_dict() == dict.fromkeys(packers, lines)
 
 
 def test_reasons_for_bad_airport_lines(spark):
@@ -61,7 +58,8 @@ def test_reasons_for_bad_airport_lines(spark):
         '"A","B","C","D","E",1,2.': "bad_number",
     }
     lines = small_table(spark, [(line,) for line in reasons], "line_text string")
-    assert dict(rows_of(parse_lines(lines, AIRPORT_FORMAT).select("line_text", "reason"))) == reasons
+    parsed = parse_lines(lines, AIRPORT_FORMAT)
+    assert dict(rows_of(parsed.select("line_text", "reason"))) == reasons
 
 
 def test_unquoted_fields_keep_every_character(spark):

@@ -26,7 +26,7 @@ def rows(spark):
     rng = np.random.default_rng(6)
     gate, load = rng.integers(0, 40, 4000), rng.random(4000)
     late = rng.random(4000) < 0.05 + 0.6 * (gate % 2) + 0.3 * load
-    frame = pd.DataFrame({"gate": gate, "load": load, "late": late.astype("int32"), "constant": 1.0})
+    frame = pd.DataFrame({"gate": gate, "load": load, "late": late.astype(int), "constant": 1.0})
     frame["serial"] = [f"s{number % 1500}" for number in frame.index]
     return random_split(spark.createDataFrame(frame.reset_index(names="key")), "key").cache()
 
@@ -86,6 +86,14 @@ def test_curve_matches_scoring_each_shorter_model(rows):
                 assert point[f"{split}_auc"] == pytest.approx(exact, abs=0.001)
 
 
+def test_an_immediate_stop_still_leaves_trees_to_choose_from(rows):
+    impatient = replace(BRIEF, depth=1, max_rounds=400, tolerance=1)
+    curve = trees.boosting_curve(rows, FEATURES, "late", "key", impatient).toPandas()
+    curve = curve.sort_values("round_number", ignore_index=True)
+    assert list(curve.round_number) == list(range(1, 11))
+    assert list(curve.index[curve.is_best]) == [curve.validation_auc.idxmax()]
+
+
 @pytest.mark.parametrize("train_rows", [0, 1, 3])
 def test_hardly_any_rows_still_give_a_model(rows, train_rows):
     few = rows.filter("split = 'train'").orderBy("key").limit(train_rows)
