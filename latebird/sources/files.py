@@ -29,28 +29,33 @@ def restore_files(lines: DataFrame, folder: str, compression: str = "bzip2") ->
     )
 
 
-def read_lines(spark: SparkSession, folder: str, line_break: str = "\n") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the files under ``folder``: line_id, file_name and line_text.
 
     Compression is recognised by suffix. Plain and bzip2 files are split among tasks.
     """
-    return with_line_ids(scan_lines(spark.read, folder, line_break))
+    return with_line_ids(scan_lines(spark.read, folder))
 
 
-def scan_lines(
-    reader: DataFrameReader | DataStreamReader, folder: str, line_break: str = "\n"
-) -> DataFrame:
-    """The lines under ``folder`` with the block they came from, as a batch or a stream."""
-    part_number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines under ``folder`` with the block they came from, as a batch or a stream.
+
+    Lines end in LF or CRLF. Restored parts use LF alone, so there a CR belongs to the text.
+    """
+    parent, own_name, text = F.col("parent"), F.col("_metadata.file_name"), F.col("value")
+    is_part = parent.startswith(_PARTS_PREFIX) & parent.endswith(_PARTS_SUFFIX)
+    name = F.when(is_part, _restored_name(parent)).otherwise(_unescaped(own_name))
+    part_number = F.when(is_part, F.split_part(own_name, F.lit("-"), F.lit(2))).try_cast("int")
+    line = F.when(~is_part & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    path_end = F.substring_index("_metadata.file_path", "/", -2)
     return (
-        reader.text(folder, lineSep=line_break, recursiveFileLookup=True)
-        .select("value", "_metadata", parent.alias("parent"))
+        reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .select(text, "_metadata", F.substring_index(path_end, "/", 1).alias("parent"))
         .select(
-            _delivered_name(F.col("parent"), F.col("_metadata.file_name")).alias("file_name"),
-            F.nullif(part_number, F.lit("")).try_cast("long").alias("part_number"),
+            name.alias("file_name"),
+            part_number.alias("part_number"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("line_text"),
+            line.alias("line_text"),
         )
     )
 
@@ -63,13 +68,16 @@ def with_line_ids(scanned: DataFrame) -> DataFrame:
     return scanned.select(place.alias("line_id"), "file_name", "line_text")
 
 
-def _delivered_name(parent: Column, own_name: Column) -> Column:
-    """Paths come URI-escaped; a parts folder also by ``restore_files`` and as a partition value."""
-    is_part = parent.startswith(_PARTS_PREFIX) & parent.endswith(_PARTS_SUFFIX)
-    length = F.length(parent) - len(_PARTS_PREFIX + _PARTS_SUFFIX)
-    inner = F.url_decode(F.url_decode(F.substring(parent, len(_PARTS_PREFIX) + 1, length)))
-    plus_kept = F.replace(own_name, F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(is_part, inner).otherwise(plus_kept))
+def _unescaped(path_segment: Column) -> Column:
+    """Undo the percent-escaping of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(path_segment, F.lit("+"), F.lit("%2B")))
+
+
+def _restored_name(parts_folder: Column) -> Column:
+    """The name is escaped three times: by ``restore_files``, as a partition value and as a path."""
+    length = F.length(parts_folder) - len(_PARTS_PREFIX + _PARTS_SUFFIX)
+    escaped = F.substring(parts_folder, len(_PARTS_PREFIX) + 1, length)
+    return F.url_decode(F.url_decode(F.url_decode(escaped)))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -40,6 +40,7 @@ def test_plain_and_compressed_files_read_alike_when_split(spark, tmp_path):
     lines = [f"line {number}" if number % 50 else "" for number in range(3000)]
     text = "\n".join(lines).encode()
     packers = {"a b+%.csv": bytes, "a.csv.bz2": bz2.compress, "a.gz": gzip.compress}
+    packers["crlf.csv"] = lambda data: data.replace(b"\n", b"\r\n")
     for name, pack in packers.items():
         (tmp_path / name).write_bytes(pack(text))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
