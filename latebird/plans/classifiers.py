@@ -16,15 +16,13 @@ from latebird.functions.labels import (
     delay_band_index,
     threshold_label,
 )
+from latebird.models.importance import ranked_importances
+from latebird.models.settings import CLASSIFIER_SETTINGS, REGRESSOR_SETTINGS, Boosting
 from latebird.models.trees import (
-    CLASSIFIER_SETTINGS,
-    REGRESSOR_SETTINGS,
-    Boosting,
     boosting_curve,
     fit_boosted_classifier,
     fit_boosted_regressor,
     fit_forest,
-    ranked_importances,
     score_classes,
     score_probability,
     score_value,

@@ -9,13 +9,9 @@ from pyspark.sql import functions as F
 
 from latebird.features.model_rows import FEATURES, IS_DELAYED
 from latebird.models.feature_set import FeatureSet
-from latebird.models.trees import (
-    CLASSIFIER_SETTINGS,
-    Boosting,
-    fit_boosted_classifier,
-    ranked_importances,
-    score_probability,
-)
+from latebird.models.importance import ranked_importances
+from latebird.models.settings import CLASSIFIER_SETTINGS, Boosting
+from latebird.models.trees import fit_boosted_classifier, score_probability
 from latebird.operators.joins import Lookup
 from latebird.operators.metrics import roc_auc
 from latebird.operators.splits import SPLIT

@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM only interprets longer methods, which is slower than not fusing their operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs repeat their stages; generated classes that stay cached also stay JIT-compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

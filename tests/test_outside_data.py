@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from latebird.definitions import sql_definition
-from latebird.models.trees import CLASSIFIER_SETTINGS
+from latebird.models.settings import CLASSIFIER_SETTINGS
 from latebird.plans.outside_data import UNKNOWN, OutsideData, outside_data_gain
 from latebird.sources.store import Store
 from tests.support import rows_of, run_sql

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from latebird.definitions import sql_definition
 from latebird.features.delays import ORIGIN_HISTORY, delay_series
-from latebird.models.trees import CLASSIFIER_SETTINGS
+from latebird.models.settings import CLASSIFIER_SETTINGS
 from latebird.plans.booking import booking_features, score_requests
 from latebird.sources.store import Store
 from latebird.streaming import aggregates, booking_scores, flight_files

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from latebird.models import trees
 from latebird.models.feature_set import FeatureSet
+from latebird.models.importance import ranked_importances
+from latebird.models.settings import CLASSIFIER_SETTINGS
 from latebird.models.staged import auc_by_round, best_round, first_rounds
+from latebird.models.training import MAX_LEVELS, TrainingSet
 from latebird.operators.splits import random_split
 from latebird.sources.store import Store
 from tests.support import assert_same_rows, pairwise_auc
 
 FEATURES = FeatureSet(categorical=("gate", "serial"), numeric=("load", "constant"))
-BRIEF = replace(trees.CLASSIFIER_SETTINGS, depth=3, max_rounds=4)
+BRIEF = replace(CLASSIFIER_SETTINGS, depth=3, max_rounds=4)
 
 
 @pytest.fixture(scope="module")
@@ -44,14 +47,14 @@ def test_classifier_treats_categories_as_unordered(spark, rows, classifier):
     test = scores_of(classifier, rows).filter("split = 'test'").toPandas()
     assert pairwise_auc(test.late, test.score) > 0.78
 
-    ranking = trees.ranked_importances(spark, classifier).collect()
+    ranking = ranked_importances(spark, classifier).collect()
     assert (ranking[0].feature, ranking[0].place) == ("gate", 1)
     assert dict(row[:2] for row in ranking)["constant"] == 0
     assert sum(row.score for row in ranking) == pytest.approx(100, abs=0.1)
 
 
 def test_model_size_is_bounded_and_any_category_is_scored(rows, classifier):
-    assert max(map(len, classifier.stages[0].labelsArray)) == trees.MAX_LEVELS
+    assert max(map(len, classifier.stages[0].labelsArray)) == MAX_LEVELS
     strangers = rows.withColumns({"gate": F.lit(999), "serial": F.lit(None).cast("string")})
     assert scores_of(classifier, strangers).filter("score BETWEEN 0 AND 1").count() == rows.count()
 
@@ -67,11 +70,11 @@ def test_saved_model_scores_like_the_original(spark, rows, classifier, tmp_path)
     Store(spark, tmp_path).save_model("model", classifier)
     loaded = Store(spark, tmp_path).load_model("model")
     assert_same_rows(scores_of(loaded, rows), scores_of(classifier, rows))
-    assert_same_rows(*(trees.ranked_importances(spark, model) for model in (loaded, classifier)))
+    assert_same_rows(*(ranked_importances(spark, model) for model in (loaded, classifier)))
 
 
 def test_curve_matches_scoring_each_shorter_model(rows):
-    training = trees.TrainingSet.of(rows, FEATURES, "late", "key")
+    training = TrainingSet.of(rows, FEATURES, "late", "key")
     *encoding, full = training.boost(GBTClassifier, BRIEF).stages
     curve = auc_by_round(full, training.rows)
     points = sorted(curve.collect())
