@@ -1,4 +1,4 @@
-"""A boosted classifier as it stood after each of its boosting rounds."""
+"""A boosted model as it stood after each of its boosting rounds."""
 
 import re
 from collections.abc import Iterator
@@ -7,11 +7,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.operators.metrics import histogram_auc
 
+BoostedTrees = GBTClassificationModel | GBTRegressionModel
+
 _SCORE_BINS = 4096
 
 
@@ -68,13 +71,12 @@ def best_round(curve: DataFrame) -> int | None:
     return best.round_number if best else None
 
 
-def first_rounds(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
+def first_rounds(trees: BoostedTrees, count: int) -> BoostedTrees:
     """The model made of the first ``count`` trees. Only the JVM has a constructor for that."""
-    jvm, full = SparkSession.active()._jvm, trees._java_obj
-    kept = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        trees.uid, full.trees()[:count], full.treeWeights()[:count]
-    )
-    return GBTClassificationModel(kept).copy(trees.extractParamMap())
+    full = trees._java_obj
+    construct = getattr(SparkSession.active()._jvm, full.getClass().getName())
+    kept = construct(trees.uid, full.trees()[:count], full.treeWeights()[:count])
+    return type(trees)(kept).copy(trees.extractParamMap())
 
 
 def _leaf_values(trees: GBTClassificationModel) -> np.ndarray:

@@ -3,9 +3,10 @@
 import logging
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Self
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -67,25 +68,39 @@ class TrainingSet:
         )
         return cls(encoder, checkpoint(encoded), train_rows, validation_rows)
 
-    def fit(self, learner: type[Estimator], **params: Any) -> PipelineModel:
-        """Fit one of Spark's tree learners and put the encoding stages in front of it."""
-        levels = max(len(labels) + 1 for labels in self.encoder.stages[0].labelsArray)
-        trees = learner(maxBins=max(_MIN_BINS, levels), seed=SEED, **params).fit(self.rows)
+    def with_encoder(self, trees: Model) -> PipelineModel:
+        """Put the encoding stages in front of fitted trees, so that they score raw rows."""
         return PipelineModel([*self.encoder.stages, trees])
 
-    def boost(
-        self, learner: type[Estimator], settings: Boosting, stop_early: bool = True
-    ) -> PipelineModel:
-        """Fit a boosting learner on the train rows, stopping early on the validation rows."""
-        stopping = {"validationIndicatorCol": "is_validation", "validationTol": settings.tolerance}
-        return self.fit(
+    def fit(self, learner: type[Estimator], **params: Any) -> Model:
+        """Fit a Spark tree learner. It gets validation rows only if it can tell them apart."""
+        levels = max(len(labels) + 1 for labels in self.encoder.stages[0].labelsArray)
+        validates = "validationIndicatorCol" in params
+        rows = self.rows if validates else self.rows.filter(~F.col("is_validation"))
+        return learner(maxBins=max(_MIN_BINS, levels), seed=SEED, **params).fit(rows)
+
+    def boost(self, learner: type[Estimator], settings: Boosting) -> Model:
+        """Grow trees on the train rows until they stop helping on the validation rows.
+
+        Spark has no patience, so on few validation rows one unlucky tree can end boosting at once.
+        The warm-up is then grown again without stopping, and the caller chooses among those trees.
+        """
+        grow = partial(
+            self.fit,
             learner,
             maxDepth=settings.depth,
             stepSize=settings.learning_rate,
-            maxIter=settings.max_rounds if self.train_rows else 1,
             minInstancesPerNode=settings.min_leaf_rows,
-            **(stopping if stop_early and self.validation_rows else {}),
         )
+        if not self.validation_rows:
+            return grow(maxIter=settings.max_rounds if self.train_rows else 1)
+        trees = grow(
+            maxIter=settings.max_rounds,
+            validationIndicatorCol="is_validation",
+            validationTol=settings.tolerance,
+        )
+        warm_up = min(settings.warm_up_rounds, settings.max_rounds)
+        return trees if trees.getNumTrees >= warm_up else grow(maxIter=warm_up)
 
 
 def _fit_encoder(train: DataFrame, features: FeatureSet) -> PipelineModel:

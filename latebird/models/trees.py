@@ -5,14 +5,8 @@ a ``PipelineModel`` of standard stages that carries its own category handling, s
 scores raw feature rows without the training data and without this library.
 """
 
-from dataclasses import replace
-
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -32,8 +26,6 @@ from latebird.operators.profiling import value_shares
 from latebird.operators.splits import TRAIN, rows_in
 from latebird.runtime import checkpoint
 
-_WARM_UP_ROUNDS = 10
-
 
 def fit_boosted_classifier(
     rows: DataFrame,
@@ -42,11 +34,11 @@ def fit_boosted_classifier(
     key: str,
     settings: Boosting = CLASSIFIER_SETTINGS,
 ) -> PipelineModel:
-    """Boost a 0/1 label under log loss and keep the rounds up to the best validation AUC."""
+    """Boost a 0/1 label under log loss and keep the trees up to the best validation AUC."""
     training = TrainingSet.of(rows, features, label, key)
-    trees = _grow_classifier(training, settings)
+    trees = training.boost(GBTClassifier, settings)
     best = best_round(auc_by_round(trees, training.rows.filter("is_validation")))
-    return PipelineModel([*training.encoder.stages, first_rounds(trees, best) if best else trees])
+    return training.with_encoder(first_rounds(trees, best) if best else trees)
 
 
 def boosting_curve(
@@ -56,26 +48,13 @@ def boosting_curve(
     key: str,
     settings: Boosting = CLASSIFIER_SETTINGS,
 ) -> DataFrame:
-    """Train like ``fit_boosted_classifier``; report both AUCs after each round, and is_best."""
+    """Train like ``fit_boosted_classifier``; report both AUCs after each tree, and is_best."""
     training = TrainingSet.of(rows, features, label, key)
-    trees = _grow_classifier(training, settings)
+    trees = training.boost(GBTClassifier, settings)
     curve = checkpoint(auc_by_round(trees, training.rows))
     return curve.withColumn("is_best", F.col("round_number") == (best_round(curve) or 1))
 
 
-def _grow_classifier(training: TrainingSet, settings: Boosting) -> GBTClassificationModel:
-    """Grow the trees among which validation AUC chooses.
-
-    Spark has no patience, so on few validation rows one unlucky tree can end boosting at once. The
-    first few are then grown again without stopping.
-    """
-    trees = training.boost(GBTClassifier, settings).stages[-1]
-    warm_up = replace(settings, max_rounds=min(settings.max_rounds, _WARM_UP_ROUNDS))
-    if trees.getNumTrees >= warm_up.max_rounds:
-        return trees
-    return training.boost(GBTClassifier, warm_up, stop_early=False).stages[-1]
-
-
 def fit_boosted_regressor(
     rows: DataFrame,
     features: FeatureSet,
@@ -84,7 +63,16 @@ def fit_boosted_regressor(
     settings: Boosting = REGRESSOR_SETTINGS,
 ) -> PipelineModel:
     """Boost a numeric label under squared error."""
-    return TrainingSet.of(rows, features, label, key).boost(GBTRegressor, settings)
+    return boost_regressor(TrainingSet.of(rows, features, label, key), settings)
+
+
+def boost_regressor(training: TrainingSet, settings: Boosting) -> PipelineModel:
+    """Boost on prepared rows and keep the trees up to the lowest validation error."""
+    trees = training.boost(GBTRegressor, settings)
+    if training.validation_rows:
+        errors = list(trees.evaluateEachIteration(training.rows.filter("is_validation"), "squared"))
+        trees = first_rounds(trees, errors.index(min(errors)) + 1)
+    return training.with_encoder(trees)
 
 
 def fit_forest(
@@ -98,13 +86,14 @@ def fit_forest(
 ) -> PipelineModel:
     """Fit a random forest on the train rows, for classes numbered from 0."""
     training = TrainingSet.of(rows_in(rows, TRAIN), features, label, key, weight, trees)
-    return training.fit(
+    forest = training.fit(
         RandomForestClassifier,
         numTrees=trees,
         maxDepth=depth,
         minInstancesPerNode=MIN_LEAF_ROWS,
         weightCol="weight",
     )
+    return training.with_encoder(forest)
 
 
 def with_balanced_weights(rows: DataFrame, label: str, output: str) -> DataFrame:

@@ -5,14 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from latebird.models import trees
 from latebird.models.feature_set import FeatureSet
 from latebird.models.importance import ranked_importances
-from latebird.models.settings import CLASSIFIER_SETTINGS
+from latebird.models.settings import CLASSIFIER_SETTINGS, REGRESSOR_SETTINGS
 from latebird.models.staged import auc_by_round, best_round, first_rounds
 from latebird.models.training import MAX_LEVELS, TrainingSet
 from latebird.operators.splits import random_split
@@ -75,14 +74,14 @@ def test_saved_model_scores_like_the_original(spark, rows, classifier, tmp_path)
 
 def test_curve_matches_scoring_each_shorter_model(rows):
     training = TrainingSet.of(rows, FEATURES, "late", "key")
-    *encoding, full = training.boost(GBTClassifier, BRIEF).stages
+    full = training.boost(GBTClassifier, BRIEF)
     curve = auc_by_round(full, training.rows)
     points = sorted(curve.collect())
     assert [point.round_number for point in points] == list(range(1, full.getNumTrees + 1))
     assert len(points) > 1
     assert best_round(curve) == max(points, key=lambda point: point.validation_auc).round_number
     for point in points:
-        shorter = PipelineModel([*encoding, first_rounds(full, point.round_number)])
+        shorter = training.with_encoder(first_rounds(full, point.round_number))
         for split, scored in scores_of(shorter, rows).toPandas().groupby("split"):
             if split != "test":
                 exact = pairwise_auc(scored.late, scored.score)
@@ -97,6 +96,23 @@ def test_an_immediate_stop_still_leaves_trees_to_choose_from(rows):
     assert list(curve.index[curve.is_best]) == [curve.validation_auc.idxmax()]
 
 
+@pytest.mark.parametrize("tolerance", [0, 1])
+def test_validation_rows_never_shape_a_tree(rows, tolerance):
+    def first_tree(held_out_label):
+        label = F.when(F.col("split") == "train", F.col("late")).otherwise(held_out_label)
+        training = TrainingSet.of(rows.withColumn("late", label), FEATURES, "late", "key")
+        grown = training.boost(GBTClassifier, replace(BRIEF, max_rounds=2, tolerance=tolerance))
+        return grown.trees[0].toDebugString.splitlines()[1:]
+
+    assert first_tree(F.col("late")) == first_tree(1 - F.col("late"))
+
+
+def test_regressor_keeps_the_best_trees_of_its_warm_up(rows):
+    impatient = replace(REGRESSOR_SETTINGS, depth=1, warm_up_rounds=4, tolerance=1)
+    model = trees.fit_boosted_regressor(rows, FEATURES.without("serial"), "late", "key", impatient)
+    assert model.stages[-1].getNumTrees == 4
+
+
 @pytest.mark.parametrize("train_rows", [0, 1, 3])
 def test_hardly_any_rows_still_give_a_model(rows, train_rows):
     few = rows.filter("split = 'train'").orderBy("key").limit(train_rows)
