@@ -24,7 +24,8 @@ def delivery(tmp_path):
     ):
         path = tmp_path / "delivery" / name
         path.parent.mkdir(parents=True)
-        path.write_bytes(pack("\n".join(row["line_text"] for row in tables[lines]).encode()))
+        # One line's own text ends in a CR. Before a bare LF it would read as part of the line end.
+        path.write_bytes(pack("".join(row["line_text"] + "\r\n" for row in tables[lines]).encode()))
     return tmp_path / "delivery"
 
 
