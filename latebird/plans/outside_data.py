@@ -16,7 +16,7 @@ from latebird.operators.joins import Lookup
 from latebird.operators.metrics import roc_auc
 from latebird.operators.splits import SPLIT
 from latebird.plans.classifiers import split_by_class
-from latebird.plans.inputs import FLIGHT_ID, derive_model_rows
+from latebird.plans.inputs import FLIGHT_ID, stage_model_rows
 from latebird.runtime import run_together
 from latebird.sources.files import csv_scan
 from latebird.sources.store import Store
@@ -86,7 +86,7 @@ def outside_data_gain(
     both models' feature importances.
     """
     store = Store(spark, output_dir)
-    enriched = outside.attach(derive_model_rows(spark, data_dir, "origin", "origin_city"))
+    enriched = outside.attach(stage_model_rows(spark, data_dir, "origin", "origin_city"))
     rows = split_by_class(store.write("enriched_model_table", enriched))
 
     def auc_of(name: str, features: FeatureSet) -> DataFrame:
