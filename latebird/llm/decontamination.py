@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.llm.tables import document_texts, one_per_id, settle
+from latebird.llm.tables import document_texts, settle, without_documents
 from latebird.operators.joins import Lookup
 
 # Scripts written without spaces give a token per character: kana and the common ideographs.
@@ -68,9 +68,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()
 ) -> DataFrame:
     """The documents, with all columns, in which ``find_overlaps`` finds nothing."""
-    leaking = find_overlaps(docs, benchmark, rule).select("doc_id").distinct()
-    unique = one_per_id(docs, "doc_id", "text")
-    return Lookup.of_aggregate(leaking, ["doc_id"]).attach(unique, "left_anti").to(docs.schema)
+    return without_documents(docs, find_overlaps(docs, benchmark, rule).select("doc_id").distinct())
 
 
 def _tokens() -> Column:

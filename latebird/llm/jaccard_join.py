@@ -24,8 +24,8 @@ from latebird.llm.components import (
 )
 from latebird.llm.set_trie import SetTrie
 from latebird.llm.shingle_sets import DIGEST, ordered_sets
-from latebird.llm.tables import document_texts, one_per_id, settle
-from latebird.operators.joins import Lookup, salted_join
+from latebird.llm.tables import document_texts, settle, without_documents
+from latebird.operators.joins import salted_join
 from latebird.operators.ordering import running_totals
 
 _PENDING_LINKS = 1_000_000
@@ -72,9 +72,7 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep the document with the smallest id of each ``jaccard_join`` group, with all columns."""
     groups = jaccard_join(docs, width, threshold, count_links=False)
-    extra = groups.filter("doc_id != component_id").select("doc_id")
-    unique = one_per_id(docs, "doc_id", "text")
-    return Lookup.of_aggregate(extra, ["doc_id"]).attach(unique, "left_anti").to(docs.schema)
+    return without_documents(docs, groups.filter("doc_id != component_id"))
 
 
 def _sharded(paths: DataFrame, shard_tokens: int) -> DataFrame:

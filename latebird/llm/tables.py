@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latebird.operators.joins import Lookup
 from latebird.runtime import checkpoint
 from latebird.sources.tables import table_path
 
@@ -41,6 +42,13 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), text), "doc_id", "text")
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``docs``, once per id and with all columns, except those whose doc_id is in ``unwanted``."""
+    ids = Lookup.of_aggregate(unwanted.select("doc_id"), ["doc_id"])
+    rows = one_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
+    return ids.attach(rows, "left_anti").select("row.*")
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder and have Spark free the shuffles that led to it.
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from latebird.sources.tables import table_path
+from tests.support import plan_of
 
 # Names that the operators use for their own columns.
 CLASHING = "node size score digest row _row _rows label_ kind bucket shard length ids tokens".split()
@@ -69,6 +70,11 @@ def groups_of(partners):
     return smallest
 
 
+def runs_python(df):
+    """Whether a plan has a Python operator. Scans of rows made in a test do not count."""
+    return bool(re.search("EvalPython|InArrow|InPandas", plan_of(df)))
+
+
 def table_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

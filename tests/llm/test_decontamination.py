@@ -11,8 +11,7 @@ from latebird.llm.decontamination import (
     find_overlaps,
     flag_contamination,
 )
-from tests.llm.corpus import by_id, documents, edited, prose, table_rows, with_odd_rows
-from tests.support import plan_of
+from tests.llm.corpus import by_id, documents, edited, prose, runs_python, table_rows, with_odd_rows
 
 ITEMS = {1: prose(1, 40), 2: prose(2, 16), 3: prose(3, 13), 4: prose(4, 12), 5: None, 6: ""}
 
@@ -64,7 +63,7 @@ def test_overlaps_equal_brute_force_without_python(spark, texts):
     found, expected = find_overlaps(documents(spark, with_odd_rows(texts)), items), brute_force(texts)
     assert sorted(map(tuple, found.collect())) == expected
     assert max(row[-1] for row in expected) > 3 and len(expected) < len(texts) - 20
-    assert not re.search("Python|Arrow|Pandas", plan_of(found))
+    assert not runs_python(found)
 
 
 def test_a_benchmark_too_large_to_broadcast_and_an_item_without_id(spark, as_if_large):
