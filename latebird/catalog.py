@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from latebird.plans import (
     booking,
     classifiers,
+    comparisons,
     datasets,
     enrichment,
     forecasts,
@@ -20,6 +21,7 @@ from latebird.plans import (
     quality,
     regressors,
     reports,
+    retraining,
     study,
     timetable,
 )
@@ -39,6 +41,8 @@ _MODULES = (
     linear_models,
     regressors,
     one_off_delays,
+    comparisons,
+    retraining,
     study,
     forecasts,
     booking,

@@ -11,7 +11,7 @@ from latebird.catalog import jobs
 from latebird.plans.booking import learn_request_features
 from latebird.plans.datasets import build_from_delivery
 from latebird.plans.ingest import import_delivery
-from latebird.plans.outside_data import OutsideData, outside_data_gain
+from latebird.plans.inputs import publish_model_rows
 from latebird.plans.study import run_study
 from latebird.runtime import build_session
 from latebird.sources.store import Store
@@ -23,7 +23,6 @@ from latebird.streaming.flight_files import watch_flight_files
 _FOLDERS = {
     "data": "folder of the input tables, such as flights.parquet",
     "delivery": "folder with CSV files in flights/, airports/ and planes/",
-    "outside": "folder with weather.csv, capacity.csv, population.csv and festivals.csv",
     "landing": "folder in which new files appear",
     "output": "folder for the tables and models that are written",
 }
@@ -70,10 +69,9 @@ def _study(args: argparse.Namespace) -> None:
     run_study(_session(args), args.delivery, args.output).orderBy("model", "split").show()
 
 
-def _outside_data(args: argparse.Namespace) -> None:
-    """Measure whether outside data improves the classifier."""
-    spark = _session(args)
-    outside_data_gain(spark, args.data, OutsideData.read(spark, args.outside), args.output).show()
+def _model_rows(args: argparse.Namespace) -> None:
+    """Derive the model rows once, for jobs run with spark.latebird.modelRowsFolder=OUTPUT."""
+    publish_model_rows(_session(args), args.data, args.output)
 
 
 def _watch_files(args: argparse.Namespace) -> None:
@@ -134,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     add("import", _import_files, "delivery", "data")
     add("model-table", _model_table, "delivery", "output")
     add("study", _study, "delivery", "output")
-    add("outside-data", _outside_data, "data", "outside", "output")
+    add("model-rows", _model_rows, "data", "output")
     add("watch-files", _watch_files, "landing", "output")
     add("watch-flights", _watch_flights, "landing", "output").add_argument(
         "table", choices=("hourly_traffic", "origin_history")

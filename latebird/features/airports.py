@@ -59,8 +59,9 @@ def flight_ends(flights: DataFrame, *columns: str) -> DataFrame:
 def with_state_figures(flights: DataFrame, states: Lookup, figures: DataFrame) -> DataFrame:
     """Attach figures held per side and state to both ends, prefixed origin_ and dest_."""
     by_state = Lookup.of_aggregate(figures, ["side", "state"])
-    flights = enrich_endpoints(flights, states, ENDS)
     for end in ENDS:
-        names = {name: f"{end}_{name}" for name in figures.columns if name != "side"}
-        flights = by_state.where(F.col("side") == end).renamed(names).attach(flights)
+        names = {name: f"{end}_{name}" for name in figures.drop("side").columns}
+        own = by_state.where(F.col("side") == end).renamed(names | {"state": "_state"})
+        placed = states.renamed({"iata": end, "state": "_state"}).attach(flights)
+        flights = own.attach(placed).drop("_state")
     return flights

@@ -1,9 +1,7 @@
-"""Features of the timetable: dates, hours, calendar flags, congestion and through flights."""
+"""Features of the timetable: dates, hours, calendar flags and congestion."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from latebird.functions.columns import all_present, flag
 from latebird.functions.holidays import holiday_flag
 from latebird.functions.temporal import (
     date_from_parts,
@@ -12,15 +10,11 @@ from latebird.functions.temporal import (
     week_of_month,
     weekend_flag,
 )
-from latebird.operators.chains import chain_position
-from latebird.operators.joins import Lookup
 from latebird.operators.neighbours import AdjacentCounts, adjacent_sum
 from latebird.operators.profiling import group_count
-from latebird.runtime import checkpoint
 
 ORIGIN_DAY = ("origin", "flight_date")
 ORIGIN_HOUR = (*ORIGIN_DAY, "dep_hour")
-_SERVICE = ("flight_date", "unique_carrier", "flight_num")
 
 
 def with_hours(df: DataFrame) -> DataFrame:
@@ -65,61 +59,3 @@ def with_adjacent_departures(hours: DataFrame) -> DataFrame:
     """Add adjacent_hour_count to whole days of ``departures_by_hour``."""
     count = adjacent_sum(ORIGIN_DAY, "dep_hour", "departures")
     return hours.withColumn("adjacent_hour_count", count)
-
-
-def link_legs(flights: DataFrame) -> DataFrame:
-    """Per flight: previous_flight_id, leg_number and is_connecting.
-
-    A flight feeds another with the same date, carrier and number if it is bound for the other's
-    origin and leaves earlier. The previous flight is the last feeder to leave, ties going to the
-    smallest id.
-    """
-    stops = Lookup.of_aggregate(_connecting_stops(flights), [*_SERVICE, "airport", "crs_dep_time"])
-
-    def at(end: str, figure: str) -> Lookup:
-        names = {name: name for name in (*stops.keys, figure)} | {"airport": end}
-        return stops.where(F.isnotnull(figure)).renamed(names)
-
-    linked = at("dest", "feeds").attach(at("origin", "previous_flight_id").attach(flights))
-    connects = flag(F.isnotnull("previous_flight_id") | F.col("feeds"))
-    links = checkpoint(
-        linked.select("flight_id", "previous_flight_id", connects.alias("is_connecting"))
-    )
-    legs = chain_position(links, "flight_id", "previous_flight_id", "leg_number")
-    return legs.select(
-        "flight_id", "previous_flight_id", F.col("leg_number").cast("int"), "is_connecting"
-    )
-
-
-def _connecting_stops(flights: DataFrame) -> DataFrame:
-    """Per service, airport and departure time: the latest feeder, and whether a leg follows.
-
-    Flights are never paired. They are reduced to one row per clock time first, so a window
-    partition stays short however many flights share a number.
-    """
-    ends = F.array(
-        F.struct(F.col("origin").alias("airport"), F.lit(True).alias("outbound")),
-        F.struct(F.col("dest").alias("airport"), F.lit(False).alias("outbound")),
-    )
-    in_order = Window.partitionBy(*_SERVICE, "airport").orderBy("crs_dep_time")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    all_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    time, outbound = F.col("crs_dep_time"), F.col("outbound")
-    feeder = F.last("inbound_id", ignorenulls=True).over(earlier)
-    leg_follows = F.max(F.when(outbound, time)).over(all_day) > time
-    return (
-        flights.select("flight_id", *_SERVICE, time, F.inline(ends))
-        .filter(all_present(*_SERVICE, "airport", time))
-        .groupBy(*_SERVICE, "airport", time)
-        .agg(
-            F.min(F.when(~outbound, F.col("flight_id"))).alias("inbound_id"),
-            F.bool_or(outbound).alias("outbound"),
-        )
-        .withColumns(
-            {
-                "previous_flight_id": F.when(outbound, feeder),
-                "feeds": F.when(F.isnotnull("inbound_id") & leg_follows, True),
-            }
-        )
-        .dropna(how="all", subset=["previous_flight_id", "feeds"])
-    )

@@ -42,6 +42,11 @@ def raw_hour(hhmm: ColumnOrName) -> Column:
     return F.floor(as_column(hhmm) / 100).cast("int")
 
 
+def month_number(date: ColumnOrName) -> Column:
+    """A date's month, counted on across the years. All real dates share 120,000 of them."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
 def hhmm_to_hour(hhmm: ColumnOrName) -> Column:
     """The hour of a packed time. Both spellings of midnight, 0000 and 2400, give 0."""
     time = as_column(hhmm)

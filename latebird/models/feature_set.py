@@ -23,6 +23,6 @@ class FeatureSet:
             numeric=tuple(name for name in self.numeric if name not in names),
         )
 
-    def plus_numeric(self, *names: str) -> Self:
-        """The set with further numeric features."""
-        return type(self)(self.categorical, self.numeric + names)
+    def plus(self, other: Self) -> Self:
+        """The features of both sets."""
+        return type(self)(self.categorical + other.categorical, self.numeric + other.numeric)

@@ -9,16 +9,14 @@ MIN_LEAF_ROWS = 20
 class Boosting:
     """Settings of a boosted model.
 
-    Boosting ends at the first tree that lowers the validation loss by less than the share
-    ``tolerance``, but grows at least ``warm_up_rounds`` trees. Spark has no penalty on leaf values;
-    ``min_leaf_rows`` restrains them instead.
+    Boosting ends after ``max_rounds``, or once ``patience`` rounds in a row have not beaten the best
+    validation score. Spark has no penalty on leaf values; ``min_leaf_rows`` restrains them instead.
     """
 
     depth: int
     learning_rate: float
     max_rounds: int = 400
-    warm_up_rounds: int = 10
-    tolerance: float = 2e-4
+    patience: int = 20
     min_leaf_rows: int = MIN_LEAF_ROWS
 
 

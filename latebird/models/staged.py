@@ -1,6 +1,5 @@
 """A boosted model as it stood after each of its boosting rounds."""
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latebird.models.importance import node_table
 from latebird.operators.metrics import histogram_auc
 
 BoostedTrees = GBTClassificationModel | GBTRegressionModel
@@ -24,7 +24,7 @@ def auc_by_round(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     One pass scores all boosting rounds: a row's margins are the running sum of its leaves' values.
     Each task counts them in 4,096 bins per boosting round, and only those counts are shuffled.
     """
-    steps = _leaf_values(trees)
+    steps = _leaf_values(rows.sparkSession, trees)
     rounds = np.arange(len(steps))
     lowest = np.nanmin(steps, axis=1).cumsum()
     span = np.nanmax(steps, axis=1).cumsum() - lowest
@@ -64,13 +64,6 @@ def auc_by_round(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def best_round(curve: DataFrame) -> int | None:
-    """The earliest boosting round with the highest validation AUC; None if none has an AUC."""
-    scored = curve.filter(F.isnotnull("validation_auc"))
-    best = scored.orderBy(F.desc("validation_auc"), "round_number").first()
-    return best.round_number if best else None
-
-
 def first_rounds(trees: BoostedTrees, count: int) -> BoostedTrees:
     """The model made of the first ``count`` trees. Only the JVM has a constructor for that."""
     full = trees._java_obj
@@ -79,13 +72,14 @@ def first_rounds(trees: BoostedTrees, count: int) -> BoostedTrees:
     return type(trees)(kept).copy(trees.extractParamMap())
 
 
-def _leaf_values(trees: GBTClassificationModel) -> np.ndarray:
+def _leaf_values(spark: SparkSession, trees: GBTClassificationModel) -> np.ndarray:
     """What each leaf adds to the margin, by tree and by leaf number, padded with NaN.
 
-    A tree's description lists its leaves in the order in which ``leafCol`` numbers them.
+    ``leafCol`` numbers a tree's leaves in the order of their node ids.
     """
-    leaves = [re.findall(r"Predict: (\S+)", tree.toDebugString) for tree in trees.trees]
-    values = np.full((len(leaves), max(map(len, leaves))), np.nan)
-    for index, (texts, weight) in enumerate(zip(leaves, trees.treeWeights)):
-        values[index, : len(texts)] = weight * np.array(texts, dtype=float)
+    leaves = node_table(spark, trees).filter("leftChild < 0").select("treeID", "id", "prediction")
+    tree, _, prediction = map(np.array, zip(*sorted(leaves.collect())))
+    number = np.arange(len(tree)) - np.searchsorted(tree, tree)
+    values = np.full((tree[-1] + 1, number.max() + 1), np.nan)
+    values[tree, number] = np.array(trees.treeWeights)[tree] * prediction
     return values

@@ -3,41 +3,44 @@
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.models.feature_set import FeatureSet
-from latebird.models.settings import Boosting
-from latebird.operators.profiling import value_counts
 from latebird.operators.splits import SEED, SPLIT, TRAIN, VALIDATION, rows_in
-from latebird.runtime import checkpoint
+from latebird.runtime import checkpoint, run_together
 
 logger = logging.getLogger(__name__)
 
-# Trees need one bin per level, so each feature keeps its commonest levels apart and pools the rest.
-MAX_LEVELS = 254
+INPUT_SUFFIX = "_input"
+
+_MISSING = -1e30
 _MIN_BINS = 32
 # Trees make one pass per level, so partitions are few for small inputs and cacheable for large.
 _MIN_ROWS_PER_PARTITION = 30_000
 _MAX_ROWS_PER_PARTITION = 1_000_000
+_MAX_SMALL_PARTITIONS = 256
+# The label column of a model that had nothing to learn from. It is saved with the model.
+_PLACEHOLDER_LABEL = "no_train_rows"
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Train and validation rows, encoded and checkpointed once for any number of fits.
 
-    Rows are placed and ordered by their key. Spark samples them by position to choose its bins, so
-    this makes a model depend on the rows alone and not on how they were stored.
+    Spark samples rows by position to choose its bins. Rows are therefore placed and ordered by their
+    key, in a number of partitions that follows from their count alone. A model thus depends neither
+    on how the rows were stored nor on the size of the cluster.
     """
 
     encoder: PipelineModel
-    rows: DataFrame
+    train: DataFrame
+    validation: DataFrame
     train_rows: int
     validation_rows: int
 
@@ -52,92 +55,82 @@ class TrainingSet:
         trees_per_pass: int = 1,
     ) -> Self:
         """Encode ``rows`` into the columns features, label, weight and is_validation."""
-        encoder = _fit_encoder(rows_in(rows, TRAIN), features)
+        spark = rows.sparkSession
         sizes = rows.agg(*(F.count_if(F.col(SPLIT) == name) for name in (TRAIN, VALIDATION)))
-        train_rows, validation_rows = sizes.first()
+        encoder, (train_rows, validation_rows) = run_together(
+            spark, lambda: _fit_encoder(rows_in(rows, TRAIN), features), sizes.first
+        )
         if not train_rows:
-            logger.warning("There are no train rows for %s; the model will be constant", label)
-            return cls(encoder, _neutral_rows(rows.sparkSession, features), 0, 0)
-        tasks = _partitions(rows.sparkSession, train_rows + validation_rows, trees_per_pass)
-        placed = rows_in(rows, TRAIN, VALIDATION).repartition(tasks, key).sortWithinPartitions(key)
-        encoded = encoder.transform(placed).select(
-            "features",
-            F.col(label).cast("double").alias("label"),
-            (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
-            (F.col(SPLIT) == VALIDATION).alias("is_validation"),
+            logger.warning("There are no train rows for %s; the model is a placeholder", label)
+            blank = _blank_rows(spark, features)
+            return cls(encoder, blank, blank.limit(0), 0, 0)
+
+        def encode(part: DataFrame) -> DataFrame:
+            encoded = encoder.transform(part).select(
+                "features",
+                F.col(label).cast("double").alias("label"),
+                (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
+                (F.col(SPLIT) == VALIDATION).alias("is_validation"),
+            )
+            return checkpoint(encoded)
+
+        placed = rows_in(rows, TRAIN).repartition(_partitions(train_rows, trees_per_pass), key)
+        train, validation = run_together(
+            spark,
+            lambda: encode(placed.sortWithinPartitions(key)),
+            lambda: encode(rows_in(rows, VALIDATION)),
         )
-        return cls(encoder, checkpoint(encoded), train_rows, validation_rows)
+        return cls(encoder, train, validation, train_rows, validation_rows)
 
     def with_encoder(self, trees: Model) -> PipelineModel:
         """Put the encoding stages in front of fitted trees, so that they score raw rows."""
         return PipelineModel([*self.encoder.stages, trees])
 
-    def fit(self, learner: type[Estimator], **params: Any) -> Model:
-        """Fit a Spark tree learner. It gets validation rows only if it can tell them apart."""
+    def fit(self, learner: type[Estimator], min_leaf_rows: int, **params: Any) -> Model:
+        """Fit a Spark tree learner on the train rows, with a bin for every category level."""
         levels = max(len(labels) + 1 for labels in self.encoder.stages[0].labelsArray)
-        validates = "validationIndicatorCol" in params
-        rows = self.rows if validates else self.rows.filter(~F.col("is_validation"))
-        return learner(maxBins=max(_MIN_BINS, levels), seed=SEED, **params).fit(rows)
-
-    def boost(self, learner: type[Estimator], settings: Boosting) -> Model:
-        """Grow trees on the train rows until they stop helping on the validation rows.
-
-        Spark has no patience, so on few validation rows one unlucky tree can end boosting at once.
-        The warm-up is then grown again without stopping, and the caller chooses among those trees.
-        """
-        grow = partial(
-            self.fit,
-            learner,
-            maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
-            minInstancesPerNode=settings.min_leaf_rows,
-        )
-        if not self.validation_rows:
-            return grow(maxIter=settings.max_rounds if self.train_rows else 1)
-        trees = grow(
-            maxIter=settings.max_rounds,
-            validationIndicatorCol="is_validation",
-            validationTol=settings.tolerance,
-        )
-        warm_up = min(settings.warm_up_rounds, settings.max_rounds)
-        return trees if trees.getNumTrees >= warm_up else grow(maxIter=warm_up)
+        rows, label = self.train, "label"
+        if not self.train_rows:
+            rows, label = rows.withColumnRenamed(label, _PLACEHOLDER_LABEL), _PLACEHOLDER_LABEL
+        elif self.train_rows < levels:
+            # Spark wants as many rows as bins. Doubling rows and leaves alike changes no split.
+            rows, min_leaf_rows = rows.union(rows), 2 * min_leaf_rows
+        shape = {"maxBins": max(_MIN_BINS, levels), "minInstancesPerNode": min_leaf_rows}
+        return learner(labelCol=label, seed=SEED, **shape, **params).fit(rows)
+
+
+def is_trained(model: PipelineModel) -> bool:
+    """False for the constant placeholder that a fit without train rows returns."""
+    return model.stages[-1].getLabelCol() != _PLACEHOLDER_LABEL
 
 
 def _fit_encoder(train: DataFrame, features: FeatureSet) -> PipelineModel:
-    """Index categories as unordered levels and assemble the feature vector.
+    """Give every category of the train rows its own unordered level; null and new ones share one.
 
-    A value seen once, one beyond the commonest ``MAX_LEVELS`` and one never seen share a level.
-    That bounds the model whatever the data, and gives new values something to resemble.
+    A missing number becomes lower than any real one, so that trees can split such rows off.
     """
     names = list(features.categorical)
-    commonest_first = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value_text")
-    own_values = (F.when(F.col("column_name") == n, F.col("value_text")).alias(n) for n in names)
-    levels = (
-        value_counts(train, names)
-        .filter(F.col("row_count") > 1)
-        .withColumn("place", F.row_number().over(commonest_first))
-        .filter(F.col("place") <= MAX_LEVELS)
-        .select(*own_values)
-    )
-    indexed = [f"{name}_level" for name in names]
-    indexer = StringIndexer(inputCols=names, outputCols=indexed, handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[*indexed, *features.numeric], outputCol="features", handleInvalid="keep"
+    inputs = [name + INPUT_SUFFIX for name in features.names]
+    indexer = StringIndexer(inputCols=names, outputCols=inputs[: len(names)], handleInvalid="keep")
+    numbers = (
+        f"nanvl(coalesce(double(`{name}`), {_MISSING}), {_MISSING}) AS `{name}{INPUT_SUFFIX}`"
+        for name in features.numeric
     )
-    return PipelineModel([indexer.fit(levels), assembler])
+    filler = SQLTransformer(statement=f"SELECT {', '.join(['*', *numbers])} FROM __THIS__")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    return PipelineModel([indexer.fit(train), filler, assembler])
 
 
-def _partitions(spark: SparkSession, rows: int, trees_per_pass: int) -> int:
-    worth_a_task = rows * trees_per_pass / _MIN_ROWS_PER_PARTITION
-    busy_cores = min(spark.sparkContext.defaultParallelism, worth_a_task)
-    return math.ceil(max(busy_cores, rows / _MAX_ROWS_PER_PARTITION))
+def _partitions(rows: int, trees_per_pass: int) -> int:
+    worth_a_task = min(rows * trees_per_pass / _MIN_ROWS_PER_PARTITION, _MAX_SMALL_PARTITIONS)
+    return math.ceil(max(worth_a_task, rows / _MAX_ROWS_PER_PARTITION))
 
 
-def _neutral_rows(spark: SparkSession, features: FeatureSet) -> DataFrame:
-    """Spark's learners refuse an empty input; a blank row yields a constant model."""
-    return spark.range(1).select(
+def _blank_rows(spark: SparkSession, features: FeatureSet) -> DataFrame:
+    """Spark's learners refuse an empty input. A blank row per class yields an undecided model."""
+    return spark.range(2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), len(features.names))).alias("features"),
-        F.lit(0.0).alias("label"),
+        F.col("id").cast("double").alias("label"),
         F.lit(1.0).alias("weight"),
         F.lit(False).alias("is_validation"),
     )

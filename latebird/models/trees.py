@@ -5,6 +5,8 @@ a ``PipelineModel`` of standard stages that carries its own category handling, s
 scores raw feature rows without the training data and without this library.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +14,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latebird.models.boosting import boost
 from latebird.models.feature_set import FeatureSet
 from latebird.models.settings import (
     CLASSIFIER_SETTINGS,
@@ -19,12 +22,12 @@ from latebird.models.settings import (
     REGRESSOR_SETTINGS,
     Boosting,
 )
-from latebird.models.staged import auc_by_round, best_round, first_rounds
-from latebird.models.training import TrainingSet
+from latebird.models.staged import BoostedTrees, auc_by_round
+from latebird.models.training import TrainingSet, is_trained
 from latebird.operators.joins import attach_aggregate
 from latebird.operators.profiling import value_shares
 from latebird.operators.splits import TRAIN, rows_in
-from latebird.runtime import checkpoint
+from latebird.sources.store import Store
 
 
 def fit_boosted_classifier(
@@ -36,9 +39,7 @@ def fit_boosted_classifier(
 ) -> PipelineModel:
     """Boost a 0/1 label under log loss and keep the trees up to the best validation AUC."""
     training = TrainingSet.of(rows, features, label, key)
-    trees = training.boost(GBTClassifier, settings)
-    best = best_round(auc_by_round(trees, training.rows.filter("is_validation")))
-    return training.with_encoder(first_rounds(trees, best) if best else trees)
+    return training.with_encoder(boost(training, GBTClassifier, settings, _auc_scores).best())
 
 
 def boosting_curve(
@@ -50,9 +51,19 @@ def boosting_curve(
 ) -> DataFrame:
     """Train like ``fit_boosted_classifier``; report both AUCs after each tree, and is_best."""
     training = TrainingSet.of(rows, features, label, key)
-    trees = training.boost(GBTClassifier, settings)
-    curve = checkpoint(auc_by_round(trees, training.rows))
-    return curve.withColumn("is_best", F.col("round_number") == (best_round(curve) or 1))
+    trees, best = boost(training, GBTClassifier, settings, _auc_scores)
+    curve = auc_by_round(trees, training.train.union(training.validation))
+    if not training.train_rows:
+        curve = curve.withColumn("train_auc", F.lit(None).cast("double"))
+    return curve.withColumn("is_best", F.col("round_number") == best)
+
+
+def _auc_scores(trees: BoostedTrees, validation: DataFrame) -> list[float | None]:
+    return [point.validation_auc for point in sorted(auc_by_round(trees, validation).collect())]
+
+
+def _error_scores(trees: BoostedTrees, validation: DataFrame) -> list[float]:
+    return [-error for error in trees.evaluateEachIteration(validation, "squared")]
 
 
 def fit_boosted_regressor(
@@ -68,11 +79,7 @@ def fit_boosted_regressor(
 
 def boost_regressor(training: TrainingSet, settings: Boosting) -> PipelineModel:
     """Boost on prepared rows and keep the trees up to the lowest validation error."""
-    trees = training.boost(GBTRegressor, settings)
-    if training.validation_rows:
-        errors = list(trees.evaluateEachIteration(training.rows.filter("is_validation"), "squared"))
-        trees = first_rounds(trees, errors.index(min(errors)) + 1)
-    return training.with_encoder(trees)
+    return training.with_encoder(boost(training, GBTRegressor, settings, _error_scores).best())
 
 
 def fit_forest(
@@ -87,11 +94,7 @@ def fit_forest(
     """Fit a random forest on the train rows, for classes numbered from 0."""
     training = TrainingSet.of(rows_in(rows, TRAIN), features, label, key, weight, trees)
     forest = training.fit(
-        RandomForestClassifier,
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=MIN_LEAF_ROWS,
-        weightCol="weight",
+        RandomForestClassifier, MIN_LEAF_ROWS, numTrees=trees, maxDepth=depth, weightCol="weight"
     )
     return training.with_encoder(forest)
 
@@ -118,3 +121,23 @@ def score_probability(model: PipelineModel, df: DataFrame, output: str) -> DataF
 def score_value(model: PipelineModel, df: DataFrame, output: str) -> DataFrame:
     """Add a regressor's prediction."""
     return model.transform(df).select(*df.columns, F.col("prediction").alias(output))
+
+
+def publish_model(store: Store, name: str, model: PipelineModel, **tables: DataFrame) -> bool:
+    """Save a model and say whether it was saved: a placeholder never replaces another model."""
+    if is_published := is_trained(model) or not store.has(name):
+        store.save_model(name, model, **tables)
+    return is_published
+
+
+def saved_or_trained(store: Store, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The saved model as loaded, after fitting and saving one if there is at most a placeholder."""
+    if store.has(name) and is_trained(saved := store.load_model(name)):
+        return saved
+    publish_model(store, name, fit())
+    return store.load_model(name)
+
+
+def with_training_mark(report: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add is_trained, so that no figure of a placeholder is taken for a result."""
+    return report.withColumn("is_trained", F.lit(is_trained(model)))

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
@@ -12,6 +12,9 @@ from latebird.operators.joins import Lookup, attach_aggregate
 from latebird.operators.ordering import number_rows
 from latebird.operators.profiling import value_counts, value_shares
 from latebird.operators.quantiles import exact_quartiles
+from latebird.runtime import checkpoint
+
+_INLINE_LIMIT = 500
 
 
 def code_column(feature: str) -> str:
@@ -19,45 +22,69 @@ def code_column(feature: str) -> str:
     return f"{feature}_code"
 
 
-def label_encode(
-    train: DataFrame, df: DataFrame, columns: Sequence[str], inline_limit: int = 500
-) -> DataFrame:
-    """Add ``<column>_code``: the value's position, from 0, among the sorted values of ``train``.
+@dataclass(frozen=True)
+class CategoryCodes:
+    """Each value's position, from 0, among the sorted values of its column in some training rows.
 
-    Numbers sort as numbers, where ``StringIndexer`` would put 10 before 2. A value that ``train``
-    lacks gets null. One pass finds the values of all columns. Up to ``inline_limit`` of them in all
-    become literals in the plan; more are numbered and joined as a table.
+    Numbers sort as numbers, where ``StringIndexer`` would put 10 before 2. Up to ``inline_limit``
+    values in all become literals in a plan; more are joined as a table.
     """
-    name, text = F.col("column_name"), F.col("value_text")
-    as_numbers = [
-        F.when(name == field.name, text).cast(field.dataType)
-        for field in train.select(*columns).schema
-        if isinstance(field.dataType, NumericType)
-    ]
-    order = [*as_numbers, text]
-    levels = value_counts(train, columns).dropna()
-    head = levels.orderBy(name, *order).limit(inline_limit + 1).collect()
-    if len(head) > inline_limit:
-        return _join_codes(df, columns, number_rows(levels, ["column_name"], order, "place"))
-
-    def code(column: str) -> Column:
-        texts = [row.value_text for row in head if row.column_name == column]
-        values = F.lit(texts).cast(ArrayType(df.schema[column].dataType))
-        places = F.slice(F.sequence(F.lit(0), F.lit(len(texts))), 1, len(texts))
-        return F.try_element_at(F.map_from_arrays(values, places), column)
-
-    return df.withColumns({code_column(column): code(column) for column in columns})
-
-
-def _join_codes(df: DataFrame, columns: Sequence[str], places: DataFrame) -> DataFrame:
-    keys = ["column_name", "value_text"]
-    codes = places.select(*keys, (F.col("place") - 1).cast("int").alias("code"))
-    lookup = Lookup.of_aggregate(codes, keys)
-    for column in columns:
-        own = lookup.where(F.col("column_name") == column)
-        own = own.renamed({"value_text": "_text", "code": code_column(column)})
-        df = own.attach(df.withColumn("_text", F.col(column).cast("string"))).drop("_text")
-    return df
+
+    columns: tuple[str, ...]
+    # column_name, value_text, row_count and code
+    table: DataFrame
+    inline_limit: int = _INLINE_LIMIT
+
+    @classmethod
+    def learn(
+        cls, train: DataFrame, columns: Sequence[str], inline_limit: int = _INLINE_LIMIT
+    ) -> Self:
+        """Find the values of all columns in one pass."""
+        as_numbers = [
+            F.when(F.col("column_name") == field.name, F.col("value_text")).cast(field.dataType)
+            for field in train.select(*columns).schema
+            if isinstance(field.dataType, NumericType)
+        ]
+        order = [*as_numbers, "value_text"]
+        levels = checkpoint(value_counts(train, columns).dropna())
+        if levels.count() > inline_limit:
+            placed = number_rows(levels, ["column_name"], order, "code")
+        else:
+            place = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
+            placed = levels.coalesce(1).withColumn("code", place)
+        table = placed.withColumn("code", (F.col("code") - 1).cast("int"))
+        return cls(tuple(columns), table, inline_limit)
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add ``<column>_code``, null for a value that the training rows lack."""
+        head = self.table.take(self.inline_limit + 1)
+        if len(head) > self.inline_limit:
+            return self._join(df)
+        head.sort(key=lambda row: row.code)
+
+        def code(column: str) -> Column:
+            texts = [row.value_text for row in head if row.column_name == column]
+            values = F.lit(texts).cast(ArrayType(df.schema[column].dataType))
+            places = F.slice(F.sequence(F.lit(0), F.lit(len(texts))), 1, len(texts))
+            return F.try_element_at(F.map_from_arrays(values, places), column)
+
+        return df.withColumns({code_column(column): code(column) for column in self.columns})
+
+    def _join(self, df: DataFrame) -> DataFrame:
+        lookup = Lookup.of_aggregate(self.table, ["column_name", "value_text"])
+        for column in self.columns:
+            own = lookup.where(F.col("column_name") == column)
+            own = own.renamed({"value_text": "_text", "code": code_column(column)})
+            texts = df.drop(code_column(column)).withColumn("_text", F.col(column).cast("string"))
+            df = own.attach(texts).drop("_text")
+        return df
+
+
+def label_encode(
+    train: DataFrame, df: DataFrame, columns: Sequence[str], inline_limit: int = _INLINE_LIMIT
+) -> DataFrame:
+    """Add ``<column>_code`` with the ``CategoryCodes`` of ``train``."""
+    return CategoryCodes.learn(train, columns, inline_limit).apply(df)
 
 
 def unseen_values(encoded: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from latebird.functions.columns import all_present, round_stable
+from latebird.functions.temporal import month_number
 from latebird.operators.joins import Lookup
 from latebird.runtime import checkpoint
 
@@ -87,30 +88,33 @@ class TrailingMean:
             )
         )
 
-    def merge(self, history: DataFrame, added: DataFrame) -> DataFrame:
-        """Add daily totals to a stored history and recompute only the days they can affect.
-
-        All columns of ``added`` beyond the key and date are summed with the stored ones.
-        """
-        added = checkpoint(added)
-        reach = added.groupBy(*self.keys).agg(
-            F.min(self.date).alias("_from"), F.date_add(F.max(self.date), self.days).alias("_to")
-        )
-        date = F.col(self.date)
-        affected = date.between(F.col("_from"), F.col("_to"))
-        needed = date.between(F.date_sub("_from", self.days), F.col("_to"))
+    def months_reached(self, added: DataFrame) -> tuple[list[int], list[int]]:
+        """The months whose history new daily totals change, and those needed to recompute them."""
+        first, last = F.trunc(self.date, "month"), month_number(F.date_add(self.date, self.days))
+        ends = month_number(F.date_sub(first, self.days)), month_number(first), last
+        spans = added.select(*ends).distinct().collect()
+        affected = {month for _, start, end in spans for month in range(start, end + 1)}
+        needed = {month for start, _, end in spans for month in range(start, end + 1)}
+        return sorted(affected), sorted(needed)
+
+    def refresh(self, stored: DataFrame, added: DataFrame, months: list[int]) -> DataFrame:
+        """The history in ``months`` once all figures of ``added`` are summed with stored ones."""
         figures = [name for name in added.columns if name not in self.grain]
         totals = (
-            history.select(*added.columns)
+            stored.select(*added.columns)
             .unionByName(added)
-            .join(reach, list(self.keys))
-            .filter(needed)
-            .groupBy(*self.grain, "_from", "_to")
+            .groupBy(*self.grain)
             .agg(*(F.sum(name).alias(name) for name in figures))
         )
-        refreshed = self.history(totals).filter(affected)
-        untouched = history.join(reach, list(self.keys), "left").filter(~affected.eqNullSafe(True))
-        return untouched.unionByName(refreshed).select(*history.columns)
+        return self.history(totals).filter(month_number(self.date).isin(months))
+
+    def merge(self, history: DataFrame, added: DataFrame) -> DataFrame:
+        """Add daily totals to a stored history and recompute only the months they can affect."""
+        added = checkpoint(added)
+        affected, needed = self.months_reached(added)
+        month = month_number(self.date)
+        refreshed = self.refresh(history.filter(month.isin(needed)), added, affected)
+        return history.filter(~month.isin(affected)).unionByName(refreshed)
 
     def _frame(self) -> WindowSpec:
         by_day = Window.partitionBy(*self.keys).orderBy(F.unix_date(self.date))

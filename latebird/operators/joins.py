@@ -17,11 +17,13 @@ from latebird.runtime import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.latebird.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_FAR_BEYOND = 4
 _BUCKETS_PER_TASK = 32
 # Pieces land in tasks by hash and may meet, so each is well below a fair share.
 _PIECES_PER_SHARE = 4
 _WORD = 8
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_NESTED = (ArrayType, MapType, StructType)
+_VARIABLE_WIDTH = (StringType, BinaryType, *_NESTED)
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,15 @@ class Lookup:
     @classmethod
     def of_table(cls, table: DataFrame, keys: Sequence[str]) -> Self:
         """Measure a table that is cheap to read again."""
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return cls(table, tuple(keys), size_in_bytes(table) <= int(limit))
+        return cls(table, tuple(keys), size_in_bytes(table) <= _broadcast_limit(table))
+
+    @classmethod
+    def of_scan(cls, table: DataFrame, keys: Sequence[str]) -> Self:
+        """Like ``of_table``, but files far beyond the limit are not read only to be measured."""
+        estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        if estimate > _FAR_BEYOND * _broadcast_limit(table):
+            return cls(table, tuple(keys), False)
+        return cls.of_table(table, keys)
 
     @classmethod
     def of_aggregate(cls, stats: DataFrame, keys: Sequence[str]) -> Self:
@@ -59,6 +68,10 @@ class Lookup:
         return salted_join(facts, self.rows, self.keys, how)
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def size_in_bytes(df: DataFrame) -> int:
     """The uncompressed size of all rows, counted from the data rather than estimated."""
     row = sum((_value_bytes(df[field.name], field.dataType) for field in df.schema), F.lit(_WORD))
@@ -92,7 +105,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     Facts are first counted in a fixed number of buckets of keys, null included, which shuffles next
     to nothing. A bucket with more than a fair share is cut into pieces, and its lookup rows are
     repeated for each. There are fewer such buckets than tasks, which bounds the broadcast. The
-    salt is the input partition: it separates identical rows and is the same on a retry.
+    salt is a hash of the row's ``*_id`` columns, or of all its plain ones if it has none, plus the
+    input partition, which separates identical rows. Both are the same on a retry.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     same_types = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
@@ -106,7 +120,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         marked = df.join(F.broadcast(hot), bucket == F.col("_hot"), "left")
         return marked.fillna({"_ways": 1}).withColumn("_salt", salt).drop("_hot", "_ways")
 
-    dealt = salted(facts, F.spark_partition_id() % F.col("_ways"))
+    plain = [f"`{field.name}`" for field in facts.schema if not isinstance(field.dataType, _NESTED)]
+    identity = F.hash(F.lit(0), *([name for name in plain if name.endswith("_id`")] or plain))
+    dealt = salted(facts, F.pmod(identity.cast("long") + F.spark_partition_id(), "_ways"))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

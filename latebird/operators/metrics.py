@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from latebird.functions.columns import all_present
 from latebird.operators.ordering import running_totals
+from latebird.operators.reshape import small_table
 
 _SKETCH_POINTS = 500
 _SKETCH_ACCURACY = 4_000
@@ -111,6 +112,36 @@ def _area(summed: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration_bands(
+    df: DataFrame, label: str, probability: str, by: str, groups: Sequence[str], bands: int = 10
+) -> DataFrame:
+    """Stated against observed shares in equally wide bands, for each of the listed ``groups``.
+
+    Empty bands are listed too. calibration_error is a group's mean absolute gap, weighted by rows.
+    """
+    band = F.least(F.floor(F.col(probability) * bands), F.lit(bands - 1)).cast("int")
+    counted = (
+        df.filter(all_present(label, probability))
+        .groupBy(by, band.alias("band"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(label) == 1).alias("positives"),
+            F.avg(probability).alias("mean_probability"),
+        )
+    )
+    cells = [(group, number) for group in groups for number in range(bands)]
+    group = Window.partitionBy(by)
+    missed = F.sum(F.abs("gap") * F.col("row_count")).over(group)
+    return (
+        small_table(df.sparkSession, cells, f"{by} string, band int")
+        .join(counted, [by, "band"], "left")
+        .fillna(0, ["row_count", "positives"])
+        .withColumn("positive_share", F.try_divide("positives", "row_count"))
+        .withColumn("gap", F.col("mean_probability") - F.col("positive_share"))
+        .withColumn("calibration_error", F.try_divide(missed, F.sum("row_count").over(group)))
+    )
+
+
 def confusion_counts(df: DataFrame, label: str, call: str, by: Sequence[str]) -> DataFrame:
     """Right and wrong 0/1 calls per group, with the precision and recall of calling 1."""
     is_positive, called = F.col(label) == 1, F.col(call) == 1

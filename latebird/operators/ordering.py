@@ -63,6 +63,23 @@ def number_rows(
     return counted.select(*df.columns, F.col("_row_running").alias(output))
 
 
+def positions_among(
+    some: DataFrame, everything: DataFrame, by: Sequence[str], key: str, output: str
+) -> DataFrame:
+    """Give ``some`` rows their number from 1 within their group of ``everything``, by integer key.
+
+    The many rows are not ranked. Before the shuffle, they shrink to one bit mask per 64 keys; a
+    position is the count of the earlier masks plus the bits up to the row's own.
+    """
+    block, bit = F.shiftright(key, 6).alias("_block"), f"int(`{key}` & 63)"
+    masks = everything.groupBy(*by, block).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _mask"))
+    counted = running_totals(masks.withColumn("_n", F.bit_count("_mask")), by, ["_block"], ["_n"])
+    own = F.bit_count(F.expr(f"shiftleft(_mask, 63 - {bit})"))
+    position = F.col("_n_running") - F.col("_n") + own
+    placed = some.select("*", block).join(counted, [*by, "_block"])
+    return placed.select(*some.columns, position.alias(output))
+
+
 def with_content_key(df: DataFrame, output: str, block: int = _COPIES_PER_BLOCK) -> DataFrame:
     """Give rows without an id a unique key that does not depend on their order or partitioning.
 

@@ -1,9 +1,9 @@
 """What a table holds: its shape, gaps, distinct values and their shares."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from latebird.functions.columns import all_present
@@ -28,11 +28,19 @@ def column_profile(df: DataFrame) -> DataFrame:
     return profile.withColumn("null_fraction", F.try_divide("null_count", "row_count"))
 
 
-def require_complete(df: DataFrame) -> None:
-    """Raise ``ValueError`` naming the columns that hold nulls, if there are any."""
-    gaps = column_profile(df).filter("null_count > 0").select("column_name", "null_count").collect()
-    if gaps:
-        raise ValueError(f"Nulls remain: {dict(gaps)}")
+def watch_for_nulls(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """``df`` counting its nulls as it is written, and a check to call after that write.
+
+    The check raises ``ValueError`` naming the columns that held nulls, without a second pass.
+    """
+    seen = Observation()
+
+    def require_complete() -> None:
+        if gaps := {name: nulls for name, nulls in seen.get.items() if nulls}:
+            raise ValueError(f"Nulls remain: {gaps}")
+
+    counts = (F.count_if(F.isnull(name)).alias(name) for name in df.columns)
+    return df.observe(seen, *counts), require_complete
 
 
 def attribute_nulls(df: DataFrame, columns: Sequence[str], subset: Column) -> DataFrame:

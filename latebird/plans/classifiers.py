@@ -4,6 +4,8 @@ Carrier shares and delay histories are derived before rows are split at random,
 inform the features of train rows. ``out_of_time_validation`` gives the stricter estimate.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +25,22 @@ from latebird.models.trees import (
     fit_boosted_classifier,
     fit_boosted_regressor,
     fit_forest,
+    publish_model,
     score_classes,
     score_probability,
     score_value,
     with_balanced_weights,
+    with_training_mark,
 )
-from latebird.operators.metrics import confusion_counts, roc_auc, roc_points
+from latebird.operators.metrics import calibration_bands, confusion_counts, roc_auc, roc_points
 from latebird.operators.reshape import as_rows
-from latebird.operators.splits import SPLIT, TEST, TRAIN, VALIDATION, rows_in, stratified_split
+from latebird.operators.splits import SPLIT, SPLITS, TEST, rows_in, stratified_split
 from latebird.plans.datasets import files_to_model_table
 from latebird.plans.inputs import (
     FLIGHT_ID,
     TRAINING_ENDS,
     VALIDATION_ENDS,
-    flown_before,
+    split_by_time,
     stage_model_rows,
 )
 from latebird.runtime import run_together
@@ -44,6 +48,8 @@ from latebird.sources.store import Store
 
 CLASSIFIER = "classifier"
 LATE_PROBABILITY = "late_probability"
+# For models of later months: those months are unseen, and a carrier's share counts their flights.
+TIMELESS_FEATURES = FEATURES.without("flight_month", "carrier_share_pct")
 _RELOAD_TOLERANCE = 1e-9
 
 
@@ -57,16 +63,28 @@ def train_classifier(split_rows: DataFrame, settings: Boosting) -> PipelineModel
     return fit_boosted_classifier(split_rows, FEATURES, IS_DELAYED, FLIGHT_ID, settings)
 
 
-def evaluate_classifier(store: Store, model: PipelineModel, rows: DataFrame, key: str) -> DataFrame:
+def auc_per_score(scored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per split, ``<name>_auc`` for each of the columns ``<name>_probability``."""
+    each = as_rows({"model": name, "score": F.col(f"{name}_probability")} for name in names)
+    auc = roc_auc(scored.select(SPLIT, IS_DELAYED, each), IS_DELAYED, "score", [SPLIT, "model"])
+    wide = auc.groupBy(SPLIT).pivot("model", list(names)).max("auc")
+    return wide.withColumnsRenamed({name: f"{name}_auc" for name in names})
+
+
+def evaluate_classifier(
+    store: Store, model: PipelineModel, rows: DataFrame, key: str, saved_in: str | None = None
+) -> DataFrame:
     """Score split rows and write the scores, AUC per split, test ROC points and importances."""
     scored = score_probability(model, rows, LATE_PROBABILITY)
     outcome = (IS_DELAYED, LATE_PROBABILITY)
     scores = store.write("classifier_scores", scored.select(key, SPLIT, *outcome))
     run_together(
         store.spark,
-        lambda: store.write("classifier_auc", roc_auc(scores, *outcome, [SPLIT])),
+        lambda: _write_auc(store, CLASSIFIER, model, scores, LATE_PROBABILITY),
         lambda: store.write("classifier_roc", roc_points(rows_in(scores, TEST), *outcome)),
-        lambda: store.write("classifier_importances", ranked_importances(store.spark, model)),
+        lambda: store.write(
+            "classifier_importances", ranked_importances(store.spark, model, saved_in)
+        ),
     )
     return scores
 
@@ -81,12 +99,18 @@ def delay_classifier(
     store = Store(spark, output_dir)
     rows = split_by_class(stage_model_rows(spark, data_dir))
     model = train_classifier(rows, settings)
-    scores, _ = run_together(
-        spark,
-        lambda: evaluate_classifier(store, model, rows, FLIGHT_ID),
-        lambda: store.save_model(CLASSIFIER, model),
-    )
-    return scores
+    saved_in = store.current(CLASSIFIER) if publish_model(store, CLASSIFIER, model) else None
+    return evaluate_classifier(store, model, rows, FLIGHT_ID, saved_in)
+
+
+def classifier_calibration(
+    spark: SparkSession, data_dir: str, settings: Boosting = CLASSIFIER_SETTINGS
+) -> DataFrame:
+    """Check the probabilities that travellers see against the late share in ten bands per split."""
+    rows = split_by_class(stage_model_rows(spark, data_dir))
+    scored = score_probability(train_classifier(rows, settings), rows, LATE_PROBABILITY)
+    bands = calibration_bands(scored, IS_DELAYED, LATE_PROBABILITY, SPLIT, SPLITS)
+    return bands.withColumnsRenamed({"positives": "late_count", "positive_share": "late_share"})
 
 
 def boosting_round_curve(
@@ -106,6 +130,7 @@ def saved_classifier_scores(
     """Save the classifier, load it back and score the next delivery of flights with the copy.
 
     Raises ``ValueError`` if the copy scores any of those flights differently from the original.
+    Without train rows, a classifier that the output folder already holds stays and does the scoring.
     """
     store = Store(spark, output_dir)
     original, delivered = run_together(
@@ -113,7 +138,7 @@ def saved_classifier_scores(
         lambda: train_classifier(split_by_class(stage_model_rows(spark, data_dir)), settings),
         lambda: files_to_model_table(spark, data_dir, store.folder),
     )
-    store.save_model(CLASSIFIER, original)
+    is_saved = publish_model(store, CLASSIFIER, original)
     rows = delivered.select(*FEATURES.names, IS_DELAYED)
 
     def scores_like_original(written: DataFrame) -> None:
@@ -123,7 +148,7 @@ def saved_classifier_scores(
             raise ValueError(f"The saved classifier differs from the trained one by {gap}")
 
     scored = score_probability(store.load_model(CLASSIFIER), rows, LATE_PROBABILITY)
-    return store.write("delivery_scores", scored, check=scores_like_original)
+    return store.write("delivery_scores", scored, check=scores_like_original if is_saved else None)
 
 
 def out_of_time_validation(
@@ -140,16 +165,11 @@ def out_of_time_validation(
     which counts later flights.
     """
     store = Store(spark, output_dir)
-    period = (
-        F.when(flown_before(training_ends), TRAIN)
-        .when(flown_before(validation_ends), VALIDATION)
-        .otherwise(TEST)
-    )
-    rows = stage_model_rows(spark, data_dir).withColumn(SPLIT, period)
-    features = FEATURES.without("flight_month", "carrier_share_pct")
-    model = fit_boosted_classifier(rows, features, IS_DELAYED, FLIGHT_ID, settings)
+    rows = split_by_time(stage_model_rows(spark, data_dir), training_ends, validation_ends)
+    model = fit_boosted_classifier(rows, TIMELESS_FEATURES, IS_DELAYED, FLIGHT_ID, settings)
+    publish_model(store, "out_of_time_classifier", model)
     scored = score_probability(model, rows, LATE_PROBABILITY)
-    return _write_scores(store, "out_of_time", scored, LATE_PROBABILITY)
+    return _write_scores(store, "out_of_time", model, scored, LATE_PROBABILITY)
 
 
 def weighted_forest_classifier(
@@ -163,16 +183,23 @@ def weighted_forest_classifier(
     weighted = with_balanced_weights(rows, IS_DELAYED, "class_weight")
     model = fit_forest(weighted, FEATURES, IS_DELAYED, FLIGHT_ID, weight="class_weight")
     scored = score_probability(model, weighted, "late_score")
-    return _write_scores(Store(spark, output_dir), "forest", scored, "late_score", "class_weight")
+    store = Store(spark, output_dir)
+    return _write_scores(store, "forest", model, scored, "late_score", "class_weight")
 
 
-def _write_scores(store: Store, name: str, scored: DataFrame, score: str, *more: str) -> DataFrame:
+def _write_scores(
+    store: Store, name: str, model: PipelineModel, scored: DataFrame, score: str, *more: str
+) -> DataFrame:
     columns = (FLIGHT_ID, SPLIT, IS_DELAYED, *more, score)
     scores = store.write(f"{name}_scores", scored.select(*columns))
-    store.write(f"{name}_auc", roc_auc(scores, IS_DELAYED, score, [SPLIT]))
+    _write_auc(store, name, model, scores, score)
     return scores
 
 
+def _write_auc(store: Store, name: str, model: PipelineModel, rows: DataFrame, score: str) -> None:
+    store.write(f"{name}_auc", with_training_mark(roc_auc(rows, IS_DELAYED, score, [SPLIT]), model))
+
+
 def delay_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict with a random forest whether a flight will be on time, a little late or very late."""
     banded = stage_model_rows(spark, data_dir).withColumn("band", delay_band_index(DELAY_MINUTES))
@@ -219,5 +246,5 @@ def approach_comparison(
     stacked = calls.select(IS_DELAYED, approaches)
     auc = roc_auc(stacked, IS_DELAYED, "score", ["approach"])
     confusion = confusion_counts(stacked, IS_DELAYED, "call", ["approach"])
-    store.write("approach_scores", auc.join(confusion, "approach"))
+    store.write("approach_scores", with_training_mark(auc.join(confusion, "approach"), classifier))
     return calls

@@ -1,24 +1,13 @@
 """Features that come from the airport table and the aircraft register."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from latebird.features.aircraft import AIRCRAFT_ATTRIBUTES, typed_register, with_aircraft
-from latebird.features.airports import (
-    ENDS,
-    airport_lookup,
-    flight_ends,
-    state_lookup,
-    with_route,
-    with_state_airports,
-    with_state_figures,
-)
+from latebird.features.airports import ENDS, airport_lookup, with_route, with_state_airports
+from latebird.features.extras import RARE_STATE_FLIGHTS, with_state_groups
 from latebird.plans.inputs import FLIGHT_ID, read_flights
 from latebird.sources.tables import read_table
 
-RARE_STATE_FLIGHTS = 10_000
-EAST_WEST_LONGITUDE = -100
-
 
 def airport_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each airport that has a state the number of airports in that state."""
@@ -54,18 +43,5 @@ def state_grouping(
     follows from the mean longitude of its airports.
     """
     flights, airports = read_flights(spark, data_dir), read_table(spark, data_dir, "airports")
-    states = state_lookup(airports)
-    is_west = F.avg("longitude") < EAST_WEST_LONGITUDE
-    regions = airports.groupBy(F.col("state_code").alias("state")).agg(
-        F.when(is_west, "west").when(~is_west, "east").alias("region")
-    )
-    is_common = F.col("state_flights") >= min_flights
-    figures = (
-        states.attach(flight_ends(flights), "inner")
-        .groupBy("side", "state")
-        .agg(F.count("*").alias("state_flights"))
-        .withColumn("group", F.when(is_common, F.col("state")).otherwise("OTHER"))
-        .join(regions, "state")
-    )
     columns = (f"{end}_{name}" for end in ENDS for name in ("state_flights", "group", "region"))
-    return with_state_figures(flights, states, figures).select(FLIGHT_ID, *columns)
+    return with_state_groups(flights, flights, airports, min_flights).select(FLIGHT_ID, *columns)

@@ -77,5 +77,5 @@ def _with_outcomes(spark: SparkSession, data_dir: str, *needed: str) -> DataFram
         .select(FLIGHT_ID, "arr_delay", *needed)
         .filter(all_present("arr_delay", *needed))
     )
-    matched = Lookup.of_table(outcomes, [FLIGHT_ID]).attach(forecasts, "inner")
+    matched = Lookup.of_scan(outcomes, [FLIGHT_ID]).attach(forecasts, "inner")
     return matched.withColumn("is_late", threshold_label("arr_delay"))

@@ -3,24 +3,18 @@
 A history is the unweighted mean of the daily mean arrival delays before a flight's own day.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latebird.features.delays import CARRIER_HISTORY, ORIGIN_HISTORY, delay_series, delay_windows
+from latebird.features.delays import CARRIER_HISTORY, ORIGIN_HISTORY, delay_series
+from latebird.features.extras import ROUTE_KEYS, ROUTE_WINDOWS, with_delay_windows
 from latebird.operators.joins import attach_aggregate
 from latebird.operators.metrics import mae, rmse
 from latebird.operators.reshape import summarise
 from latebird.plans.inputs import FLIGHT_ID, read_flights
-from latebird.runtime import run_together
 
-ROUTE_KEYS = {
-    "dest": ("dest",),
-    "route": ("origin", "dest"),
-    "carrier_origin": ("unique_carrier", "origin"),
-}
 SWEEP_KEYS = {"origin": ("origin",), "unique_carrier": ("unique_carrier",)}
 
 
@@ -52,12 +46,12 @@ def carrier_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_and_carrier_history(
-    spark: SparkSession, data_dir: str, lengths: Sequence[int] = (30, 90)
+    spark: SparkSession, data_dir: str, lengths: Sequence[int] = ROUTE_WINDOWS
 ) -> DataFrame:
     """Give each flight the recent delays of its destination, its route and its carrier there."""
-    flights = _with_histories(read_flights(spark, data_dir), ROUTE_KEYS, lengths, rounded=True)
+    flights = read_flights(spark, data_dir)
     columns = (f"{name}_delay_{days}" for name in ROUTE_KEYS for days in lengths)
-    return flights.select(FLIGHT_ID, *columns)
+    return with_delay_windows(flights, flights, ROUTE_KEYS, lengths).select(FLIGHT_ID, *columns)
 
 
 def history_window_sweep(
@@ -76,13 +70,5 @@ def history_window_sweep(
         for name in SWEEP_KEYS
         for days in lengths
     )
-    return summarise(_with_histories(arrived, SWEEP_KEYS, lengths, rounded=False), records)
-
-
-def _with_histories(
-    flights: DataFrame, keys: Mapping[str, Sequence[str]], lengths: Sequence[int], rounded: bool
-) -> DataFrame:
-    builds = (partial(delay_windows, flights, name, keys[name], lengths, rounded) for name in keys)
-    for history in run_together(flights.sparkSession, *builds):
-        flights = history.attach(flights)
-    return flights
+    with_histories = with_delay_windows(arrived, arrived, SWEEP_KEYS, lengths, rounded=False)
+    return summarise(with_histories, records)

@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from latebird.features.model_rows import feature_table
 from latebird.features.schedule import with_schedule
+from latebird.operators.splits import SPLIT, TEST, TRAIN, VALIDATION
 from latebird.sources.store import Store
 from latebird.sources.tables import read_table, read_tables
 
 FLIGHT_ID = "flight_id"
+# Stands in for it in rows that come from files.
+ROW_KEY = "row_key"
 
 # The first days after the training and validation periods, where rows are split by time.
 TRAINING_ENDS = "2004-11-01"
 VALIDATION_ENDS = "2004-12-01"
 
+MODEL_ROWS_SETTING = "spark.latebird.modelRowsFolder"
+_MODEL_ROWS = "model_rows"
+
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flights, with their date and scheduled hours."""
@@ -26,11 +32,30 @@ def derive_model_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFra
     return feature_table(flights, airports, [FLIGHT_ID, "flight_date", *keep])
 
 
-def stage_model_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """``derive_model_rows`` written to the shared folder, for jobs that read it many times."""
-    return Store(spark).write("model_rows", derive_model_rows(spark, data_dir, *keep))
+def publish_model_rows(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Derive the model rows once, for all jobs whose ``MODEL_ROWS_SETTING`` names ``folder``."""
+    return Store(spark, folder).write(_MODEL_ROWS, derive_model_rows(spark, data_dir))
+
+
+def stage_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``derive_model_rows`` as a written table: the published one, or a new one in the shared folder."""
+    if published := spark.conf.get(MODEL_ROWS_SETTING, None):
+        return Store(spark, published).read(_MODEL_ROWS)
+    return Store(spark).write(_MODEL_ROWS, derive_model_rows(spark, data_dir))
 
 
 def flown_before(day: str) -> Column:
     """True for a flight dated before ``day``; false also for one without a date."""
     return F.isnotnull("flight_date") & (F.col("flight_date") < F.lit(day).cast("date"))
+
+
+def split_by_time(
+    rows: DataFrame, training_ends: str = TRAINING_ENDS, validation_ends: str = VALIDATION_ENDS
+) -> DataFrame:
+    """Split dated rows into consecutive periods: train, validation and test."""
+    period = (
+        F.when(flown_before(training_ends), TRAIN)
+        .when(flown_before(validation_ends), VALIDATION)
+        .otherwise(TEST)
+    )
+    return rows.withColumn(SPLIT, period)

@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 
 from latebird.features.model_rows import DELAY_MINUTES, FEATURES
 from latebird.models.linear import LinearModel, fit_elastic_net, fit_lasso, fit_linear, fit_ridge
+from latebird.models.linear_bundle import LinearBundle
 from latebird.models.moments import Moments, moments_by, moments_of
-from latebird.operators.encoding import RobustScale, code_column, label_encode, unseen_values
+from latebird.operators.encoding import (
+    CategoryCodes,
+    RobustScale,
+    code_column,
+    label_encode,
+    unseen_values,
+)
 from latebird.operators.joins import Lookup
 from latebird.operators.metrics import regression_errors
 from latebird.operators.reshape import as_rows, small_table
 from latebird.operators.splits import SPLIT, TRAIN, random_split, rows_in
+from latebird.plans.datasets import files_to_model_table
 from latebird.plans.inputs import FLIGHT_ID, stage_model_rows
 from latebird.runtime import run_together
 from latebird.sources.store import Store
 
+LINEAR_MODELS = "linear_models"
 # The column that holds each feature as a number.
 INPUTS = (*map(code_column, FEATURES.categorical), *FEATURES.numeric)
 
@@ -56,27 +65,70 @@ def linear_regressors(
 
 
 def train_linear_models(store: Store, rows: DataFrame, key: str) -> DataFrame:
-    """Fit all four models on the train rows; write predictions, errors and unseen values.
+    """Fit and save all four models on the train rows; write predictions, errors and unseen values.
 
     A row with a category that the train rows lack gets no prediction and is left out of the errors.
     """
-    coded = label_encode(rows_in(rows, TRAIN), rows, FEATURES.categorical)
-    moments, scale = _moments_and_scale(rows_in(coded, TRAIN))
+    bundle, is_trained = fit_linear_models(rows_in(rows, TRAIN))
+    predicted = bundle.predict(rows, "_minutes")
+    columns = (key, SPLIT, DELAY_MINUTES, *(f"{name}_minutes" for name in bundle.models))
+    predictions, *_ = run_together(
+        store.spark,
+        lambda: store.write("linear_predictions", predicted.select(*columns)),
+        lambda: store.write("unseen_values", unseen_values(predicted, FEATURES.categorical)),
+        lambda: is_trained and bundle.save(store, LINEAR_MODELS),
+    )
+    store.write("linear_errors", errors_by_model(predictions, list(bundle.models)))
+    return predictions
+
+
+def fit_linear_models(train: DataFrame) -> tuple[LinearBundle, bool]:
+    """The four models of delay minutes with their codes, and whether there were rows to fit."""
+    codes = CategoryCodes.learn(train, FEATURES.categorical)
+    moments, scale = _moments_and_scale(codes.apply(train))
     models = {
         "least_squares": fit_linear(moments),
         "ridge": fit_ridge(moments),
         "lasso": fit_lasso(moments, scale),
         "elastic_net": fit_elastic_net(moments, scale),
     }
-    minutes = (model.prediction().alias(f"{name}_minutes") for name, model in models.items())
-    predicted = coded.select(key, SPLIT, DELAY_MINUTES, *minutes)
-    predictions, _ = run_together(
-        store.spark,
-        lambda: store.write("linear_predictions", predicted),
-        lambda: store.write("unseen_values", unseen_values(coded, FEATURES.categorical)),
+    return LinearBundle(codes, models), moments.rows > 0
+
+
+def saved_linear_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the four linear models, load them back and predict the next delivery with the copies.
+
+    Rows with a new category get no prediction; ``unseen_values`` counts them and ``delivery_errors``
+    scores the others. Raises ``ValueError`` if a copy predicts differently from its original.
+    """
+    store = Store(spark, output_dir)
+    (original, is_trained), delivered = run_together(
+        spark,
+        lambda: fit_linear_models(stage_model_rows(spark, data_dir)),
+        lambda: files_to_model_table(spark, data_dir, store.folder),
     )
-    store.write("linear_errors", errors_by_model(predictions, list(models)))
-    return predictions
+    if is_saved := is_trained or not store.has(LINEAR_MODELS):
+        original.save(store, LINEAR_MODELS)
+    names = list(original.models)
+
+    def predicts_like_original(written: DataFrame) -> None:
+        differs = (~F.col(f"{n}_minutes").eqNullSafe(F.col(f"{n}_original")) for n in names)
+        if changed := original.predict(written, "_original").filter(F.greatest(*differs)).count():
+            raise ValueError(f"The saved linear models predict {changed} rows differently")
+
+    predicted = LinearBundle.load(store, LINEAR_MODELS).predict(delivered, "_minutes")
+    rows = predicted.select(*FEATURES.names, DELAY_MINUTES, *(f"{n}_minutes" for n in names))
+    check = predicts_like_original if is_saved else None
+    scores, _ = run_together(
+        spark,
+        lambda: store.write("delivery_predictions", rows, check=check),
+        lambda: store.write("unseen_values", unseen_values(predicted, FEATURES.categorical)),
+    )
+    scored = scores.dropna().withColumn(SPLIT, F.lit("delivery"))
+    store.write("delivery_errors", errors_by_model(scored, names).drop(SPLIT))
+    return scores
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,15 @@ from latebird.operators.joins import Lookup
 from latebird.operators.reshape import small_table
 from latebird.plans.ingest import load_lines
 from latebird.plans.inputs import read_flights
-from latebird.runtime import cached
-from latebird.sources.lines import FLIGHT_FORMAT, PLANE_FORMAT, bad_lines, good_rows, parse_lines
+from latebird.sources.lines import BAD, FLIGHT_FORMAT, GOOD, PLANE_FORMAT, bad_lines, has_status
+from latebird.sources.sorted_lines import SortedLines
 from latebird.sources.store import Store
 from latebird.sources.tables import read_table
 
 HISTORY_TABLE = "carrier_history"
 INITIAL_REGISTER = "planes_initial"
+MERGE_QUARANTINE = "carrier_history_quarantine"
+_HISTORY_FIELDS = ("flight_year", "flight_month", "day_of_month", "unique_carrier", "arr_delay")
 
 
 def merge_carrier_history(
@@ -45,28 +47,31 @@ def start_carrier_history(store: Store, flights: DataFrame) -> None:
     """Store the carrier history of dated flights, with an empty list of merged files."""
     totals = CARRIER_HISTORY.daily_totals(flights)
     days = CARRIER_HISTORY.history(totals.withColumn("delivered_count", F.lit(0).cast("long")))
-    _write_history(store, days, small_table(store.spark, [], "file_name string"))
+    _write_history(store, days, small_table(store.spark, [], "file_name string, bad_part string"))
 
 
 def merge_flight_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Add the files among ``lines`` that are not merged yet, and return the stored history.
 
-    The history and the names of its files are one version, so however often a merge is stopped or
-    repeated, no file counts twice. Each merge writes its bad lines to ``flights_quarantine``.
+    The history and the list of its files are one version, so however often a merge is stopped or
+    repeated, no file counts twice. ``carrier_history_quarantine`` holds the bad lines of them all.
     """
     days, merged_files = _read_history(store)
     fresh = Lookup.of_table(merged_files, ["file_name"]).attach(lines, "left_anti")
-    if fresh.isEmpty():
-        return days
-    with cached(parse_lines(fresh, FLIGHT_FORMAT)) as parsed:
-        store.write("flights_quarantine", bad_lines(parsed))
-        added = CARRIER_HISTORY.daily_totals(with_schedule(good_rows(parsed, FLIGHT_FORMAT)))
+    unused = [name for name in FLIGHT_FORMAT.fields if name not in _HISTORY_FIELDS]
+    written = SortedLines.write(store, fresh, FLIGHT_FORMAT, [*unused, "line_id"])
+    if written.parts:
+        added = CARRIER_HISTORY.daily_totals(with_schedule(written.parsed.filter(has_status(GOOD))))
+        new_files = written.parsed.select("file_name", F.lit(written.parts.get(BAD))).distinct()
         _write_history(
             store,
             CARRIER_HISTORY.merge(days, added.withColumn("delivered_count", F.col("row_count"))),
-            merged_files.union(parsed.select("file_name").distinct()),
+            merged_files.union(new_files),
         )
-    return _read_history(store)[0]
+    days, merged_files = _read_history(store)
+    per_merge = merged_files.agg(F.collect_set("bad_part")).first()[0]
+    store.publish(MERGE_QUARANTINE, bad_lines(written.parsed).schema, dict(zip(per_merge, per_merge)))
+    return days
 
 
 def _write_history(store: Store, days: DataFrame, merged_files: DataFrame) -> None:
@@ -96,14 +101,15 @@ def upsert_plane_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Upsert a delivery into the table ``planes`` and return it. Nothing is deleted.
 
     outcome compares each aircraft with ``planes_initial``, so applying a delivery twice changes no
-    row. The previous register stays readable until the new one is complete.
+    row. The previous register stays readable until the new one is complete. The quarantine and the
+    ledger keep the entries of earlier deliveries, except for files that come again.
     """
 
     def apply(delivered: DataFrame) -> DataFrame:
         register = upsert(read_register(store), typed_register(delivered), "tailnum")
         return with_outcome(register, store.read(INITIAL_REGISTER), "tailnum")
 
-    return load_lines(store, lines, PLANE_FORMAT, apply)
+    return load_lines(store, lines, PLANE_FORMAT, apply, cumulative=True)
 
 
 def read_register(store: Store) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latebird.features.airports import ENDS, flight_ends, state_lookup, with_state_figures
+from latebird.features.extras import STATE_RATE_WEIGHT, with_state_rates
 from latebird.features.model_rows import DELAY_MINUTES, FEATURES, IS_DELAYED
 from latebird.functions.labels import threshold_label
 from latebird.operators import splits
@@ -12,7 +12,6 @@ from latebird.operators.encoding import (
     label_encode,
     range_divisor,
     robust_scale,
-    smoothed_mean,
     unseen_values,
 )
 from latebird.operators.quantiles import approx_quartiles
@@ -25,7 +24,6 @@ from latebird.plans.inputs import (
     read_flights,
     stage_model_rows,
 )
-from latebird.runtime import checkpoint
 from latebird.sources.store import Store
 from latebird.sources.tables import read_table
 
@@ -96,30 +94,18 @@ def approx_scaling_statistics(
 
 
 def smoothed_mean_encoding(
-    spark: SparkSession, data_dir: str, training_ends: str = TRAINING_ENDS, weight: float = 100
+    spark: SparkSession,
+    data_dir: str,
+    training_ends: str = TRAINING_ENDS,
+    weight: float = STATE_RATE_WEIGHT,
 ) -> DataFrame:
     """Encode each flight's states by their share of late flights, learned on earlier flights.
 
     Each state's share is pulled towards the overall one as if by ``weight`` more flights, which
     keeps small states from looking extreme. An unknown or unseen state gets the overall share.
     """
-    flights = read_flights(spark, data_dir).withColumns(
-        {
-            "is_train": flown_before(training_ends) & F.isnotnull("arr_delay"),
-            IS_DELAYED: threshold_label("arr_delay"),
-        }
-    )
-    states = state_lookup(read_table(spark, data_dir, "airports"))
-    counts = checkpoint(
-        states.attach(flight_ends(flights.filter("is_train"), IS_DELAYED))
-        .groupBy("side", "state")
-        .agg(F.sum(IS_DELAYED).alias("late"), F.count("*").alias("flights"))
-    )
-    overall = F.lit(counts.agg(F.sum("late") / F.sum("flights")).first()[0]).cast("double")
-    rate = smoothed_mean(F.col("late"), F.col("flights"), overall, weight)
-    rates = counts.select("side", "state", rate.alias("state_rate"))
-    return with_state_figures(flights, states, rates).select(
-        FLIGHT_ID,
-        "is_train",
-        *(F.coalesce(f"{end}_state_rate", overall).alias(f"{end}_state_rate") for end in ENDS),
-    )
+    is_train = flown_before(training_ends) & F.isnotnull("arr_delay")
+    flights = read_flights(spark, data_dir).withColumn("is_train", is_train)
+    airports = read_table(spark, data_dir, "airports")
+    rated = with_state_rates(flights, flights.filter("is_train"), airports, weight)
+    return rated.select(FLIGHT_ID, "is_train", "origin_state_rate", "dest_state_rate")

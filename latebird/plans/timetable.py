@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latebird.features.extras import with_time_of_day
+from latebird.features.legs import link_legs
 from latebird.features.schedule import (
     ORIGIN_DAY,
     departures_by_hour,
-    link_legs,
     with_adjacent_departures,
     with_calendar,
 )
 from latebird.functions.holidays import holiday_flag, is_observed_holiday
 from latebird.functions.labels import delay_band, is_disrupted, threshold_label
-from latebird.functions.temporal import cyclical, day_band
 from latebird.operators.encoding import frequency_encode
 from latebird.operators.neighbours import adjacent_bucket_count
 from latebird.operators.profiling import group_count
@@ -56,16 +56,8 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_of_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flight a part of the day, and its hour and weekday as points on a circle."""
-    hour_sin, hour_cos = cyclical("dep_hour", 24)
-    weekday_sin, weekday_cos = cyclical(F.try_subtract("day_of_week", F.lit(1)), 7)
-    return read_flights(spark, data_dir).select(
-        FLIGHT_ID,
-        day_band("dep_hour").alias("day_band"),
-        hour_sin.alias("hour_sin"),
-        hour_cos.alias("hour_cos"),
-        weekday_sin.alias("weekday_sin"),
-        weekday_cos.alias("weekday_cos"),
-    )
+    timed = with_time_of_day(read_flights(spark, data_dir))
+    return timed.select(FLIGHT_ID, "day_band", "hour_sin", "hour_cos", "weekday_sin", "weekday_cos")
 
 
 def adjacent_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Delivered text files, plain or compressed, and well-formed CSV tables.
 
 A delivered file is known by its name. It is either one physical file or a folder
-``file=<name>.parts`` of numbered parts, which lets many tasks write one very large file.
+``file=<name>.parts`` of numbered parts, which lets many tasks write one very large file. A name that
+is no safe folder name is replaced by a digest there, and kept in a table beside the folders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,31 +11,50 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from latebird.operators.joins import Lookup
+from latebird.sources.store import Store
+
 # Quotes are escaped by doubling. Left at its default, the second option swallows NUL characters.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_DIALECT = {"header": True, **DOUBLED_QUOTES}
 _PARTS_PREFIX, _PARTS_SUFFIX = "file=", ".parts"
+_SAFE_NAME = r"\A[A-Za-z0-9._-]{1,100}\z"
+# Spark's readers pass over folders that start with an underscore.
+_REAL_NAMES = "_names"
+# Readers drop a byte order mark at the start of a file, so in a part an escape goes before it.
+_BYTE_ORDER_MARK, _ESCAPE = "\ufeff", "\x1b"
 
 
 def restore_files(lines: DataFrame, folder: str, compression: str = "bzip2") -> None:
     """Write archived lines (line_id, file_name, line_text) back out as files in a new folder."""
-    parts_folder = F.concat(F.url_encode("file_name"), F.lit(_PARTS_SUFFIX))
+    name, text = F.col("file_name"), F.col("line_text")
+    is_safe, digest = name.rlike(_SAFE_NAME), F.concat(F.lit("~"), F.sha2(name, 256))
+    parts_folder = F.concat(F.when(is_safe, name).otherwise(digest), F.lit(_PARTS_SUFFIX))
+    at_risk = text.startswith(_BYTE_ORDER_MARK) | text.startswith(_ESCAPE)
+    protected = F.when(at_risk, F.concat(F.lit(_ESCAPE), text)).otherwise(text)
     (
-        lines.select(parts_folder.alias("file"), "line_id", "line_text")
+        lines.select(parts_folder.alias("file"), "line_id", protected.alias("line_text"))
         .repartitionByRange("file", "line_id")
         .sortWithinPartitions("file", "line_id")
         .drop("line_id")
         .write.partitionBy("file")
         .text(folder, compression=compression)
     )
+    renamed = lines.select(name).filter(~is_safe)
+    if not renamed.isEmpty():
+        real_names = renamed.distinct().select(digest.alias("file_name"), name.alias("real_name"))
+        Store(lines.sparkSession, folder).write(_REAL_NAMES, real_names)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the files under ``folder``: line_id, file_name and line_text.
 
-    Compression is recognised by suffix. Plain and bzip2 files are split among tasks.
+    Compression is recognised by suffix. Plain and bzip2 files are split among tasks. A line_id
+    sorts by file name, then by place in the file.
     """
-    return with_line_ids(scan_lines(spark.read, folder))
+    numbered = scan_lines(spark.read, folder).withColumn("row", F.monotonically_increasing_id())
+    place = F.struct("file_name", "part_number", "block_start", "row").alias("line_id")
+    return with_real_names(numbered, folder).select(place, "file_name", "line_text")
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -44,15 +64,20 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     """
     parent, own_name, text = F.col("parent"), F.col("_metadata.file_name"), F.col("value")
     is_part = parent.startswith(_PARTS_PREFIX) & parent.endswith(_PARTS_SUFFIX)
-    name = F.when(is_part, _restored_name(parent)).otherwise(_unescaped(own_name))
+    inner_length = F.length(parent) - len(_PARTS_PREFIX + _PARTS_SUFFIX)
+    name = F.when(is_part, F.substring(parent, len(_PARTS_PREFIX) + 1, inner_length))
     part_number = F.when(is_part, F.split_part(own_name, F.lit("-"), F.lit(2))).try_cast("int")
-    line = F.when(~is_part & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    line = (
+        F.when(is_part & text.startswith(_ESCAPE), F.substr(text, F.lit(2)))
+        .when(~is_part & text.endswith("\r"), F.left(text, F.length(text) - 1))
+        .otherwise(text)
+    )
     path_end = F.substring_index("_metadata.file_path", "/", -2)
     return (
         reader.text(folder, lineSep="\n", recursiveFileLookup=True)
         .select(text, "_metadata", F.substring_index(path_end, "/", 1).alias("parent"))
         .select(
-            name.alias("file_name"),
+            name.otherwise(_unescaped(own_name)).alias("file_name"),
             part_number.alias("part_number"),
             F.col("_metadata.file_block_start").alias("block_start"),
             line.alias("line_text"),
@@ -60,12 +85,18 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def with_line_ids(scanned: DataFrame) -> DataFrame:
-    """Give freshly scanned lines a line_id that sorts by file name, then by place in the file."""
-    place = F.struct(
-        "file_name", "part_number", "block_start", F.monotonically_increasing_id().alias("row")
-    )
-    return scanned.select(place.alias("line_id"), "file_name", "line_text")
+def with_real_names(scanned: DataFrame, folder: str) -> DataFrame:
+    """Give back the file names that ``restore_files`` replaced by digests in ``folder``."""
+    store = Store(scanned.sparkSession, folder)
+    if not store.has(_REAL_NAMES):
+        return scanned
+    named = Lookup.of_table(store.read(_REAL_NAMES), ["file_name"]).attach(scanned)
+    return named.withColumn("file_name", F.coalesce("real_name", "file_name")).drop("real_name")
+
+
+def file_count(df: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names."""
+    return len(df._jdf.inputFiles())
 
 
 def _unescaped(path_segment: Column) -> Column:
@@ -73,13 +104,6 @@ def _unescaped(path_segment: Column) -> Column:
     return F.url_decode(F.replace(path_segment, F.lit("+"), F.lit("%2B")))
 
 
-def _restored_name(parts_folder: Column) -> Column:
-    """The name is escaped three times: by ``restore_files``, as a partition value and as a path."""
-    length = F.length(parts_folder) - len(_PARTS_PREFIX + _PARTS_SUFFIX)
-    escaped = F.substring(parts_folder, len(_PARTS_PREFIX) + 1, length)
-    return F.url_decode(F.url_decode(F.url_decode(escaped)))
-
-
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read well-formed CSV files with a header, plain or compressed; ``NA`` is null.
 

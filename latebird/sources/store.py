@@ -4,20 +4,29 @@ Every write goes to a fresh folder ``<name>/v<number>``, which counts once a ``_
 lies in it. Readers take the newest complete version. So a rerun replaces a table in one step, a
 stopped write leaves the last version readable, and a job may rewrite a table that it is reading.
 Nothing is ever deleted. A table has one writer at a time.
+
+A version holds either its rows or a manifest of parts: folders of rows that lie beside the versions
+and that many of them can share. A table of parts changes without rewriting what stays.
 """
 
+import json
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from latebird.runtime import scratch_folder
 
 _MARKER = "_COMPLETE"
-_VERSION = re.compile(r"v(\d+)(-batch\d+)?")
+_MANIFEST = "_manifest.json"
+_HINT = "_newest"
+_VERSION = re.compile(r"v(\d+)")
 
 
 class Store:
@@ -53,16 +62,47 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table."""
-        return self.spark.read.parquet(self.current(name))
+        return self._read([self.current(name)])
 
     def read_appended(self, name: str) -> DataFrame:
         """All versions together, for a table to which each version adds rows."""
-        return self.spark.read.parquet(*self.versions(name))
+        return self._read(list(self.versions(name)))
+
+    def write_part(self, name: str, df: DataFrame, by: str | None = None) -> str:
+        """Write rows that no version lists yet, and return the part's path within the store."""
+        part = f"{name}/part-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.folder}/{part}", partitionBy=by)
+        return part
+
+    def write_parts(self, name: str, df: DataFrame, by: str) -> dict[str, str]:
+        """Write one part per value of the column ``by``, in a single pass; paths by value."""
+        parent = self.write_part(name, df, by)
+        folders = (child for child in self._children(parent) if child.startswith(f"{by}="))
+        return {child.partition("=")[2]: f"{parent}/{child}" for child in folders}
+
+    def read_parts(self, schema: StructType, parts: Iterable[str]) -> DataFrame:
+        """The columns in ``schema`` of some parts; no rows if there are none."""
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+
+    def publish(
+        self, name: str, schema: StructType, parts: Mapping[str, str], batch_id: int | None = None
+    ) -> DataFrame:
+        """Make written parts, under any labels, the new version of a table, and return it."""
+        manifest = {"schema": schema.jsonValue(), "parts": dict(parts)}
+        with self.new_version(name, batch_id) as folder:
+            self._write_text(f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        return self.read_parts(schema, parts.values())
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The parts of the current version by label; none before the first ``publish``."""
+        return self._manifest(self.current(name))["parts"] if self.has(name) else {}
 
-    def save_model(self, name: str, model: PipelineModel) -> None:
-        """Write a new version of a model, with all its encoding stages."""
+    def save_model(self, name: str, model: PipelineModel, **tables: DataFrame) -> None:
+        """Write a new version of a model, with its encoding stages and any tables about it."""
         with self.new_version(name) as folder:
             model.write().save(folder)
+            for subfolder, table in tables.items():
+                table.write.parquet(f"{folder}/{subfolder}")
 
     def load_model(self, name: str) -> PipelineModel:
         """The current version of a model."""
@@ -74,7 +114,7 @@ class Store:
 
     def has_batch(self, name: str, batch_id: int) -> bool:
         """Whether a streaming batch is already written. Spark only ever repeats the last one."""
-        return next(self.versions(name), "").endswith(f"-batch{batch_id}")
+        return self.has(name) and self._exists(f"{self.current(name)}/_batch-{batch_id}")
 
     def current(self, name: str) -> str:
         """The folder of the newest complete version."""
@@ -84,23 +124,57 @@ class Store:
 
     def versions(self, name: str) -> Iterator[str]:
         """The folders of the complete versions, newest first."""
-        for _, folder in self._started(name):
-            if self._files.exists(self._path(folder, _MARKER)):
-                yield folder
+        for number in range(self._last_started(name), 0, -1):
+            if self._exists(f"{self._version(name, number)}/{_MARKER}"):
+                yield self._version(name, number)
 
     @contextmanager
     def new_version(self, name: str, batch_id: int | None = None) -> Iterator[str]:
         """Yield a folder to fill. It becomes the current version if the block succeeds."""
-        number = max((number for number, _ in self._started(name)), default=0) + 1
-        suffix = "" if batch_id is None else f"-batch{batch_id}"
-        folder = f"{self.folder}/{name}/v{number:06d}{suffix}"
+        number = self._last_started(name) + 1
+        folder = self._version(name, number)
         yield folder
-        self._files.create(self._path(folder, _MARKER), False).close()
-
-    def _started(self, name: str) -> list[tuple[int, str]]:
-        parent = f"{self.folder}/{name}"
-        if not self._files.exists(self._path(parent)):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(parent)))
-        found = filter(None, map(_VERSION.fullmatch, names))
-        return sorted(((int(match[1]), f"{parent}/{match[0]}") for match in found), reverse=True)
+        if batch_id is not None:
+            self._write_text(f"{folder}/_batch-{batch_id}", "")
+        self._write_text(f"{folder}/{_MARKER}", "")
+        self._write_text(f"{self.folder}/{name}/{_HINT}", str(number), replace=True)
+
+    def _version(self, name: str, number: int) -> str:
+        return f"{self.folder}/{name}/v{number:06d}"
+
+    def _last_started(self, name: str) -> int:
+        """The highest version number. A hint, which may lag or be torn, spares listing them all."""
+        if not self._exists(f"{self.folder}/{name}"):
+            return 0
+        with suppress(Py4JJavaError, ValueError):
+            number = int(self._read_text(f"{self.folder}/{name}/{_HINT}"))
+            while self._exists(self._version(name, number + 1)):
+                number += 1
+            return number
+        found = filter(None, map(_VERSION.fullmatch, self._children(name)))
+        return max((int(match[1]) for match in found), default=0)
+
+    def _read(self, versions: list[str]) -> DataFrame:
+        if not self._exists(f"{versions[0]}/{_MANIFEST}"):
+            return self.spark.read.parquet(*versions)
+        manifests = [self._manifest(folder) for folder in versions]
+        parts = (part for manifest in manifests for part in manifest["parts"].values())
+        return self.read_parts(StructType.fromJson(manifests[0]["schema"]), parts)
+
+    def _manifest(self, version: str) -> dict:
+        return json.loads(self._read_text(f"{version}/{_MANIFEST}"))
+
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def _children(self, relative: str) -> list[str]:
+        entries = self._files.listStatus(self._path(f"{self.folder}/{relative}"))
+        return [entry.getPath().getName() for entry in entries]
+
+    def _read_text(self, path: str) -> str:
+        with closing(self._files.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def _write_text(self, path: str, text: str, replace: bool = False) -> None:
+        with closing(self._files.create(self._path(path), replace)) as stream:
+            stream.write(text.encode())

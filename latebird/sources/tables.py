@@ -85,6 +85,39 @@ TABLES = {
         "quoted_chance": "double",
         "quoted_minutes": "double",
     },
+    "weather_forecasts": {
+        "weather_id": "bigint",
+        "iata": "string",
+        "forecast_date": "date",
+        "issued_at": "timestamp_ntz",
+        "sky": "string",
+        "wind_kmh": "int",
+    },
+    "airport_capacity": {
+        "capacity_id": "bigint",
+        "iata": "string",
+        "runways": "int",
+        "hourly_capacity": "int",
+    },
+    "cities": {
+        "city_id": "bigint",
+        "city": "string",
+        "state_code": "string",
+        "population": "bigint",
+        "is_business": "int",
+    },
+    "festivals": {
+        "festival_id": "bigint",
+        "state_code": "string",
+        "festival_date": "date",
+        "festival_name": "string",
+    },
+    "incident_log": {
+        "incident_id": "bigint",
+        "iata": "string",
+        "incident_date": "date",
+        "incident_kind": "string",
+    },
 }
 
 

@@ -1,21 +1,22 @@
 """Hourly traffic and origin delay history, kept current as flight reports arrive.
 
-Both tables grow with airports and days, not with flights. A batch recomputes only the days that it
-can affect and publishes the table as a new version.
+Both tables grow with airports and days, not with flights, and are stored in one part per month. A
+batch reads and rewrites only the months that it can affect; the new version shares all others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from latebird.features.delays import ORIGIN_HISTORY, delay_series
 from latebird.features.schedule import (
-    ORIGIN_DAY,
     ORIGIN_HOUR,
     departures_by_hour,
     with_adjacent_departures,
     with_schedule,
 )
+from latebird.functions.temporal import month_number
 from latebird.runtime import checkpoint
 from latebird.sources.store import Store
 from latebird.streaming.batches import replay_table, start_stream
@@ -30,45 +31,45 @@ def track_hourly_traffic(
     """Keep departures and the adjacent-hour count per origin, day and hour up to date."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        added = departures_by_hour(with_schedule(batch))
-        if store.has(HOURLY_TRAFFIC):
-            hours = _merge_hours(store.read(HOURLY_TRAFFIC), checkpoint(added))
-        else:
-            hours = with_adjacent_departures(added)
-        store.write(HOURLY_TRAFFIC, hours, batch_id)
+        added = checkpoint(departures_by_hour(with_schedule(batch)))
+        months = added.agg(F.collect_set(month_number("flight_date"))).first()[0]
+        hours = (
+            _read_months(store, HOURLY_TRAFFIC, added.schema, months)
+            .unionByName(added)
+            .groupBy(*ORIGIN_HOUR)
+            .agg(F.sum("departures").alias("departures"))
+        )
+        _replace_months(store, HOURLY_TRAFFIC, with_adjacent_departures(hours), batch_id)
 
     return start_stream(flights, store, HOURLY_TRAFFIC, merge, every)
 
 
-def _merge_hours(stored: DataFrame, added: DataFrame) -> DataFrame:
-    days = added.select(*ORIGIN_DAY).distinct()
-    touched = (
-        stored.join(days, list(ORIGIN_DAY), "left_semi")
-        .select(*added.columns)
-        .unionByName(added)
-        .groupBy(*ORIGIN_HOUR)
-        .agg(F.sum("departures").alias("departures"))
-    )
-    untouched = stored.join(days, list(ORIGIN_DAY), "left_anti")
-    return untouched.unionByName(with_adjacent_departures(touched))
-
-
 def track_origin_history(
     flights: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep each origin's daily totals and 90-day history up to date, late reports included."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        added = ORIGIN_HISTORY.daily_totals(with_schedule(batch))
-        if store.has(ORIGIN_DAYS):
-            history = ORIGIN_HISTORY.merge(store.read(ORIGIN_DAYS), added)
-        else:
-            history = ORIGIN_HISTORY.history(added)
-        store.write(ORIGIN_DAYS, history, batch_id)
+        added = checkpoint(ORIGIN_HISTORY.daily_totals(with_schedule(batch)))
+        affected, needed = ORIGIN_HISTORY.months_reached(added)
+        stored = _read_months(store, ORIGIN_DAYS, added.schema, needed)
+        _replace_months(store, ORIGIN_DAYS, ORIGIN_HISTORY.refresh(stored, added, affected), batch_id)
 
     return start_stream(flights, store, ORIGIN_DAYS, merge, every)
 
 
+def _read_months(store: Store, name: str, schema: StructType, months: list[int]) -> DataFrame:
+    parts = store.parts(name)
+    return store.read_parts(schema, (parts[month] for month in map(str, months) if month in parts))
+
+
+def _replace_months(store: Store, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Publish a version in which the months of ``rows``, which must be whole, are replaced."""
+    by_month = rows.withColumn("month", month_number("flight_date")).hint("rebalance", "month")
+    written = store.write_parts(name, by_month, "month")
+    store.publish(name, rows.schema, store.parts(name) | written, batch_id)
+
+
 def stream_hourly_traffic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

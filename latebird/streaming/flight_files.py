@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latebird.runtime import cached
-from latebird.sources.files import read_lines, restore_files, scan_lines
-from latebird.sources.lines import FLIGHT_FORMAT, bad_lines, good_rows, line_counts, parse_lines
+from latebird.sources.files import file_count, restore_files, scan_lines, with_real_names
+from latebird.sources.lines import FLIGHT_FORMAT, line_counts, parse_lines
+from latebird.sources.sorted_lines import SortedLines
 from latebird.sources.store import Store
 from latebird.sources.tables import read_table
 from latebird.streaming.batches import REPLAY_BATCHES, file_stream, start_stream
@@ -22,15 +22,13 @@ def watch_flight_files(
     """Append each new file's good rows, bad lines and ledger entry to three tables, once."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(batch.select("file_name", "line_text"), FLIGHT_FORMAT)) as parsed:
-            tables = {
-                ROWS: good_rows(parsed, FLIGHT_FORMAT),
-                QUARANTINE: bad_lines(parsed),
-                LEDGER: _ledger_entries(parsed),
-            }
-            for name, rows in tables.items():
-                if not store.has_batch(name, batch_id):
-                    store.write(name, rows, batch_id)
+        named = with_real_names(batch.select("file_name", "line_text"), landing_dir)
+        written = SortedLines.write(store, named, FLIGHT_FORMAT)
+        if not store.has_batch(ROWS, batch_id):
+            written.publish_rows(ROWS, batch_id)
+        if not store.has_batch(QUARANTINE, batch_id):
+            written.publish_quarantine(QUARANTINE, batch_id)
+        store.write(LEDGER, _ledger_entries(written.parsed), batch_id)
 
     lines = scan_lines(file_stream(store.spark, files_per_batch), landing_dir)
     return start_stream(lines, store, LEDGER, append, every)
@@ -63,6 +61,6 @@ def stream_flight_files(
         with store.new_version("landing") as folder:
             restore_files(read_table(spark, data_dir, "flight_lines"), folder, compression="none")
     landing_dir = store.current("landing")
-    files = len(read_lines(spark, landing_dir).inputFiles())
+    files = file_count(scan_lines(spark.read, landing_dir))
     watch_flight_files(store, landing_dir, math.ceil(files / REPLAY_BATCHES)).awaitTermination()
     return read_ledger(store)

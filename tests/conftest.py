@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from latebird.operators.joins import BROADCAST_LIMIT_SETTING
+from latebird.plans.inputs import MODEL_ROWS_SETTING, publish_model_rows
 from latebird.runtime import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_tables
@@ -41,6 +42,15 @@ def awkward_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="module")
+def awkward_model_rows(spark, awkward_data, tmp_path_factory):
+    """Let a module's model jobs share one table of the awkward flights' features."""
+    folder = str(tmp_path_factory.mktemp("rows"))
+    publish_model_rows(spark, awkward_data, folder)
+    with settings(spark, {MODEL_ROWS_SETTING: folder}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

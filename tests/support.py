@@ -83,6 +83,11 @@ def pairwise_auc(labels, scores):
     return (below + up_to).mean() / 2 / len(others)
 
 
+def r_squared(rows, prediction):
+    """How much of the variance of delay_minutes a column of a pandas frame explains."""
+    return 1 - np.mean((rows[prediction] - rows.delay_minutes) ** 2) / np.var(rows.delay_minutes)
+
+
 def plan_of(df, mode="formatted"):
     """The text that ``explain`` prints."""
     with contextlib.redirect_stdout(io.StringIO()) as text:

@@ -7,17 +7,21 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from latebird.definitions import sql_definition
+from latebird.features.legs import link_legs
 from latebird.operators.chains import chain_position
 from latebird.operators.ordering import (
     first_rows,
     last_rows,
     number_rows,
+    positions_among,
     running_totals,
     with_content_key,
 )
 from latebird.operators.quantiles import exact_quartiles, grouped_box_stats
 from latebird.operators.reshape import small_table
-from tests.support import assert_same_rows, rows_of
+from latebird.plans.inputs import read_flights
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def test_running_totals_equal_one_window_per_group(spark, as_if_large):
@@ -85,3 +89,17 @@ def test_chain_positions_in_a_long_chain_with_branches(spark):
     df = small_table(spark, list(previous.items()), "key long, previous long")
     placed = chain_position(df, "key", "previous", "place")
     assert dict(rows_of(placed.select("key", "place"))) == {key: depth(key) for key in previous}
+
+
+@pytest.mark.parametrize("gathered", [0, 2, 10_000])
+def test_legs_are_linked_alike_in_rows_and_by_joins(spark, awkward_data, gathered):
+    linked = link_legs(read_flights(spark, awkward_data), gathered)
+    assert_same_rows(linked, run_sql(awkward_data, sql_definition("through_flights")))
+
+
+def test_positions_from_bit_masks_equal_row_numbers(spark):
+    keys = [-(2**63), 2**63 - 1, *random.Random(5).sample(range(-300, 300), 400)]
+    rows = small_table(spark, [(key % 2, key) for key in keys], "file int, key long")
+    ranked = rows.withColumn("n", F.count("*").over(Window.partitionBy("file").orderBy("key")))
+    found = positions_among(rows.filter("key % 3 <> 0"), rows, ["file"], "key", "n")
+    assert_same_rows(found, ranked.filter("key % 3 <> 0"))

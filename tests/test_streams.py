@@ -9,6 +9,7 @@ from latebird.plans.booking import booking_features, score_requests
 from latebird.sources.store import Store
 from latebird.streaming import aggregates, booking_scores, flight_files
 from latebird.streaming.batches import table_stream
+from latebird.streaming.seen_ids import SeenIds, covering_ranges
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, run_sql, stopped_while_writing, write_rows, write_tables
 
@@ -73,3 +74,39 @@ def test_requests_get_their_batch_score_once_though_copies_come_later(spark, tmp
     in_one_go = score_requests(classifier, booking_features(spark, data))
     assert_same_rows(answers, in_one_go.select(*answers.columns))
     assert 0 < answers.filter("is_scored").count() < answers.count()
+
+
+def test_twenty_batches_rewrite_only_the_months_they_touch(spark, tmp_path):
+    store, landing, arrived = Store(spark, tmp_path / "out"), tmp_path / "landing", []
+    flight = {"day_of_month": 3, "origin": "ORD", "flight_num": 1, "arr_delay": 5.0}
+    for number in range(20):
+        current = {"flight_year": 2004 + number // 12, "flight_month": number % 12 + 1}
+        months = [current, {"flight_year": 2004, "flight_month": 1}]
+        delivery = [flight | month | {"crs_dep_time": 100 * number} for month in months]
+        write_rows(landing / f"{number}.parquet", "flights", delivery)
+        arrived += delivery
+    stream = table_stream(spark, str(landing), "flights", files_per_batch=1)
+    aggregates.track_hourly_traffic(stream, store).awaitTermination()
+
+    written = list(tmp_path.glob(f"out/{aggregates.HOURLY_TRAFFIC}/part-*"))
+    assert sorted(len(list(part.glob("month=*"))) for part in written) == [1] + [2] * 19
+    wanted = run_sql(write_tables(tmp_path / "all", flights=arrived), sql_definition("hourly_departures"))
+    assert_same_rows(store.read(aggregates.HOURLY_TRAFFIC), wanted)
+
+
+def test_a_late_report_does_not_reach_the_months_between(spark):
+    days = spark.sql("SELECT explode(array(date '2004-01-15', date '2005-01-01')) AS flight_date")
+    affected, needed = ORIGIN_HISTORY.months_reached(days)
+    assert [month - 2004 * 12 for month in affected] == [0, 1, 2, 3, 12, 13, 14, 15]
+    assert [month - 2004 * 12 for month in needed] == [*range(-3, 4), *range(9, 16)]
+
+
+def test_seen_ids_stay_in_few_parts_and_an_old_copy_widens_no_scan(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    seen = SeenIds(store, "ids", "id")
+    for batch_id in range(20):
+        seen.add(spark.range(100 * batch_id, 100 * batch_id + 100, numPartitions=1), batch_id)
+        assert len(store.parts("ids")) == (batch_id + 1).bit_count()
+    batch = spark.range(1990, 2010).union(spark.range(5, 6))
+    assert sorted(row.id for row in seen.unseen(batch).collect()) == list(range(2000, 2010))
+    assert store.read("ids").filter(covering_ranges(batch, "id")).count() == 11

@@ -1,19 +1,22 @@
 """Tree models on rows with a planted signal."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from latebird.models import trees
+from latebird.models.boosting import boost, stopping_point
 from latebird.models.feature_set import FeatureSet
 from latebird.models.importance import ranked_importances
-from latebird.models.settings import CLASSIFIER_SETTINGS, REGRESSOR_SETTINGS
-from latebird.models.staged import auc_by_round, best_round, first_rounds
-from latebird.models.training import MAX_LEVELS, TrainingSet
+from latebird.models.settings import CLASSIFIER_SETTINGS
+from latebird.models.staged import auc_by_round, first_rounds
+from latebird.models.training import TrainingSet, is_trained
 from latebird.operators.splits import random_split
 from latebird.sources.store import Store
 from tests.support import assert_same_rows, pairwise_auc
@@ -52,16 +55,27 @@ def test_classifier_treats_categories_as_unordered(spark, rows, classifier):
     assert sum(row.score for row in ranking) == pytest.approx(100, abs=0.1)
 
 
-def test_model_size_is_bounded_and_any_category_is_scored(rows, classifier):
-    assert max(map(len, classifier.stages[0].labelsArray)) == MAX_LEVELS
+def test_every_level_of_a_wide_category_is_learned(spark):
+    code = F.col("id") % 600
+    wide = spark.range(6000).select("id", code.alias("code"), F.pmod(F.hash(code), 2).alias("late"))
+    wide = random_split(wide.withColumnRenamed("id", "key"), "key")
+    model = trees.fit_boosted_classifier(wide, FeatureSet(("code",), ()), "late", "key", BRIEF)
+    test = scores_of(model, wide).filter("split = 'test'").toPandas()
+    assert pairwise_auc(test.late, test.score) == 1
+
+
+def test_all_train_values_have_a_level_and_any_category_is_scored(rows, classifier):
+    serials = rows.filter("split = 'train'").select("serial").distinct().count()
+    assert max(map(len, classifier.stages[0].labelsArray)) == serials
     strangers = rows.withColumns({"gate": F.lit(999), "serial": F.lit(None).cast("string")})
     assert scores_of(classifier, strangers).filter("score BETWEEN 0 AND 1").count() == rows.count()
 
 
-def test_model_ignores_test_rows_and_partitioning(rows, classifier):
+def test_model_ignores_test_rows_partitioning_and_cluster_size(rows, classifier):
     flipped = F.when(F.col("split") == "test", 1 - F.col("late")).otherwise(F.col("late"))
     altered = rows.withColumn("late", flipped).filter("split <> 'test' OR key % 2 = 0")
-    again = trees.fit_boosted_classifier(altered.repartition(5), FEATURES, "late", "key", BRIEF)
+    with mock.patch.object(SparkContext, "defaultParallelism", property(pytest.fail)):
+        again = trees.fit_boosted_classifier(altered.repartition(5), FEATURES, "late", "key", BRIEF)
     assert_same_rows(scores_of(again, rows), scores_of(classifier, rows))
 
 
@@ -74,12 +88,10 @@ def test_saved_model_scores_like_the_original(spark, rows, classifier, tmp_path)
 
 def test_curve_matches_scoring_each_shorter_model(rows):
     training = TrainingSet.of(rows, FEATURES, "late", "key")
-    full = training.boost(GBTClassifier, BRIEF)
-    curve = auc_by_round(full, training.rows)
-    points = sorted(curve.collect())
+    full = training.fit(GBTClassifier, 20, maxIter=4, maxDepth=3)
+    points = sorted(auc_by_round(full, training.train.union(training.validation)).collect())
     assert [point.round_number for point in points] == list(range(1, full.getNumTrees + 1))
     assert len(points) > 1
-    assert best_round(curve) == max(points, key=lambda point: point.validation_auc).round_number
     for point in points:
         shorter = training.with_encoder(first_rounds(full, point.round_number))
         for split, scored in scores_of(shorter, rows).toPandas().groupby("split"):
@@ -88,31 +100,36 @@ def test_curve_matches_scoring_each_shorter_model(rows):
                 assert point[f"{split}_auc"] == pytest.approx(exact, abs=0.001)
 
 
-def test_an_immediate_stop_still_leaves_trees_to_choose_from(rows):
-    impatient = replace(BRIEF, depth=1, max_rounds=400, tolerance=1)
-    curve = trees.boosting_curve(rows, FEATURES, "late", "key", impatient).toPandas()
-    curve = curve.sort_values("round_number", ignore_index=True)
-    assert list(curve.round_number) == list(range(1, 11))
-    assert list(curve.index[curve.is_best]) == [curve.validation_auc.idxmax()]
+def test_patience_outlasts_a_dip_and_ends_on_a_plateau():
+    assert stopping_point([1, 3, 2, 2, 4, 4, 4, 4, 9], patience=3) == (5, 8)
+    assert stopping_point([1, 3, 2, 2, 4], patience=3) == (5, None)
+    assert stopping_point([None] * 5, patience=3) == (1, 4)
+
+
+def test_boosting_raises_its_budget_until_the_best_round_is_behind(rows):
+    training = TrainingSet.of(rows, FEATURES.without("serial"), "late", "key")
+    settings = replace(BRIEF, depth=1, learning_rate=1.0, max_rounds=400, patience=3)
+    first_trees = []
 
+    def scores_with_a_dip(grown, _):
+        first_trees.append([tree.toDebugString.splitlines()[1:] for tree in grown.trees[:4]])
+        return [1, 3, 2, 2, 4, 0, 0, 0][: grown.getNumTrees]
 
-@pytest.mark.parametrize("tolerance", [0, 1])
-def test_validation_rows_never_shape_a_tree(rows, tolerance):
+    grown = boost(training, GBTClassifier, settings, scores_with_a_dip)
+    assert (grown.best().getNumTrees, grown.trees.getNumTrees) == (5, 8)
+    assert len(first_trees) == 2 and first_trees[0] == first_trees[1]
+
+
+def test_validation_rows_never_shape_a_tree(rows):
     def first_tree(held_out_label):
         label = F.when(F.col("split") == "train", F.col("late")).otherwise(held_out_label)
-        training = TrainingSet.of(rows.withColumn("late", label), FEATURES, "late", "key")
-        grown = training.boost(GBTClassifier, replace(BRIEF, max_rounds=2, tolerance=tolerance))
-        return grown.trees[0].toDebugString.splitlines()[1:]
+        altered, settings = rows.withColumn("late", label), replace(BRIEF, max_rounds=2)
+        model = trees.fit_boosted_regressor(altered, FEATURES, "late", "key", settings)
+        return model.stages[-1].trees[0].toDebugString.splitlines()[1:]
 
     assert first_tree(F.col("late")) == first_tree(1 - F.col("late"))
 
 
-def test_regressor_keeps_the_best_trees_of_its_warm_up(rows):
-    impatient = replace(REGRESSOR_SETTINGS, depth=1, warm_up_rounds=4, tolerance=1)
-    model = trees.fit_boosted_regressor(rows, FEATURES.without("serial"), "late", "key", impatient)
-    assert model.stages[-1].getNumTrees == 4
-
-
 @pytest.mark.parametrize("train_rows", [0, 1, 3])
 def test_hardly_any_rows_still_give_a_model(rows, train_rows):
     few = rows.filter("split = 'train'").orderBy("key").limit(train_rows)
@@ -121,3 +138,4 @@ def test_hardly_any_rows_still_give_a_model(rows, train_rows):
         trees.fit_forest(few, FEATURES, "late", "key"),
     ):
         assert scores_of(model, rows).filter("score BETWEEN 0 AND 1").count() == rows.count()
+        assert is_trained(model) == (train_rows > 0)
