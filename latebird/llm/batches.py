@@ -9,10 +9,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 PACKED = "bucket int, payload binary"
 
 _ENTRIES_PER_BUCKET = 1_000_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python at most ``CHUNK_BYTES`` plus one row at a time.
+
+    By default a batch is 10,000 rows, which for long texts is tens of megabytes. The JVM and the
+    worker both hold it several times over, outside the heap that Spark manages.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
 
 
 def text_chunks(

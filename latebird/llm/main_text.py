@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latebird.llm.batches import use_small_batches
 from latebird.llm.html_blocks import Block, Element, read_blocks
 from latebird.llm.tables import one_per_id
 
@@ -37,6 +38,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(html: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py() or "") for page in html], pa.string())
 
+    use_small_batches(pages.sparkSession)
     rows = one_per_id(pages.select("page_id", "url", "html"), "page_id", "html", "url")
     return rows.select("page_id", "url", extract(F.col("html").cast("string")).alias("text"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latebird.llm.batches import text_chunks
+from latebird.llm.batches import text_chunks, use_small_batches
 from latebird.llm.hinge import fit_hinge, fit_sigmoid, sigmoid
 from latebird.llm.tables import document_texts, one_per_id
 from latebird.llm.words import BETWEEN_WHITE_SPACE, hash_ngrams, hash_words, mix, split_words
@@ -142,6 +142,7 @@ def _small_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _scorer(docs: DataFrame, model: QualityModel):
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights, model.bias))
 
     @F.arrow_udf("double")

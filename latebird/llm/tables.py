@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latebird.llm.batches import use_small_batches
 from latebird.operators.joins import Lookup
 from latebird.runtime import checkpoint
 from latebird.sources.tables import table_path
@@ -38,6 +39,7 @@ def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
 
 def document_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, once per id (see ``one_per_id``), a null text as empty."""
+    use_small_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     return one_per_id(docs.select(F.col("doc_id").cast("long"), text), "doc_id", "text")
 

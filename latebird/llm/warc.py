@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from latebird.llm.batches import CHUNK_BYTES, text_chunks
+from latebird.llm.batches import CHUNK_BYTES, text_chunks, use_small_batches
 from latebird.llm.index_merge import DIRECTORY, GZIP, merge_runs, read_block, write_run
 from latebird.llm.shared_files import SharedFiles, folder_uri
 from latebird.llm.tables import one_per_id, settle
@@ -66,6 +66,7 @@ def write_archive(
     other columns are ignored, and no rows give an empty archive. A rerun replaces the manifest.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     seconds = F.unix_seconds(F.col(time_column).cast("timestamp")) if time_column else F.lit(0)
     utc = F.timestamp_add("SECOND", F.zeroifnull(seconds), F.lit("1970-01-01").cast("timestamp_ntz"))
     rows = pages.select(
