@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from latebird.runtime import checkpoint
+from latebird.runtime import checkpoint, estimated_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.latebird.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -42,8 +42,7 @@ class Lookup:
     @classmethod
     def of_scan(cls, table: DataFrame, keys: Sequence[str]) -> Self:
         """Like ``of_table``, but files far beyond the limit are not read only to be measured."""
-        estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        if estimate > _FAR_BEYOND * _broadcast_limit(table):
+        if estimated_bytes(table) > _FAR_BEYOND * _broadcast_limit(table):
             return cls(table, tuple(keys), False)
         return cls.of_table(table, keys)
 

@@ -28,6 +28,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 _folder_lock = threading.Lock()
 
 
@@ -65,9 +67,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    A checkpoint inherits its plan's estimated size, and a join multiplies those of its sides. In a
+    loop their digits would grow exponentially and stall the planner, so absurd ones are dropped.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    saved = df.checkpoint()
+    if estimated_bytes(saved) <= _UNKNOWN_SIZE:
+        return saved
+    scan = saved._jdf.queryExecution().logical()
+    bare = spark._jsparkSession.internalCreateDataFrame(scan.rdd(), scan.schema(), False)
+    return DataFrame(bare, spark)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's guess at the size of ``df``, for which no rows are read."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

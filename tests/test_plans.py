@@ -5,6 +5,7 @@ import re
 from latebird.plans import reports
 from latebird.plans.inputs import derive_model_rows
 from latebird.plans.preparation import stratified_split
+from latebird.runtime import checkpoint, estimated_bytes
 from latebird.sources.lines import FLIGHT_FORMAT, parse_lines
 from latebird.sources.tables import read_table
 from tests.support import plan_of, settings
@@ -31,6 +32,14 @@ def test_disruption_filter_reaches_the_scan(spark, small_data):
     assert "PushedFilters: [Or(EqualNullSafe(cancelled,1),EqualNullSafe(diverted,1))]" in plan
 
 
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    rows = spark.range(10, numPartitions=1)
+    for _ in range(4):
+        rows = checkpoint(rows.join(rows, "id").join(rows, "id"))
+    assert estimated_bytes(rows) < 2**63
+    assert rows.count() == 10
+
+
 def test_widest_stages_stay_small_enough_to_be_compiled(spark, small_data):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         parsed = parse_lines(read_table(spark, small_data, "flight_lines"), FLIGHT_FORMAT)
