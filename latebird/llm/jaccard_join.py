@@ -7,7 +7,7 @@ only where it may find a partner: two similar sets share one of their rarest shi
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -25,10 +25,11 @@ from latebird.llm.components import (
 from latebird.llm.set_trie import SetTrie
 from latebird.llm.shingle_sets import DIGEST, ordered_sets
 from latebird.llm.tables import document_texts, settle, without_documents
-from latebird.operators.joins import salted_join
+from latebird.operators.joins import Lookup, salted_join
 from latebird.operators.ordering import running_totals
 
 _PENDING_LINKS = 1_000_000
+_ROLE = ("shard", "party", "guest")
 
 
 def jaccard_join(
@@ -37,6 +38,7 @@ def jaccard_join(
     threshold: float = 0.75,
     count_links: bool = True,
     shard_tokens: int = 500_000,
+    party_size: int = 2000,
 ) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are at least ``threshold`` similar.
 
@@ -49,15 +51,15 @@ def jaccard_join(
 
     Equal sets are joined once. Counting links has to visit every linked pair of different sets,
     though none is emitted. Without the count, sets already known to be connected are not compared,
-    and a huge group of near copies costs work in proportion to its size. ``shard_tokens`` bounds a
-    task's memory and never changes the result.
+    and a huge group of near copies costs work in proportion to its size. A task holds a shard of
+    ``shard_tokens`` and receives about ``party_size`` visiting sets; neither changes the result.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must lie in (0, 1] and shingles need at least one word")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     documents, sets, paths = ordered_sets(document_texts(docs), width, ratio)
     trie = _sharded(paths, shard_tokens)
-    found = _all_links(trie, ratio) if count_links else _connecting_links(trie, ratio)
+    found = (_all_links if count_links else _connecting_links)(trie, ratio, party_size)
 
     classes = settle(with_components(sets, found).select(*DIGEST, "component_id", "n_links"))
     result = salted_join(documents, classes, DIGEST, "left").select(
@@ -87,24 +89,35 @@ def _sharded(paths: DataFrame, shard_tokens: int) -> DataFrame:
 
 
 def _rarest(trie: DataFrame, ratio: Fraction) -> DataFrame:
-    """A row for each ``token`` of a set's rare end, which is too long for a partner to avoid."""
+    """A row for each ``token`` of a set's rare end, which is too long for a partner to avoid.
+
+    Two sets overlap in no more tokens than the depth of the rarest that they share. If that is
+    this token, the partner can therefore have at most the size ``largest``.
+    """
     top, bottom = ratio.as_integer_ratio()
-    needed = F.expr(f"(size * {top} + {bottom - 1}) div {bottom}").cast("int")
-    token = F.explode(F.slice("path", needed, F.size("path")))
-    return trie.withColumn("token", token).drop("path", "size", "copies")
+    needed = f"int((size * {top} + {bottom - 1}) div {bottom})"
+    tokens = F.posexplode(F.slice("path", F.expr(needed), F.size("path"))).alias("place", "token")
+    largest = F.expr(f"({needed} + place) * {top + bottom}L div {top} - size")
+    return trie.select("*", tokens).withColumn("largest", largest).drop("path", "copies", "place")
+
+
+def _holders(marks: DataFrame) -> DataFrame:
+    """Each ``target`` shard in which a ``token`` is rare, and the ``smallest`` such set there."""
+    per_shard = marks.groupBy("token", F.col("shard").alias("target"))
+    return per_shard.agg(F.min("size").alias("smallest"))
 
 
-def _all_links(trie: DataFrame, ratio: Fraction) -> DataFrame:
+def _all_links(trie: DataFrame, ratio: Fraction, party_size: int) -> DataFrame:
     """Every link exactly once: within each shard, and from each set into later shards."""
     marks = _rarest(trie, ratio)
-    holders = marks.select("token", F.col("shard").alias("target")).distinct()
+    holders = _holders(marks)
     firsts = holders.groupBy("token").agg(F.min("target").alias("first"))
     later = settle(holders.join(firsts, "token").filter("target > first").drop("first"))
-    visits = marks.join(later, "token").filter("target > shard")
-    return _search(trie, trie, visits, ratio, at_home=True)
+    visits = marks.join(later, "token").filter("target > shard AND smallest <= largest")
+    return _search(trie, visits, ratio, party_size, at_home=True)
 
 
-def _connecting_links(trie: DataFrame, ratio: Fraction) -> DataFrame:
+def _connecting_links(trie: DataFrame, ratio: Fraction, party_size: int) -> DataFrame:
     """Enough links to give the same components as all of them.
 
     Sets first search their own shard and the first that shares a rare token, which connects most of
@@ -119,7 +132,7 @@ def _connecting_links(trie: DataFrame, ratio: Fraction) -> DataFrame:
         .groupBy("node")
         .agg(F.min("first").alias("target"))
     )
-    found = _search(trie, trie, earliest, ratio, at_home=True)
+    found = _search(trie, earliest, ratio, party_size, at_home=True)
 
     known = connected_components(found)
     labelled = trie.join(known.hint("shuffle_hash"), "node", "left")
@@ -132,21 +145,30 @@ def _connecting_links(trie: DataFrame, ratio: Fraction) -> DataFrame:
         .filter("sides > 1")
     )
     marks = settle(marks.join(settle(disputed), "token"))
-    holders = settle(marks.select("token", F.col("shard").alias("target")).distinct())
-    visits = marks.filter("component_id != main.component_id").join(holders, "token")
-    hosts = trie.join(holders.select(F.col("target").alias("shard")).distinct(), "shard", "semi")
+    strays = marks.filter("component_id != main.component_id")
+    visits = strays.join(settle(_holders(marks)), "token").filter("smallest <= largest")
     so_far = known.select("node", F.col("component_id").alias("root"), F.lit(0).alias("links"))
-    return _search(hosts, trie, visits, ratio, at_home=False).unionByName(so_far)
+    return _search(trie, visits, ratio, party_size, at_home=False).unionByName(so_far)
 
 
 def _search(
-    hosts: DataFrame, trie: DataFrame, visits: DataFrame, ratio: Fraction, at_home: bool
+    trie: DataFrame, visits: DataFrame, ratio: Fraction, party_size: int, at_home: bool
 ) -> DataFrame:
-    """Summarise the links between each shard's sets and the nodes that visit it as ``target``."""
-    routes = visits.select("node", F.col("target").alias("shard")).distinct()
+    """Summarise the links between each shard's sets and the nodes that visit it as ``target``.
+
+    Guests come in parties, and each party gets its own copy of the shard, so a shard that a huge
+    group visits is searched by many tasks. With ``at_home``, a shard's sets also meet each other.
+    """
+    routes = settle(visits.select("node", F.col("target").alias("shard")).distinct())
+    crowds = routes.groupBy("shard").agg(F.ceil(F.count("*") / party_size).alias("parties"))
+    crowds = Lookup.of_aggregate(crowds, ["shard"])
+    routes = crowds.attach(routes).withColumn("party", F.pmod(F.xxhash64("node"), "parties"))
     guests = trie.drop("shard").join(routes.hint("shuffle_hash"), "node")
+    each_party = F.explode(F.sequence(F.lit(0), F.coalesce("parties", F.lit(1)) - 1))
+    hosts = crowds.attach(trie, "left" if at_home else "inner").withColumn("party", each_party)
+
     rows = hosts.withColumn("guest", F.lit(0)).unionByName(guests.withColumn("guest", F.lit(1)))
-    grouped = rows.repartition("shard").sortWithinPartitions("shard", "guest", "path")
+    grouped = rows.repartition("shard", "party").sortWithinPartitions(*_ROLE, "path")
     return settle(
         grouped.mapInArrow(partial(_search_shards, ratio=ratio, at_home=at_home), LINK_SUMMARY)
     )
@@ -155,26 +177,25 @@ def _search(
 def _search_shards(
     batches: Iterator[pa.RecordBatch], ratio: Fraction, at_home: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Build each shard's trie from its first rows and stream its guests, however many, past it."""
-    for (_, is_guest), parts in groupby(_slices(batches), key=_role):
+    """Build each shard's trie from its first rows and stream a party of guests past it."""
+    for (_, party, is_guest), parts in groupby(_slices(batches), key=_role):
         if not is_guest:
             members = pa.concat_batches(list(parts))
             trie = SetTrie(_paths_of(members), members["size"].to_numpy())
-            parts = [members] if at_home else []
+            parts = [members] if at_home and party == 0 else []
         for probes in parts:
             yield from _links(trie, members, probes, ratio)
 
 
-def _role(rows: pa.RecordBatch) -> tuple[int, int]:
-    return rows["shard"][0].as_py(), rows["guest"][0].as_py()
+def _role(rows: pa.RecordBatch) -> tuple[int, ...]:
+    return tuple(rows[name][0].as_py() for name in _ROLE)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of one shard and role, with about a million tokens at most."""
+    """The batches, cut wherever the role of their rows changes."""
     for batch in batches:
-        roles = 2 * batch["shard"].to_numpy() + batch["guest"].to_numpy()
-        volume = batch["path"].offsets.to_numpy()[:-1] >> 20
-        for start, end in pairwise(np.union1d(run_borders(roles), run_borders(volume))):
+        borders = reduce(np.union1d, (run_borders(batch[name].to_numpy()) for name in _ROLE))
+        for start, end in pairwise(borders):
             yield batch.slice(start, end - start)
 
 

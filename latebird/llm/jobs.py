@@ -66,7 +66,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
-    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), width=5, threshold=0.75)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join(docs, width=5, threshold=0.75, count_links=False)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,7 @@ WITH RECURSIVE lowered AS (
 )
 SELECT doc_id,
        len(shingles) AS n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+       (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 

@@ -51,14 +51,14 @@ def texts():
     return {(place - 50) * 2**40: text for place, text in enumerate(made)}
 
 
-@pytest.mark.parametrize("shard_tokens", [500_000, 300])
-def test_links_equal_brute_force(spark, texts, shard_tokens):
+@pytest.mark.parametrize("sizes", [{}, {"shard_tokens": 300, "party_size": 20}])
+def test_links_equal_brute_force(spark, texts, sizes):
     docs = documents(spark, with_odd_rows(texts))
-    assert by_id(jaccard_join(docs, shard_tokens=shard_tokens)) == brute_force(texts)
+    assert by_id(jaccard_join(docs, **sizes)) == brute_force(texts)
 
 
 def test_groups_stay_whole_when_connected_sets_are_not_compared(spark, texts, as_if_large):
-    found = jaccard_join(documents(spark, texts), count_links=False, shard_tokens=150)
+    found = jaccard_join(documents(spark, texts), count_links=False, shard_tokens=150, party_size=5)
     assert by_id(found) == {doc_id: row[:2] for doc_id, row in brute_force(texts).items()}
 
 
