@@ -1,9 +1,9 @@
 """What a table holds: its shape, gaps, distinct values and their shares."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latebird.functions.columns import all_present
@@ -28,19 +28,14 @@ def column_profile(df: DataFrame) -> DataFrame:
     return profile.withColumn("null_fraction", F.try_divide("null_count", "row_count"))
 
 
-def watch_for_nulls(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
-    """``df`` counting its nulls as it is written, and a check to call after that write.
+def require_complete(df: DataFrame) -> DataFrame:
+    """``df`` with a guard that fails whatever job meets a null in it, so no pass is added.
 
-    The check raises ``ValueError`` naming the columns that held nulls, without a second pass.
+    Counting with an ``Observation`` would do too, but after one Spark 4.1 cannot serialise the
+    session, and every ML model with a training summary then fails to score.
     """
-    seen = Observation()
-
-    def require_complete() -> None:
-        if gaps := {name: nulls for name, nulls in seen.get.items() if nulls}:
-            raise ValueError(f"Nulls remain: {gaps}")
-
-    counts = (F.count_if(F.isnull(name)).alias(name) for name in df.columns)
-    return df.observe(seen, *counts), require_complete
+    guarded = (F.coalesce(name, F.raise_error(f"Nulls remain in {name}")) for name in df.columns)
+    return df.select(*guarded).toDF(*df.columns)
 
 
 def attribute_nulls(df: DataFrame, columns: Sequence[str], subset: Column) -> DataFrame:

@@ -7,9 +7,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from latebird.operators.profiling import watch_for_nulls
+from latebird.operators.profiling import require_complete
 from latebird.operators.reshape import small_table
 from latebird.runtime import run_together, scratch_folder, shared_folder
 from latebird.sources.files import csv_scan, read_export, read_lines, restore_files, write_export
@@ -96,9 +97,8 @@ def test_store_serves_the_last_complete_version(spark, tmp_path):
 
     store.write("numbers", spark.range(2))
     store.write("numbers", store.read("numbers").withColumn("id", F.col("id") + 10))
-    watched, require_complete = watch_for_nulls(spark.sql("SELECT bigint(NULL) AS id"))
-    with pytest.raises(ValueError, match="Nulls remain"):
-        store.write("numbers", watched, check=lambda _: require_complete())
+    with pytest.raises(SparkRuntimeException, match="Nulls remain in id"):
+        store.write("numbers", require_complete(spark.range(2).selectExpr("nullif(id, 1) AS id")))
     assert rows_of(Store(spark, tmp_path).read("numbers")) == [(10,), (11,)]
 
     assert rows_of(store.write_once("numbers", pytest.fail)) == [(10,), (11,)]
