@@ -24,10 +24,15 @@ def with_hours(df: DataFrame) -> DataFrame:
     )
 
 
-def with_schedule(flights: DataFrame) -> DataFrame:
-    """Add flight_date, null where the parts name no real day, and the scheduled hours."""
+def with_flight_date(flights: DataFrame) -> DataFrame:
+    """Add flight_date, null where the parts name no real day."""
     date = date_from_parts("flight_year", "flight_month", "day_of_month")
-    return with_hours(flights.withColumn("flight_date", date))
+    return flights.withColumn("flight_date", date)
+
+
+def with_schedule(flights: DataFrame) -> DataFrame:
+    """Add flight_date and the scheduled hours."""
+    return with_hours(with_flight_date(flights))
 
 
 def with_calendar(df: DataFrame) -> DataFrame:

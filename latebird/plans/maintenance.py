@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from latebird.features.aircraft import typed_register
 from latebird.features.delays import CARRIER_HISTORY, delay_series
-from latebird.features.schedule import with_schedule
+from latebird.features.schedule import with_flight_date
 from latebird.operators.changes import upsert, with_outcome
 from latebird.operators.joins import Lookup
 from latebird.operators.reshape import small_table
@@ -61,7 +61,8 @@ def merge_flight_lines(store: Store, lines: DataFrame) -> DataFrame:
     unused = [name for name in FLIGHT_FORMAT.fields if name not in _HISTORY_FIELDS]
     written = SortedLines.write(store, fresh, FLIGHT_FORMAT, [*unused, "line_id"])
     if written.parts:
-        added = CARRIER_HISTORY.daily_totals(with_schedule(written.parsed.filter(has_status(GOOD))))
+        flights = with_flight_date(written.parsed.filter(has_status(GOOD)))
+        added = CARRIER_HISTORY.daily_totals(flights)
         new_files = written.parsed.select("file_name", F.lit(written.parts.get(BAD))).distinct()
         _write_history(
             store,
