@@ -104,8 +104,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     Facts are first counted in a fixed number of buckets of keys, null included, which shuffles next
     to nothing. A bucket with more than a fair share is cut into pieces, and its lookup rows are
     repeated for each. There are fewer such buckets than tasks, which bounds the broadcast. The
-    salt is a hash of the row's ``*_id`` columns, or of all its plain ones if it has none, plus the
-    input partition, which separates identical rows. Both are the same on a retry.
+    salt is a hash of what identifies the row, plus the input partition, which separates identical
+    rows. Both are the same on a retry.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     same_types = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
@@ -119,13 +119,18 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         marked = df.join(F.broadcast(hot), bucket == F.col("_hot"), "left")
         return marked.fillna({"_ways": 1}).withColumn("_salt", salt).drop("_hot", "_ways")
 
-    plain = [f"`{field.name}`" for field in facts.schema if not isinstance(field.dataType, _NESTED)]
-    identity = F.hash(F.lit(0), *([name for name in plain if name.endswith("_id`")] or plain))
-    dealt = salted(facts, F.pmod(identity.cast("long") + F.spark_partition_id(), "_ways"))
+    dealt = salted(facts, F.pmod(_identity(facts.drop(*keys)) + F.spark_partition_id(), "_ways"))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _identity(df: DataFrame) -> Column:
+    """A hash of the ``*_id`` columns, or of all plain ones if there are none."""
+    plain = [f"`{field.name}`" for field in df.schema if not isinstance(field.dataType, _NESTED)]
+    telling = [name for name in plain if name.endswith("_id`")] or plain
+    return F.hash(*telling).cast("long") if telling else F.lit(0)
+
+
 def attach_aggregate(
     facts: DataFrame, stats: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
