@@ -37,11 +37,12 @@ def publish_model_rows(spark: SparkSession, data_dir: str, folder: str) -> DataF
     return Store(spark, folder).write(_MODEL_ROWS, derive_model_rows(spark, data_dir))
 
 
-def stage_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``derive_model_rows`` as a written table: the published one, or a new one in the shared folder."""
-    if published := spark.conf.get(MODEL_ROWS_SETTING, None):
+def stage_model_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """``derive_model_rows`` as a written table; the published one serves unless more is kept."""
+    published = spark.conf.get(MODEL_ROWS_SETTING, None)
+    if published and not keep:
         return Store(spark, published).read(_MODEL_ROWS)
-    return Store(spark).write(_MODEL_ROWS, derive_model_rows(spark, data_dir))
+    return Store(spark).write(_MODEL_ROWS, derive_model_rows(spark, data_dir, *keep))
 
 
 def flown_before(day: str) -> Column:
