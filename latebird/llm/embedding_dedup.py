@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from latebird.llm.batches import ragged_range
 from latebird.llm.components import LINK_SUMMARY, summarise_links, with_components
 from latebird.llm.tables import one_per_id, settle
-from latebird.operators.joins import salted_join
+from latebird.operators.joins import Lookup, salted_join
 
 _DIGEST = ("digest", "second_digest")
 _LIST = ("label", "dimensions", "key")
+_TILE = (*_LIST, "low", "high")
 _ROWS_PER_PRODUCT = 512
 
 
@@ -76,7 +77,7 @@ def near_duplicate_vectors(
     postings = _postings(distinct.drop(*_DIGEST), _choose_pivots(distinct, threshold, index), index)
     found = settle(
         _tiles(postings, index.block)
-        .groupBy(*_LIST, "low", "high")
+        .groupBy(*_TILE)
         .applyInArrow(lambda tile: _verify(tile, threshold, index), LINK_SUMMARY)
     )
     classes = settle(with_components(distinct.select(*_DIGEST, "node", "copies"), found))
@@ -157,9 +158,11 @@ def _postings(distinct: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Dat
 def _tiles(postings: DataFrame, block: int) -> DataFrame:
     """Repeat the postings of a long list for each pair (``low``, ``high``) with their block."""
     blocks = F.ceil(F.count("*") / block).alias("blocks")
-    long_lists = settle(postings.groupBy(*_LIST).agg(blocks).filter("blocks > 1"))
+    long_lists = postings.groupBy(*_LIST).agg(blocks).filter("blocks > 1")
+    # After a plain join Spark would keep the rows partitioned by list, all its tiles together.
     return (
-        postings.join(long_lists, list(_LIST), "left")
+        Lookup.of_aggregate(long_lists, _LIST)
+        .attach(postings)
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

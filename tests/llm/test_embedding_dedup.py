@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from latebird.llm import jobs
 from latebird.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
-from tests.llm.corpus import by_id, groups_of, with_clashing_columns
+from tests.llm.corpus import by_id, groups_of, table_rows, with_clashing_columns
 
 
 def vectors(spark, rows):
@@ -12,6 +13,11 @@ def vectors(spark, rows):
     return with_clashing_columns(frame.coalesce(2))
 
 
+def brute_force(points, labels):
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    return (unit @ unit.T >= 0.98) & (labels == labels[:, None]) & ~np.eye(len(unit), dtype=bool)
+
+
 @pytest.fixture(scope="module")
 def cloud():
     """Pairs on both sides of the threshold, and a third of all rows in one tight group."""
@@ -20,8 +26,7 @@ def cloud():
     twins = bases + rng.normal(size=bases.shape) * rng.uniform(0.15, 0.23, (600, 1))
     crowd = rng.normal(size=64) + 0.05 * rng.normal(size=(600, 64))
     points, labels = np.r_[bases, twins, crowd], np.r_[np.arange(1200) % 3, np.zeros(600, int)]
-    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
-    linked = (unit @ unit.T >= 0.98) & (labels == labels[:, None]) & ~np.eye(len(unit), dtype=bool)
+    linked = brute_force(points, labels)
     rows = list(zip(range(len(points)), points.tolist(), labels.tolist()))
     return rows, {i: np.flatnonzero(row).tolist() for i, row in enumerate(linked)}
 
@@ -29,7 +34,8 @@ def cloud():
 @pytest.mark.parametrize("index", [PivotIndex(block=100), PivotIndex(posted=5, key_length=2)])
 def test_recall_against_brute_force(spark, cloud, index):
     rows, partners = cloud
-    found, groups = by_id(near_duplicate_vectors(vectors(spark, rows), index=index)), groups_of(partners)
+    found = by_id(near_duplicate_vectors(vectors(spark, rows), index=index))
+    groups = groups_of(partners)
     for i, (links, component, kept) in found.items():
         assert links <= len(partners[i])
         assert (component, kept) == ((groups[i], groups[i] == i) if links else (i, True))
@@ -37,7 +43,7 @@ def test_recall_against_brute_force(spark, cloud, index):
         assert sum(found[i][0] for i in part) >= 0.97 * sum(len(partners[i]) for i in part) > 0
 
 
-def test_odd_vectors(spark):
+def test_odd_vectors(spark, as_if_large):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(i, vector, 1) for i, vector in enumerate(unusable * 2, 100)]
     rows += [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1e300, 1.8e299], 1), (4, [1.0, 0.36], 1)]
@@ -48,5 +54,14 @@ def test_odd_vectors(spark):
     assert by_id(near_duplicate_vectors(vectors(spark, rows))) == alone | chained
 
 
+def test_job_finds_the_links_among_the_sample_embeddings(spark, medium_data):
+    rows = table_rows(medium_data, "embeddings")
+    points, labels = (np.array([row[name] for row in rows]) for name in ("embedding", "label"))
+    exact = brute_force(points, labels).sum(1)
+    found = by_id(jobs.embedding_duplicates(spark, medium_data))
+    links = np.array([found[row["vec_id"]][0] for row in rows])
+    assert (links <= exact).all() and links.sum() >= 0.97 * exact.sum() > 0
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(vectors(spark, [])).collect() == []
