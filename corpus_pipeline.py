@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with the side tables, and
-all but the last return the documents that they keep with their columns unchanged. In every stage a
-null text counts as empty, rows without a doc_id are left out, a repeated doc_id stays once, extra
-columns do no harm, and no rows give no rows.
+Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with the side tables,
+and all but the last return the documents that they keep with their columns unchanged. In every
+stage a null text counts as empty, rows without a doc_id are left out, a repeated doc_id stays once,
+extra columns do no harm, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

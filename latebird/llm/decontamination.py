@@ -39,9 +39,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
     tokens, and ``n_matched`` and ``n_substituted`` within it. Tokens are runs of letters and digits
     in lower case, so punctuation and layout do not matter.
 
-    Texts that are null or have fewer than ``rule.matches`` tokens match nothing. Document ids follow
-    ``one_per_id``. A repeated item counts once and one without an id is matched all the same. Other
-    columns are ignored, and an empty table on either side gives no rows.
+    Texts that are null or have fewer than ``rule.matches`` tokens match nothing. Document ids
+    follow ``one_per_id``. A repeated item counts once and one without an id is matched all the
+    same. Other columns are ignored, and an empty table on either side gives no rows.
     """
     return _overlaps(document_texts(docs), benchmark, rule)
 

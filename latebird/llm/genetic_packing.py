@@ -29,7 +29,9 @@ def rank(packing: np.ndarray, sizes: np.ndarray) -> tuple[int, float]:
     return len(loads), -float(np.square(loads).sum())
 
 
-def best_fit(packing: np.ndarray, sizes: np.ndarray, order: np.ndarray, capacity: int) -> np.ndarray:
+def best_fit(
+    packing: np.ndarray, sizes: np.ndarray, order: np.ndarray, capacity: int
+) -> np.ndarray:
     """Put the unplaced items, listed in ``order``, each into the fullest bin that has room."""
     placed = packing != _UNPLACED
     gaps = capacity - np.bincount(packing[placed], sizes[placed]).astype(np.int64)

@@ -73,7 +73,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all passages of 20 words or more that occur earlier, and digest what is left."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=20)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

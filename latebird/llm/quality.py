@@ -65,7 +65,8 @@ def fit_quality_model(
 
     Labels that are null, not 0 or 1, or without a document are ignored, and a document with both
     labels counts as 0. Ids follow ``one_per_id`` and other columns are ignored. Unless both classes
-    occur, every text scores the class that does, and 1 without any labels: nothing speaks against it.
+    occur, every text scores the class that does, and 1 without any labels: nothing speaks against
+    it.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("label").try_cast("double"))
     known = known.filter(F.col("label").isin(0, 1)).groupBy("doc_id")

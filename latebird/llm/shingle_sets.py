@@ -140,5 +140,7 @@ def _paths(ranked: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
     shared = np.bincount(slots, minlength=len(sets))
     may_link = shared * threshold.denominator >= sets["size"].to_numpy() * threshold.numerator
     ranks, slots = ranks[is_node][may_link[slots]], slots[may_link[slots]]
-    paths = pa.ListArray.from_arrays(offsets_of(shared[may_link]), ranks[np.lexsort((ranks, slots))])
+    paths = pa.ListArray.from_arrays(
+        offsets_of(shared[may_link]), ranks[np.lexsort((ranks, slots))]
+    )
     return sets.filter(may_link).append_column("path", paths)

@@ -1,8 +1,8 @@
 """Replacing personal data and secrets by keyed look-alikes, in Spark SQL alone.
 
-Mentions are reduced to entities, so that "555-010-4477" and "+1 (555) 010-4477" are one. Each entity
-draws a surrogate from a hash of the secret, and draws again while it collides with a real entity or
-another's surrogate. The surrogate is then written in the format of each mention.
+Mentions are reduced to entities, so that "555-010-4477" and "+1 (555) 010-4477" are one. Each
+entity draws a surrogate from a hash of the secret, and draws again while it collides with a real
+entity or another's surrogate. The surrogate is then written in the format of each mention.
 """
 
 import hmac
@@ -186,7 +186,9 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
 
 def _luhn_digit(digits: Column) -> Column:
     fitting = F.filter(
-        F.lit(list("0123456789")), lambda last: F.call_function("luhn_check", F.concat(digits, last))
+        F.lit(list("0123456789")), lambda last: F.call_function(
+            "luhn_check", F.concat(digits, last)
+        )
     )
     return F.get(fitting, 0)
 
@@ -214,7 +216,9 @@ def _swap_given_names(cue: Column, secret: str) -> Column:
     """Move each listed name one step along a keyed cycle through its own list."""
     swaps = {}
     for names in GIVEN_NAMES.values():
-        cycle = sorted(names.split(), key=lambda x: hmac.digest(secret.encode(), x.encode(), "sha256"))
+        cycle = sorted(
+            names.split(), key=lambda x: hmac.digest(secret.encode(), x.encode(), "sha256")
+        )
         swaps |= zip(cycle, cycle[1:] + cycle[:1])
     table = F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in swaps.items())))
     words = F.transform(F.split(cue, " "), lambda x: F.coalesce(F.try_element_at(table, x), x))

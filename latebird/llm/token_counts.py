@@ -108,7 +108,9 @@ def _pre_token_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     cuts = cut_at(is_space & ~np.roll(is_space, 1), borders)
     long = np.flatnonzero(np.diff(cuts) > MAX_PRE_TOKEN_BYTES)
     owners, places = ragged_range((cuts[long + 1] - cuts[long] - 1) // MAX_PRE_TOKEN_BYTES)
-    return np.insert(cuts, long[owners] + 1, cuts[long[owners]] + (places + 1) * MAX_PRE_TOKEN_BYTES)
+    return np.insert(
+        cuts, long[owners] + 1, cuts[long[owners]] + (places + 1) * MAX_PRE_TOKEN_BYTES
+    )
 
 
 def _terminal_costs(pre_tokens: pa.Array, model: UnigramModel) -> np.ndarray:

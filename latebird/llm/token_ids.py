@@ -33,7 +33,9 @@ class ByteLevelEncoder:
         splitter = spec["pre_tokenizer"] or {}
         is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         if spec["normalizer"] or splitter.get("type") != "ByteLevel" or not is_plain:
-            raise ValueError("Only byte-level BPE without a normaliser or prefix space is supported")
+            raise ValueError(
+                "Only byte-level BPE without a normaliser or prefix space is supported"
+            )
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
         unescape = dict(enumerate(hidden, 256))
         added = {token["id"] for token in spec["added_tokens"]}
@@ -42,7 +44,9 @@ class ByteLevelEncoder:
             for token, rank in spec["model"]["vocab"].items()
             if rank not in added
         }
-        self._fast = tiktoken.Encoding("", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._fast = tiktoken.Encoding(
+            "", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 

@@ -68,14 +68,18 @@ def write_archive(
     spark = pages.sparkSession
     use_small_batches(spark)
     seconds = F.unix_seconds(F.col(time_column).cast("timestamp")) if time_column else F.lit(0)
-    utc = F.timestamp_add("SECOND", F.zeroifnull(seconds), F.lit("1970-01-01").cast("timestamp_ntz"))
+    utc = F.timestamp_add(
+        "SECOND", F.zeroifnull(seconds), F.lit("1970-01-01").cast("timestamp_ntz")
+    )
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     )
-    rows = one_per_id(rows, "page_id", "payload", "url").withColumn("digest", F.sha2("payload", 256))
+    rows = one_per_id(rows, "page_id", "payload", "url").withColumn(
+        "digest", F.sha2("payload", 256)
+    )
     originals = (
         rows.filter(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -116,8 +120,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def read_captures(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """The capture index, or the history of one ``url``, for which only its own blocks are read.
 
-    Returns ``url_key``, ``date``, ``page_id``, the record's ``file``, ``offset`` and ``length``, and
-    ``position``, which rises with (url_key, date, page_id).
+    Returns ``url_key``, ``date``, ``page_id``, the record's ``file``, ``offset`` and ``length``,
+    and ``position``, which rises with (url_key, date, page_id).
     """
     uri, prefix = folder_uri(spark, folder), "" if url is None else f"{url_key(url)} "
     blocks = Store(spark, folder).read("manifest")

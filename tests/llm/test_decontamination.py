@@ -43,7 +43,9 @@ def texts():
     for seed in range(150):
         item = ITEMS[rng.choice([1, 2, 3])]
         leak = edited(item, seed, rng.randrange(len(item.split()) // 3))
-        made.append(f"{prose(seed + 10, rng.randrange(230, 270))} {leak} {prose(-seed - 500, seed % 4)}")
+        made.append(
+            f"{prose(seed + 10, rng.randrange(230, 270))} {leak} {prose(-seed - 500, seed % 4)}"
+        )
     return dict(enumerate([*made, f"{prose(9, 50_000)} {ITEMS[1]} {ITEMS[1]}"]))
 
 

@@ -26,8 +26,12 @@ CASES = {
         ["T", A, B],
     ),
     "scripts and comments": ("<p>a<script>'</p>x'</script><!-- y --><style>z</style>b", ["ab"]),
-    "references and spaces": ("<p> 1 &lt;b&gt;\n\t&amp;amp; &#233;&#x20AC; </p>", ["1 <b> &amp; é€"]),
-    "tags left open": ("<article><p><b>one<br><p>t<i>w</b>o</p><ul><li>3<li>4", ["one", "two", "3", "4"]),
+    "references and spaces": (
+        "<p> 1 &lt;b&gt;\n\t&amp;amp; &#233;&#x20AC; </p>", ["1 <b> &amp; é€"]
+    ),
+    "tags left open": (
+        "<article><p><b>one<br><p>t<i>w</b>o</p><ul><li>3<li>4", ["one", "two", "3", "4"]
+    ),
     "sections of one article": (
         f"<article><h1>T</h1><section><p>{A}<p>{B}</section><section><p>End</section></article>",
         ["T", A, B, "End"],
@@ -46,7 +50,9 @@ def test_main_text(case):
 
 
 tags = st.sampled_from("p div a b li td tr form article script svg head body nav br".split())
-soup = st.one_of(tags.map("<{}>".format), tags.map("</{}>".format), st.text("x <![&#-/>", max_size=4))
+soup = st.one_of(tags.map("<{}>".format), tags.map("</{}>".format), st.text(
+    "x <![&#-/>", max_size=4)
+)
 
 
 @settings(deadline=None, max_examples=500)
@@ -58,7 +64,9 @@ def test_any_markup_gives_trimmed_blocks(page):
 def test_odd_rows(spark):
     rows = [(1, None, "<p>x"), (1, None, "<p>x"), (2, "u", None), (3, "u", ""), (None, "u", "<p>y")]
     rows.append((4, "u", f"<p>{A}" * 5000))
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    pages = with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
     expected = {1: (None, "x"), 2: ("u", ""), 3: ("u", ""), 4: ("u", "\n".join([A] * 5000))}
     assert by_id(extract_main_text(pages)) == expected
     assert extract_main_text(pages.limit(0)).collect() == []

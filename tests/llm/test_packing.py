@@ -65,7 +65,9 @@ def test_sequences_give_back_every_document(spark, vocabulary, plain_ids):
     search = Evolution(pool_pieces=100)
     packed = pack_pieces(pieces, 64, search)
     rows, restored = sorted(packed.collect()), defaultdict(list)
-    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()
+    }
     for row in rows:
         assert row.start == len(restored[row.doc_id]) and (row.piece == 0 or row.length == 64)
         restored[row.doc_id] += sequences[row.sequence_id][row.offset :][: row.length].tolist()

@@ -46,8 +46,12 @@ def texts():
     made = [f"{prose(100 + n, n)}\n{passage}\t{prose(200 + n, 2 * n)}" for n in range(60)]
     made += [edited(base, seed, seed) for seed in range(12)]
     made += [None, "", "  ", prose(3, 19), prose(3, 19), prose(4, 20), prose(4, 20).upper()]
-    made += [prose(4, 20), "la " * 20, "li " * 21, "lo lu " * 400, f"{prose(5, 25)} x {prose(5, 25)}"]
-    made += [f"{prose(6, 20_000)} {base} {prose(6, 500)}", "z" * 100_000, prose(7, 900, vocabulary=2)]
+    made += [
+        prose(4, 20), "la " * 20, "li " * 21, "lo lu " * 400, f"{prose(5, 25)} x {prose(5, 25)}"
+    ]
+    made += [
+        f"{prose(6, 20_000)} {base} {prose(6, 500)}", "z" * 100_000, prose(7, 900, vocabulary=2)
+    ]
     return {(place * 37) % 101 - 30: text for place, text in enumerate(made)}
 
 

@@ -35,17 +35,25 @@ def expected_records(rows, min_revisit_bytes=0):
 
 
 def summary(records):
-    return by_id(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+    return by_id(
+        records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    )
 
 
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(0)
-    urls = ["http://hot.example/"] * 4 + [None, "", "not a url\r\nWARC-Type: x", "http://é.example/ä"]
+    urls = ["http://hot.example/"] * 4 + [
+        None, "", "not a url\r\nWARC-Type: x", "http://é.example/ä"
+    ]
     urls += ["https://WWW.b.example:443/p?b=2&a=1#top", "http://b.example/p?a=1&b=2", "http://a.b.example"]
-    bodies = [None, "", "é\x00\r\n\r\nWARC/1.1\r\n", prose(0, 50_000), *(prose(n, 30) for n in range(90))]
+    bodies = [
+        None, "", "é\x00\r\n\r\nWARC/1.1\r\n", prose(0, 50_000), *(prose(n, 30) for n in range(90))
+    ]
     times = [None, *(datetime(2020, 1, day, 5, tzinfo=UTC) for day in range(1, 9))]
-    return [(n, rng.choice(urls), bodies[n % len(bodies)], rng.choice(times)) for n in range(-20, 180)]
+    return [
+        (n, rng.choice(urls), bodies[n % len(bodies)], rng.choice(times)) for n in range(-20, 180)
+    ]
 
 
 @pytest.fixture(scope="module")
