@@ -9,8 +9,9 @@ MIN_LEAF_ROWS = 20
 class Boosting:
     """Settings of a boosted model.
 
-    Boosting ends after ``max_rounds``, or once ``patience`` rounds in a row have not beaten the best
-    validation score. Spark has no penalty on leaf values; ``min_leaf_rows`` restrains them instead.
+    Boosting ends after ``max_rounds``, or once ``patience`` rounds in a row have not beaten the
+    best validation score. Spark has no penalty on leaf values; ``min_leaf_rows`` restrains them
+    instead.
     """
 
     depth: int

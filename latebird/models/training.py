@@ -33,9 +33,9 @@ _PLACEHOLDER_LABEL = "no_train_rows"
 class TrainingSet:
     """Train and validation rows, encoded and checkpointed once for any number of fits.
 
-    Spark samples rows by position to choose its bins. Rows are therefore placed and ordered by their
-    key, in a number of partitions that follows from their count alone. A model thus depends neither
-    on how the rows were stored nor on the size of the cluster.
+    Spark samples rows by position to choose its bins. Rows are therefore placed and ordered by
+    their key, in a number of partitions that follows from their count alone. A model thus depends
+    neither on how the rows were stored nor on the size of the cluster.
     """
 
     encoder: PipelineModel

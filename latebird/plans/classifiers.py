@@ -130,7 +130,8 @@ def saved_classifier_scores(
     """Save the classifier, load it back and score the next delivery of flights with the copy.
 
     Raises ``ValueError`` if the copy scores any of those flights differently from the original.
-    Without train rows, a classifier that the output folder already holds stays and does the scoring.
+    Without train rows, a classifier that the output folder already holds stays and does the
+    scoring.
     """
     store = Store(spark, output_dir)
     original, delivered = run_together(

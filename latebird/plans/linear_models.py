@@ -100,8 +100,9 @@ def saved_linear_scores(
 ) -> DataFrame:
     """Save the four linear models, load them back and predict the next delivery with the copies.
 
-    Rows with a new category get no prediction; ``unseen_values`` counts them and ``delivery_errors``
-    scores the others. Raises ``ValueError`` if a copy predicts differently from its original.
+    Rows with a new category get no prediction; ``unseen_values`` counts them and
+    ``delivery_errors`` scores the others. Raises ``ValueError`` if a copy predicts differently from
+    its original.
     """
     store = Store(spark, output_dir)
     (original, is_trained), delivered = run_together(

@@ -71,7 +71,9 @@ def merge_flight_lines(store: Store, lines: DataFrame) -> DataFrame:
         )
     days, merged_files = _read_history(store)
     per_merge = merged_files.agg(F.collect_set("bad_part")).first()[0]
-    store.publish(MERGE_QUARANTINE, bad_lines(written.parsed).schema, dict(zip(per_merge, per_merge)))
+    store.publish(
+        MERGE_QUARANTINE, bad_lines(written.parsed).schema, dict(zip(per_merge, per_merge))
+    )
     return days
 
 

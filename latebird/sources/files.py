@@ -1,8 +1,8 @@
 """Delivered text files, plain or compressed, and well-formed CSV tables.
 
 A delivered file is known by its name. It is either one physical file or a folder
-``file=<name>.parts`` of numbered parts, which lets many tasks write one very large file. A name that
-is no safe folder name is replaced by a digest there, and kept in a table beside the folders.
+``file=<name>.parts`` of numbered parts, which lets many tasks write one very large file. A name
+that is no safe folder name is replaced by a digest there, and kept in a table beside the folders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -53,7 +53,9 @@ def track_origin_history(
         added = checkpoint(ORIGIN_HISTORY.daily_totals(with_schedule(batch)))
         affected, needed = ORIGIN_HISTORY.months_reached(added)
         stored = _read_months(store, ORIGIN_DAYS, added.schema, needed)
-        _replace_months(store, ORIGIN_DAYS, ORIGIN_HISTORY.refresh(stored, added, affected), batch_id)
+        _replace_months(
+            store, ORIGIN_DAYS, ORIGIN_HISTORY.refresh(stored, added, affected), batch_id
+        )
 
     return start_stream(flights, store, ORIGIN_DAYS, merge, every)
 

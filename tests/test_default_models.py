@@ -27,7 +27,9 @@ def shared_training(spark, medium_data, tmp_path_factory):
             fitted[key] = fit(training, *args, **params)
         return fitted[key]
 
-    with settings(spark, {MODEL_ROWS_SETTING: folder}), mock.patch.object(TrainingSet, "fit", fit_once):
+    with settings(spark, {MODEL_ROWS_SETTING: folder}), mock.patch.object(
+        TrainingSet, "fit", fit_once
+    ):
         yield
 
 

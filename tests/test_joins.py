@@ -80,7 +80,9 @@ def test_upsert_replaces_rows_whole(spark):
 
 
 def test_a_hot_key_within_one_input_partition_is_spread(spark, names, as_if_large):
-    facts = spark.range(16_000, numPartitions=1).select(F.col("id").alias("row_id"), F.lit(7).alias("key"))
+    facts = spark.range(16_000, numPartitions=1).select(
+        F.col("id").alias("row_id"), F.lit(7).alias("key")
+    )
     joined = salted_join(facts.checkpoint(), names, ["key"], "left")
     shares = joined.groupBy(F.spark_partition_id()).count()
     assert shares.agg(F.max("count")).first()[0] <= 16_000 / 3

@@ -90,7 +90,9 @@ def test_twenty_batches_rewrite_only_the_months_they_touch(spark, tmp_path):
 
     written = list(tmp_path.glob(f"out/{aggregates.HOURLY_TRAFFIC}/part-*"))
     assert sorted(len(list(part.glob("month=*"))) for part in written) == [1] + [2] * 19
-    wanted = run_sql(write_tables(tmp_path / "all", flights=arrived), sql_definition("hourly_departures"))
+    wanted = run_sql(
+        write_tables(tmp_path / "all", flights=arrived), sql_definition("hourly_departures")
+    )
     assert_same_rows(store.read(aggregates.HOURLY_TRAFFIC), wanted)
 
 

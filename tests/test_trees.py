@@ -46,7 +46,9 @@ def scores_of(model, rows):
 
 
 def test_classifier_treats_categories_as_unordered(spark, rows):
-    classifier = trees.fit_boosted_classifier(rows, FEATURES.without("serial"), "late", "key", BRIEF)
+    classifier = trees.fit_boosted_classifier(
+        rows, FEATURES.without("serial"), "late", "key", BRIEF
+    )
     test = scores_of(classifier, rows).filter("split = 'test'").toPandas()
     assert pairwise_auc(test.late, test.score) > 0.78
 
