@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements without content, and those that do not interrupt a line of text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -62,23 +63,47 @@ class Block:
     in_form: bool
 
 
+class _OpenTag(NamedTuple):
+    """A tag, its block-level element, whether its content is left out, and its serial number."""
+
+    tag: str
+    element: Element
+    is_skipped: bool
+    number: int
+
+
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The visible blocks outside page furniture, and all block-level elements, in page order."""
-    reader = _BlockReader()
+    """The visible blocks outside page furniture, and all block-level elements, in page order.
+
+    Layout wrappers can have names that suggest furniture, like "sidebar-left". If such names hide
+    every landmark (the main region, or an article's headline), those around the first are ignored.
+    """
+    reader = _read(html, frozenset())
+    if reader.around_landmark and not reader.shows_landmark:
+        unwrapped = _read(html, reader.around_landmark)
+        reader = unwrapped if unwrapped.shows_landmark else reader
+    return reader.blocks, reader.elements
+
+
+def _read(html: str, wrappers: frozenset[int]) -> "_BlockReader":
+    reader = _BlockReader(wrappers)
     # A browser takes "<![" for a comment, where the standard parser may raise.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.close_elements(0)
-    return reader.blocks, reader.elements
+    return reader
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int]):
         super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("", None, 0)]
-        # Open tags with their block-level element and whether their content is left out.
-        self._stack = [("", self.elements[0], False)]
+        self.shows_landmark = False
+        self.around_landmark: frozenset[int] = frozenset()
+        self._wrappers = wrappers
+        self._tags_read = 0
+        self._stack = [_OpenTag("", self.elements[0], False, 0)]
         self._open = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -94,28 +119,31 @@ class _BlockReader(HTMLParser):
             self._close_implied(tag)
         elif tag == "a":
             self.handle_endtag("a")
-        _, element, is_skipped = self._stack[-1]
+        self._tags_read += 1
+        _, element, is_skipped, _ = self._stack[-1]
         is_bad, is_good = self._judge(tag, attrs)
         if is_block:
             element = Element(tag, element, len(self.blocks), is_promising=is_good)
             self.elements.append(element)
-        self._stack.append((tag, element, is_skipped or is_bad))
+        self._stack.append(_OpenTag(tag, element, is_skipped or is_bad, self._tags_read))
         self._open[tag] += 1
+        if tag == "main" or ("role", "main") in attrs or tag == "h1" and self._open["article"]:
+            self._note_landmark()
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open[tag] or tag in ("body", "html"):
             return
         depth = len(self._stack) - 1
-        while self._stack[depth][0] != tag:
+        while self._stack[depth].tag != tag:
             depth -= 1
-        if tag in _INLINE and self._stack[depth][1] is not self._stack[-1][1]:
-            self._stack[depth] = ("", *self._stack[depth][1:])
+        if tag in _INLINE and self._stack[depth].element is not self._stack[-1].element:
+            self._stack[depth] = self._stack[depth]._replace(tag="")
             self._open[tag] -= 1
         else:
             self.close_elements(depth)
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1][2]:
+        if not self._stack[-1].is_skipped:
             self._parts.append(data)
             if self._open["a"]:
                 self._link_chars += len(data.strip())
@@ -123,7 +151,7 @@ class _BlockReader(HTMLParser):
     def close_elements(self, depth: int) -> None:
         """Close all open tags from the given depth on."""
         while len(self._stack) > depth:
-            tag, element, is_skipped = self._stack[-1]
+            tag, element, is_skipped, _ = self._stack[-1]
             if tag == element.tag:
                 if not is_skipped:
                     self._end_block()
@@ -131,15 +159,21 @@ class _BlockReader(HTMLParser):
             self._stack.pop()
             self._open[tag] -= 1
 
+    def _note_landmark(self) -> None:
+        if not self._stack[-1].is_skipped:
+            self.shows_landmark = True
+        elif not self.around_landmark:
+            self.around_landmark = frozenset(entry.number for entry in self._stack)
+
     def _close_implied(self, tag: str) -> None:
         closed = ("p", *_CLOSES.get(tag, ()))
-        while self._stack[-1][1].tag in closed and self._stack[-1][0] not in _EMBEDDED:
-            self.handle_endtag(self._stack[-1][1].tag)
+        while self._stack[-1].element.tag in closed and self._stack[-1].tag not in _EMBEDDED:
+            self.handle_endtag(self._stack[-1].element.tag)
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                links, element = min(self._link_chars, len(text)), self._stack[-1][1]
+                links, element = min(self._link_chars, len(text)), self._stack[-1].element
                 self.blocks.append(Block(text, links, element, self._open["form"] > 0))
             self._parts, self._link_chars = [], 0
 
@@ -148,9 +182,10 @@ class _BlockReader(HTMLParser):
         in_article = self._open["article"] or self._open["main"]
         is_bad = tag in _EMBEDDED or tag in _FURNITURE and not (tag == "header" and in_article)
         is_good = tag in ("article", "main")
+        is_wrapper = tag in ("html", "body", "main") or self._tags_read in self._wrappers
         for name, value in attrs:
             value = value or ""
-            if name in ("class", "id") and tag not in ("html", "body", "main"):
+            if name in ("class", "id") and not is_wrapper:
                 words = set(re.findall("[a-z]+", _STATE_CLASS.sub("", value.lower())))
                 is_bad |= bool(words & _BAD_WORDS) or "header" in words and not in_article
                 is_good |= bool(words & _GOOD_WORDS)

@@ -37,6 +37,24 @@ CASES = {
         ["T", A, B, "End"],
     ),
     "a form around the page": (f"<form><div id=content><p>{A}</div></form>", [A]),
+    "wrappers named like furniture": (
+        f"<div class=nav-closed><div class=sidebar-left><div class=sidebar>{NOISE}</div>"
+        f"<main><p>{A}<div class=ad>{NOISE}</div><p>{B}</main></div></div><p>Imprint",
+        [A, B],
+    ),
+    "an article named like furniture": (
+        f"<article class='post comments-open'><h1>T</h1><p>{A}<div id=comments><p>{NOISE}</div>",
+        ["T", A],
+    ),
+    "a teaser beside the main region": (
+        f"<div class=sidebar><article><h1>X</h1><p>{NOISE}<p>{B}</article></div><main><p>{A}",
+        [A],
+    ),
+    "a teaser in real furniture": (
+        f"<div class=sidebar><p>{NOISE}<aside><article><h1>X</h1></aside></div><div><p>{A}",
+        [A],
+    ),
+    "comments as articles": (f"<div id=comments><article><p>{NOISE}</article></div>", []),
     "no markup": ("just text", ["just text"]),
     "nothing but links": (LINKS, []),
     "deep nesting": ("<div>" * 20_000 + A, [A]),
@@ -49,9 +67,10 @@ def test_main_text(case):
     assert main_text(page) == "\n".join(blocks)
 
 
-tags = st.sampled_from("p div a b li td tr form article script svg head body nav br".split())
-soup = st.one_of(tags.map("<{}>".format), tags.map("</{}>".format), st.text(
-    "x <![&#-/>", max_size=4)
+TAGS = "p div a b li td tr form article main h1 script svg head body nav br".split()
+soup = st.one_of(
+    *(st.sampled_from(TAGS).map(form.format) for form in ("<{}>", "<{} class=menu>", "</{}>")),
+    st.text("x <![&#-/>", max_size=4),
 )
 
 
