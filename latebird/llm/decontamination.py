@@ -5,6 +5,7 @@ mask's gaps does not break it. Seeds of documents are joined with those of the b
 tokens around each hit are then compared one by one.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +24,41 @@ _BLOCK_TOKENS = 256
 class Overlap:
     """What counts as a leak: ``matches`` equal tokens within ``window`` aligned positions.
 
-    The default masks are lossless for the defaults: however three substitutions fall among 16
-    tokens, one mask fits between them. So every shared 13-gram is found too.
+    The masks must be lossless: however the substitutions fall within a window, one mask fits
+    between them. Others are refused, since leaks would go unnoticed. With the defaults every shared
+    13-gram is found too.
     """
 
     matches: int = 13
     window: int = 16
     masks: tuple[str, ...] = ("110101111", "111100010011", "10001001101011")
 
+    def __post_init__(self):
+        if not 0 < self.matches <= self.window:
+            raise ValueError("The number of matches must lie between 1 and the window")
+        if not self.masks or not all(re.fullmatch("1(?:[01]*1)?", mask) for mask in self.masks):
+            raise ValueError("Masks consist of 0 and 1, and begin and end with 1")
+        if _can_evade(self.masks, self.window, self.window - self.matches):
+            raise ValueError(f"The masks can miss {self.matches} equal tokens of {self.window}")
+
+
+def _can_evade(masks: tuple[str, ...], window: int, substitutions: int) -> bool:
+    """Whether so many substitutions can break every placement of every mask within a window.
+
+    The window is built token by token. A state has a bit for each of the latest tokens, set if it
+    is equal, and keeps the fewest substitutions that lead to it without a hit.
+    """
+    patterns, latest = [int(mask, 2) for mask in masks], 2 ** max(map(len, masks)) - 1
+    states = {0: 0}
+    for _ in range(window):
+        following: dict[int, int] = {}
+        for state, used in states.items():
+            for bits, cost in ((2 * state & latest, used + 1), (2 * state & latest | 1, used)):
+                if cost <= substitutions and all(bits & mask != mask for mask in patterns):
+                    following[bits] = min(cost, following.get(bits, cost))
+        states = following
+    return bool(states)
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """One row per alignment of a benchmark item (``item_id``, ``text``) that leaks into a document.
@@ -49,7 +77,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()
 ) -> DataFrame:
-    """``find_overlaps`` per document: ``contaminated``, the ``item_ids`` and ``n_matched`` tokens."""
+    """``find_overlaps`` per document: ``contaminated``, ``item_ids`` and ``n_matched`` tokens."""
     texts = document_texts(docs)
     leaks = (
         _overlaps(texts, benchmark, rule)

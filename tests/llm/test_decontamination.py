@@ -1,5 +1,6 @@
 import random
 import re
+from contextlib import nullcontext
 from itertools import combinations
 
 import pytest
@@ -60,9 +61,39 @@ def test_masks_miss_no_window_with_three_substitutions():
         assert any(cared.isdisjoint(changed) for cared in placements)
 
 
+def test_a_rule_is_accepted_exactly_if_its_masks_are_lossless():
+    rng, outcomes = random.Random(1), set()
+    for _ in range(300):
+        window = rng.randrange(4, 12)
+        matches = rng.randrange(window - 3, window + 1)
+        masks = tuple(f"{rng.randrange(1, 64, 2):b}" for _ in range(rng.randrange(1, 3)))
+        placements = [
+            {shift + i for i, bit in enumerate(mask) if bit == "1"}
+            for mask in masks
+            for shift in range(window - len(mask) + 1)
+        ]
+        is_lossless = all(
+            any(cared.isdisjoint(changed) for cared in placements)
+            for changed in combinations(range(window), window - matches)
+        )
+        outcomes.add(is_lossless)
+        with nullcontext() if is_lossless else pytest.raises(ValueError, match="can miss"):
+            Overlap(matches, window, masks)
+    assert outcomes == {True, False}
+
+
+@pytest.mark.parametrize(
+    "rule", [{"matches": 0}, {"matches": 17}, {"matches": 10}, {"masks": ()}, {"masks": ("110",)}]
+)
+def test_unusable_rules_are_refused(rule):
+    with pytest.raises(ValueError):
+        Overlap(**rule)
+
+
 def test_overlaps_equal_brute_force_without_python(spark, texts):
     items = benchmark(spark, [*ITEMS.items(), (1, ITEMS[1])])
-    found, expected = find_overlaps(documents(spark, with_odd_rows(texts)), items), brute_force(texts)
+    found = find_overlaps(documents(spark, with_odd_rows(texts)), items)
+    expected = brute_force(texts)
     assert sorted(map(tuple, found.collect())) == expected
     assert max(row[-1] for row in expected) > 3 and len(expected) < len(texts) - 20
     assert not runs_python(found)
