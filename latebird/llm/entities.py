@@ -55,14 +55,38 @@ WORD_START = r"(?<![A-Za-z0-9À-ԯ])"
 WORD_END = r"(?![A-Za-z0-9À-ԯ])"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_GROUP = r"\p{XDigit}{1,4}+"
+# A shortened IPv6 address must be global or local, which tells it from code like "face::add".
+_SHORT_IPV6 = (
+    r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+    rf"(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}}"
+)
+_IPV6 = rf"{_GROUP}(?::{_GROUP}){{7}}|{_SHORT_IPV6}"
+_MAC = r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"
+_KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-"
 _SECRET_NAME = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?"""
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 
 FORMS = (
-    Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    Form("secret", _SECRET_NAME + r"""(?:=|:(?= ?\S{0,64}\d)) ?["']?""", r"""(?=\W{0,4}\p{Alnum})[^\s"']{6,4096}"""),
-    Form("secret", "AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-", r"\p{Alnum}[\w-]{15,255}"),
+    Form(
+        "email",
+        "",
+        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    ),
+    Form(
+        "secret",
+        _SECRET_NAME + r"""(?:=|:(?= ?\S{0,64}\d)) ?["']?""",
+        r"""(?=\W{0,4}\p{Alnum})[^\s"']{6,4096}""",
+    ),
+    Form("secret", _KEY_PREFIX, r"\p{Alnum}[\w-]{15,255}"),
+    Form("secret", "eyJ", r"\p{Alnum}[\w-]{7,1024}+\.[\w-]{8,4096}+\.[\w-]{8,1024}+"),
+    Form(
+        "secret",
+        r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\s{1,16}",
+        r"\p{Alnum}[\p{Alnum}+/=\s]{15,8192}",
+    ),
     Form("secret", "[\"']", r"\p{XDigit}{32,128}" + WORD_END),
+    Form("device", rf"(?={_GROUP}:)", f"(?:{_IPV6}|{_MAC}){WORD_END}"),
     Form("iban", "[A-Z]{2}", r"\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?" + WORD_END),
     Form("card", "", r"(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\d)"),
     Form("ssn", "", r"\d{3}-\d{2}-\d{4}(?!\d)"),

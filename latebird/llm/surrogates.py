@@ -32,10 +32,11 @@ def replace_personal_data(
 ) -> DataFrame:
     """``docs`` with surrogates in ``text``, and their number in ``count_column`` if one is named.
 
-    Replaces e-mail and IPv4 addresses, phone, card, bank account and social security numbers, keys
-    and passwords, and names that follow a title or a listed given name. Such a surname is also
-    replaced where it stands alone in the same document. Surrogates keep script, case, separators,
-    country codes and a name's gender; cards pass the Luhn check.
+    Replaces e-mail, IP and MAC addresses, phone, card, bank account and social security numbers,
+    passwords, access keys, web tokens and private keys, and names that follow a title or a listed
+    given name. Such a surname is also replaced where it stands alone in the same document.
+    Surrogates keep script, case, separators, country codes and a name's gender; cards pass the Luhn
+    check. The long and short spelling of an IPv6 address count as two entities.
 
     Across the corpus one entity has one surrogate, no two share one, and none is a real entity.
     Given names are permuted within their list. Only where a format has run out of free values do
@@ -113,7 +114,7 @@ def _parse(mentions: DataFrame) -> DataFrame:
         for i, form in enumerate(FORMS)
     ]
     bare = F.regexp_replace(value, _NOT_ALPHANUMERIC, "")
-    entity = F.when(kind.isin("email", "name", "ip"), F.lower(value)).otherwise(bare)
+    entity = F.when(kind.isin("email", "name", "ip", "device"), F.lower(value)).otherwise(bare)
     return (
         mentions.withColumn("parts", F.coalesce(*readings, parts("name", F.lit(""), mention)))
         .select("doc_id", "place", "parts.*")
@@ -175,7 +176,7 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
         .otherwise(F.concat(drawn, "ending"))
     )
-    is_hex = (kind == "secret") & entity.rlike(r"^\p{XDigit}+$")
+    is_hex = (kind == "device") | (kind == "secret") & entity.rlike(r"^\p{XDigit}+$")
     return (
         entities.withColumns({"seed": seed, "ending": ending, "is_hex": is_hex})
         .select(F.inline(F.array(F.struct("*"))))
@@ -185,12 +186,10 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
 
 
 def _luhn_digit(digits: Column) -> Column:
-    fitting = F.filter(
-        F.lit(list("0123456789")), lambda last: F.call_function(
-            "luhn_check", F.concat(digits, last)
-        )
-    )
-    return F.get(fitting, 0)
+    def fits(last: Column) -> Column:
+        return F.call_function("luhn_check", F.concat(digits, last))
+
+    return F.get(F.filter(F.lit(list("0123456789")), fits), 0)
 
 
 def _in_case_of(model: Column, char: Column) -> Column:
