@@ -6,15 +6,19 @@ stage a null text counts as empty, rows without a doc_id are left out, a repeate
 extra columns do no harm, and no rows give no rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.llm import jobs
+from latebird.llm.cli import folder_parser
 from latebird.llm.decontamination import drop_contaminated
 from latebird.llm.jaccard_join import drop_near_duplicates
 from latebird.llm.quality import drop_low_quality
 from latebird.llm.surrogates import replace_personal_data
 from latebird.llm.tables import read_corpus_table
+from latebird.runtime import build_session
 from latebird.sources.store import Store
 
 
@@ -66,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store.write_once(name, stage, spark, docs, sf_dir)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and report the rows that each stage has written."""
+    args = folder_parser(main.__doc__).parse_args(argv)
+    store = Store(build_session(), args.output)
+    run(store.spark, args.data, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(name).count()} rows in {store.current(name)}")
+
+
+if __name__ == "__main__":
+    main()
