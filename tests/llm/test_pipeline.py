@@ -56,3 +56,12 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, data, tmp_pat
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stages_accept_an_empty_table(spark, data, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), data).collect() == []
+
+
+def test_command_reports_the_stages_of_a_finished_run(spark, data, tmp_path, capsys):
+    store, names = Store(spark, str(tmp_path)), list(dict(corpus_pipeline.STAGES))
+    for rows, name in enumerate(names):
+        store.write(name, spark.range(rows, numPartitions=1))
+    corpus_pipeline.main(["--data", data, "--output", str(tmp_path)])
+    expected = [f"{name}: {rows} rows in {store.current(name)}" for rows, name in enumerate(names)]
+    assert capsys.readouterr().out.splitlines() == expected
