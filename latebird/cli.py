@@ -17,9 +17,10 @@ from latebird.runtime import build_session
 from latebird.sources.store import Store
 from latebird.streaming.aggregates import track_hourly_traffic, track_origin_history
 from latebird.streaming.batches import table_stream
-from latebird.streaming.booking_scores import answer_requests
-from latebird.streaming.flight_files import watch_flight_files
+from latebird.streaming.booking_scores import ANSWERS, answer_requests
+from latebird.streaming.flight_files import LEDGER, QUARANTINE, ROWS, watch_flight_files
 
+_APPENDED_TABLES = (ROWS, QUARANTINE, LEDGER, ANSWERS)
 _FOLDERS = {
     "data": "folder of the input tables, such as flights.parquet",
     "delivery": "folder with CSV files in flights/, airports/ and planes/",
@@ -96,6 +97,12 @@ def _watch_requests(args: argparse.Namespace) -> None:
     answer_requests(requests, store, features, args.every).awaitTermination()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files that a stream has appended to a table in OUTPUT."""
+    merged = Store(_session(args), args.output).compact(args.table)
+    print(f"{merged} batches of {args.table} merged")
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return build_session(dict(args.conf))
 
@@ -138,4 +145,5 @@ def _parser() -> argparse.ArgumentParser:
         "table", choices=("hourly_traffic", "origin_history")
     )
     add("watch-requests", _watch_requests, "data", "landing", "output")
+    add("compact", _compact, "output").add_argument("table", choices=_APPENDED_TABLES)
     return parser

@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
+from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -26,6 +27,8 @@ from latebird.runtime import scratch_folder
 _MARKER = "_COMPLETE"
 _MANIFEST = "_manifest.json"
 _HINT = "_newest"
+_MERGED = "compacted"
+_THROUGH = "_through"
 _VERSION = re.compile(r"v(\d+)")
 
 
@@ -66,7 +69,23 @@ class Store:
 
     def read_appended(self, name: str) -> DataFrame:
         """All versions together, for a table to which each version adds rows."""
-        return self._read(list(self.versions(name)))
+        tables = [self._read(folders) for folders in self._merged_and_recent(name) if folders]
+        if not tables:
+            raise FileNotFoundError(f"{self.folder} holds no complete version of {name}")
+        return reduce(DataFrame.unionByName, tables)
+
+    def compact(self, name: str) -> int:
+        """Copy an appended table's new versions into large files, and return how many there were.
+
+        ``read_appended`` opens the copy in their place. Each row is copied once, and the versions
+        themselves are left alone, so a stream may go on appending meanwhile.
+        """
+        _, recent = self._merged_and_recent(name)
+        if recent:
+            with self.new_version(f"{name}/{_MERGED}") as folder:
+                self._read(recent).hint("rebalance").write.parquet(folder)
+                self._write_text(f"{folder}/{_THROUGH}", str(_number_of(recent[0])))
+        return len(recent)
 
     def write_part(self, name: str, df: DataFrame, by: str | None = None) -> str:
         """Write rows that no version lists yet, and return the part's path within the store."""
@@ -122,9 +141,9 @@ class Store:
             return folder
         raise FileNotFoundError(f"{self.folder} holds no complete version of {name}")
 
-    def versions(self, name: str) -> Iterator[str]:
-        """The folders of the complete versions, newest first."""
-        for number in range(self._last_started(name), 0, -1):
+    def versions(self, name: str, after: int = 0) -> Iterator[str]:
+        """The folders of the complete versions with a number above ``after``, newest first."""
+        for number in range(self._last_started(name), after, -1):
             if self._exists(f"{self._version(name, number)}/{_MARKER}"):
                 yield self._version(name, number)
 
@@ -139,6 +158,12 @@ class Store:
         self._write_text(f"{folder}/{_MARKER}", "")
         self._write_text(f"{self.folder}/{name}/{_HINT}", str(number), replace=True)
 
+    def _merged_and_recent(self, name: str) -> tuple[list[str], list[str]]:
+        """The folders that ``compact`` has written, and the versions that none of them holds."""
+        merged = list(self.versions(f"{name}/{_MERGED}"))
+        through = int(self._read_text(f"{merged[0]}/{_THROUGH}")) if merged else 0
+        return merged, list(self.versions(name, after=through))
+
     def _version(self, name: str, number: int) -> str:
         return f"{self.folder}/{name}/v{number:06d}"
 
@@ -178,3 +203,7 @@ class Store:
     def _write_text(self, path: str, text: str, replace: bool = False) -> None:
         with closing(self._files.create(self._path(path), replace)) as stream:
             stream.write(text.encode())
+
+
+def _number_of(version: str) -> int:
+    return int(_VERSION.fullmatch(version.rpartition("/")[2])[1])
