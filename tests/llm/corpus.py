@@ -2,6 +2,8 @@
 
 import random
 import re
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -75,6 +77,25 @@ def runs_python(df):
     return bool(re.search("EvalPython|InArrow|InPandas", plan_of(df)))
 
 
+@contextmanager
+def losing_executors(spark):
+    """After every checkpoint in the block, lose all shuffle outputs and cached blocks."""
+    frame_class, environment = type(spark.range(0)), spark._jvm.org.apache.spark.SparkEnv.get()
+    original = frame_class.checkpoint
+
+    def checkpoint_and_lose(df):
+        saved = original(df)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        return saved
+
+    with mock.patch.object(frame_class, "checkpoint", autospec=True) as patched:
+        patched.side_effect = checkpoint_and_lose
+        yield
+    assert patched.called
+
+
 def table_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from latebird.sources.store import Store
-from tests.llm.corpus import by_id, documents, edited, prose
+from tests.llm.corpus import by_id, documents, edited, losing_executors, prose
 from tests.support import stopped_while_writing
 
 # The address and the junk are made up for the test.
@@ -36,10 +36,11 @@ def data(tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, data, tmp_path):
-    with stopped_while_writing("decontamination"):
-        corpus_pipeline.run(spark, data, str(tmp_path))
-    pieces = corpus_pipeline.run(spark, data, str(tmp_path))
+def test_every_stage_takes_effect_despite_lost_executors_and_a_stop(spark, data, tmp_path):
+    with losing_executors(spark):
+        with stopped_while_writing("decontamination"):
+            corpus_pipeline.run(spark, data, str(tmp_path))
+        pieces = corpus_pipeline.run(spark, data, str(tmp_path))
 
     store = Store(spark, str(tmp_path))
     assert len(list(store.versions("quality"))) == 1
