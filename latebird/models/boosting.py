@@ -55,13 +55,16 @@ def boost(
         return Grown(grow(settings.max_rounds), settings.max_rounds)
 
     expected = math.sqrt(training.train_rows) / (_OVERFITTING_SCALE * settings.learning_rate)
-    budget = settings.patience + math.ceil(expected)
+    budget = first_budget = settings.patience + math.ceil(expected)
     while True:
         trees = grow(min(budget, settings.max_rounds))
         best, end = stopping_point(score_rounds(trees, training.validation), settings.patience)
         if end or budget >= settings.max_rounds:
             return Grown(first_rounds(trees, end or settings.max_rounds), best)
-        budget *= _BUDGET_GROWTH
+        # Scores that have stalled usually need only a short extension to confirm their peak. That
+        # is tried once, so that all fits together stay within a few times the last.
+        has_stalled = budget == first_budget and budget - best >= settings.patience / 4
+        budget = best + 2 * settings.patience if has_stalled else _BUDGET_GROWTH * budget
 
 
 def stopping_point(scores: Sequence[float | None], patience: int) -> tuple[int, int | None]:

@@ -123,6 +123,29 @@ def test_boosting_raises_its_budget_until_the_best_round_is_behind(rows):
     assert len(first_trees) == 2 and first_trees[0] == first_trees[1]
 
 
+@pytest.mark.parametrize(
+    ("record_rounds", "budgets"),
+    [
+        ([15, 30], [60]),
+        ([15, 30, 45], [60, 85]),
+        ([15, 30, 45, 59], [60, 120]),
+        ([15, 30, 45, 62, 75], [60, 85, 170]),
+        (range(10, 401, 10), [60, 120, 240, 400]),
+    ],
+)
+def test_budgets_follow_the_scores_and_never_change_the_best_round(record_rounds, budgets):
+    training = mock.Mock(train_rows=13_500, validation_rows=1000)
+    training.fit.side_effect = lambda *_, **params: params["maxIter"]
+
+    def scores(rounds, _):
+        return [number * (number in record_rounds) for number in range(1, rounds + 1)]
+
+    with mock.patch("latebird.models.boosting.first_rounds"):
+        grown = boost(training, GBTClassifier, CLASSIFIER_SETTINGS, scores)
+    assert grown.best_round == record_rounds[-1]
+    assert [call.kwargs["maxIter"] for call in training.fit.call_args_list] == budgets
+
+
 def test_validation_rows_never_shape_a_tree(rows):
     def first_tree(held_out_label):
         label = F.when(F.col("split") == "train", F.col("late")).otherwise(held_out_label)
