@@ -19,12 +19,14 @@ from latebird.llm.batches import find_sorted, offsets_of, ragged_range, ragged_s
 from latebird.llm.tables import document_texts
 from latebird.llm.words import cut_at, distinct_pieces, text_bytes
 
-MAX_PRE_TOKEN_BYTES = 4096
+# A level of the trie has a fixed cost, so the few pre-tokens with more bytes are scored one by one.
+TRIE_DEPTH = 4096
 
 _SPACE = ord(" ")
 # A path's cost holds millionths of a nat above its token count, so ties go to fewer tokens.
 _COST_UNIT = 1e-6
 _COUNT_BITS = 16
+_LONG_COUNT_BITS = 32
 _FALLBACK_PENALTY = 10.0
 
 
@@ -73,8 +75,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Per document ``doc_id``, ``n_pre_tokens``, ``n_tokens`` and their ``log_probability``.
 
     As in SentencePiece, a text gets a leading space, a pre-token is a run of spaces with all up to
-    the next space, and bytes that no piece covers are tokens of their own. A pre-token that exceeds
-    ``MAX_PRE_TOKEN_BYTES`` is counted in parts of that size.
+    the next space, and bytes that no piece covers are tokens of their own. Counts are exact for
+    pre-tokens of any length, such as whole texts in a script without spaces.
 
     Null and empty texts have no tokens. Ids follow ``one_per_id``, other columns are ignored, and
     no rows give no rows.
@@ -84,15 +86,16 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             data, borders = text_bytes(chunk["text"])
-            cuts = _pre_token_cuts(data, borders)
+            is_space = data == _SPACE
+            cuts = cut_at(is_space & ~np.roll(is_space, 1), borders)
             distinct, which = distinct_pieces(data, cuts)
-            costs = _terminal_costs(distinct, UnigramModel(*shared.value))[which]
+            costs, tokens = _best_segmentations(distinct, UnigramModel(*shared.value))
             offsets = np.searchsorted(cuts, borders)
             columns = {
                 "doc_id": chunk["doc_id"],
                 "n_pre_tokens": np.diff(offsets),
-                "n_tokens": ragged_sum(costs & 2**_COUNT_BITS - 1, offsets),
-                "log_probability": -ragged_sum(costs >> _COUNT_BITS, offsets) * _COST_UNIT,
+                "n_tokens": ragged_sum(tokens[which], offsets),
+                "log_probability": -ragged_sum(costs[which], offsets) * _COST_UNIT,
             }
             yield pa.record_batch(columns)
 
@@ -103,14 +106,14 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     )
 
 
-def _pre_token_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    is_space = data == _SPACE
-    cuts = cut_at(is_space & ~np.roll(is_space, 1), borders)
-    long = np.flatnonzero(np.diff(cuts) > MAX_PRE_TOKEN_BYTES)
-    owners, places = ragged_range((cuts[long + 1] - cuts[long] - 1) // MAX_PRE_TOKEN_BYTES)
-    return np.insert(
-        cuts, long[owners] + 1, cuts[long[owners]] + (places + 1) * MAX_PRE_TOKEN_BYTES
-    )
+def _best_segmentations(pre_tokens: pa.Array, model: UnigramModel) -> np.ndarray:
+    """Two rows: the cost of each pre-token's best segmentation, and its number of tokens."""
+    fits = pc.binary_length(pre_tokens).to_numpy() <= TRIE_DEPTH
+    best = np.zeros((2, len(pre_tokens)), np.int64)
+    best[:, fits] = np.divmod(_terminal_costs(pre_tokens.filter(fits), model), 2**_COUNT_BITS)
+    for number in np.flatnonzero(~fits):
+        best[:, number] = _segment_alone(np.frombuffer(pre_tokens[number].as_py(), np.uint8), model)
+    return best
 
 
 def _terminal_costs(pre_tokens: pa.Array, model: UnigramModel) -> np.ndarray:
@@ -150,3 +153,30 @@ def _terminal_costs(pre_tokens: pa.Array, model: UnigramModel) -> np.ndarray:
         terminal[words[ended]] = forward[nodes[ended]]
         words, cursors, ends, nodes = (column[~ended] for column in (words, cursors, ends, nodes))
     return terminal
+
+
+def _segment_alone(data: np.ndarray, model: UnigramModel) -> tuple[int, int]:
+    """The cost and tokens of one long pre-token. Only a stretch of forward costs is held."""
+    forward = {0: 0}
+    for first in range(0, len(data), TRIE_DEPTH):
+        forward = {place: cost for place, cost in forward.items() if place >= first}
+        starts = np.arange(first, min(first + TRIE_DEPTH, len(data)))
+        for start, end, cost in zip(*_pieces_from(starts, data, model).tolist()):
+            total = forward[start] + (cost << _LONG_COUNT_BITS) + 1
+            if total <= forward.get(end, total):
+                forward[end] = total
+    return divmod(forward[len(data)], 2**_LONG_COUNT_BITS)
+
+
+def _pieces_from(starts: np.ndarray, data: np.ndarray, model: UnigramModel) -> np.ndarray:
+    """Three rows, by rising start: start, end and cost of each piece or lone byte at ``starts``."""
+    found = [(starts, starts + 1, np.full(len(starts), model.fallback >> _COUNT_BITS))]
+    ends, states = starts, np.zeros_like(starts)
+    while len(starts):
+        steps = np.where(ends < len(data), states << 8 | data.take(ends, mode="clip"), -1)
+        alive, edges = find_sorted(model.edges, steps)
+        starts, ends, states = starts[alive], ends[alive] + 1, edges + 1
+        costs = model.costs[states] >> _COUNT_BITS
+        found.append(np.stack([starts, ends, costs])[:, costs >= 0])
+    pieces = np.concatenate(found, axis=1)
+    return pieces[:, np.argsort(pieces[0])]
