@@ -18,6 +18,7 @@ from latebird.operators.joins import Lookup
 _UNSPACED = r"぀-ヿ㐀-鿿"
 _TOKEN = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++|[{_UNSPACED}]"
 _BLOCK_TOKENS = 256
+_HITS_PER_ROW = 2000
 
 
 @dataclass(frozen=True)
@@ -148,18 +149,30 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFram
             (F.max("item_position") + rule.window).alias("last"),
         )
     )
+    suspects = _suspects(settle(alignments), items)
+    return _verify(Lookup.of_aggregate(suspects, ["doc_id"]).attach(texts, "inner"), rule)
+
+
+def _suspects(alignments: DataFrame, items: DataFrame) -> DataFrame:
+    """Per ``doc_id`` its ``hits``: an item's tokens that are ``expected`` from an ``origin`` on.
+
+    A repetitive text, or one that holds a phrase common to many items, has any number of hits.
+    They are dealt over several rows of bounded size, and all are verified.
+    """
+    parts = alignments.groupBy("doc_id").agg(F.ceil(F.count("*") / _HITS_PER_ROW).alias("parts"))
+    crowded = Lookup.of_aggregate(parts.filter("parts > 1"), ["doc_id"])
     around_hits = F.struct(
         "item_id",
         (F.col("first") + F.col("shift")).alias("origin"),
         F.slice("tokens", F.col("first") + 1, F.col("last") - F.col("first")).alias("expected"),
     )
-    suspects = (
+    return (
         Lookup.of_table(items, ["item"])
-        .attach(settle(alignments), "inner")
-        .groupBy("doc_id")
+        .attach(crowded.attach(alignments), "inner")
+        .groupBy("doc_id", F.pmod(F.xxhash64("item", "shift"), "parts"))
         .agg(F.collect_list(around_hits).alias("hits"))
+        .select("doc_id", "hits")
     )
-    return _verify(Lookup.of_aggregate(suspects, ["doc_id"]).attach(texts, "inner"), rule)
 
 
 def _verify(suspects: DataFrame, rule: Overlap) -> DataFrame:

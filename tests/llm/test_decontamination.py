@@ -106,6 +106,16 @@ def test_a_benchmark_too_large_to_broadcast_and_an_item_without_id(spark, as_if_
     assert set(by_id(kept)) == {2, 3}
 
 
+def test_thousands_of_hits_in_one_document_are_all_verified(spark):
+    instruction = prose(20, 12)
+    items = {n: f"{instruction} answer{n % 2}" for n in range(3000)} | {-1: "la " * 13}
+    docs = documents(spark, {1: f"{instruction} answer1", 2: instruction, 3: "la " * 5000})
+    flags = by_id(flag_contamination(docs, benchmark(spark, items)))
+    assert flags[1] == (True, list(range(1, 3000, 2)), 1500 * 13)
+    assert flags[2] == (False, [], 0)
+    assert flags[3] == (True, [-1], (5000 - 12) * 13)
+
+
 def test_empty_tables(spark):
     flags = flag_contamination(documents(spark, {1: ITEMS[1]}), benchmark(spark, []))
     assert by_id(flags) == {1: (False, [], 0)}
