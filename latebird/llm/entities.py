@@ -87,7 +87,7 @@ FORMS = (
     ),
     Form("secret", "[\"']", r"\p{XDigit}{32,128}" + WORD_END),
     Form("device", rf"(?={_GROUP}:)", f"(?:{_IPV6}|{_MAC}){WORD_END}"),
-    Form("iban", "[A-Z]{2}", r"\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?" + WORD_END),
+    Form("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?" + WORD_END),
     Form("card", "", r"(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\d)"),
     Form("ssn", "", r"\d{3}-\d{2}-\d{4}(?!\d)"),
     Form("ip", r"(?=\d)(?<!\d\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"),

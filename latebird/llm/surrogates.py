@@ -34,9 +34,10 @@ def replace_personal_data(
 
     Replaces e-mail, IP and MAC addresses, phone, card, bank account and social security numbers,
     passwords, access keys, web tokens and private keys, and names that follow a title or a listed
-    given name. Such a surname is also replaced where it stands alone in the same document.
-    Surrogates keep script, case, separators, country codes and a name's gender; cards pass the Luhn
-    check. The long and short spelling of an IPv6 address count as two entities.
+    given name. Both parts of such a name are also replaced where they stand alone in the same
+    document. Surrogates keep script, case, separators, country codes and a name's gender, and cards
+    and bank accounts get valid check digits. The long and short spelling of an IPv6 address count
+    as two entities.
 
     Across the corpus one entity has one surrogate, no two share one, and none is a real entity.
     Given names are permuted within their list. Only where a format has run out of free values do
@@ -50,16 +51,15 @@ def replace_personal_data(
     )
     has_mention = F.coalesce(F.col("text").rlike(MENTION), F.lit(False))
     affected = settle(_take_apart(rows.filter(has_mention)))
-    mentions = settle(
-        _parse(affected.select("doc_id", F.posexplode("mentions").alias("place", "mention")))
-    )
+    each_mention = F.posexplode("mentions").alias("place", "mention")
+    mentions = settle(_parse(affected.select("doc_id", "given", each_mention)))
     # The query plan shows literals, so it gets a derived key rather than the secret itself.
     key = hmac.new(secret.encode(), b"surrogates", "sha256").hexdigest()
-    surrogates = _assign(mentions.select("kind", "entity").distinct(), key)
+    surrogates = _assign(mentions.filter("value != ''").select("kind", "entity").distinct(), key)
 
-    written = F.concat(_swap_given_names(F.col("cue"), secret), _in_format_of_value())
+    written = F.concat_ws("", _swap_given_names(F.col("cue"), secret), _in_format_of_value())
     replacements = (
-        salted_join(mentions, surrogates, ["kind", "entity"], "inner")
+        salted_join(mentions, surrogates, ["kind", "entity"], "left")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", written.alias("new")))).alias("all"))
     )
@@ -79,18 +79,29 @@ def _whole(form_index: int) -> str:
 
 
 def _take_apart(rows: DataFrame) -> DataFrame:
-    """Split each text into its ``mentions`` and the ``gaps`` around them."""
+    """Split each text into its ``mentions`` and the ``gaps`` around them.
+
+    ``given`` lists the given names of its people, except those that are also a surname there.
+    """
     name = _whole([form.kind for form in FORMS].index("name"))
-    surnames = F.transform("found", lambda mention: F.regexp_extract(mention, name, 2))
-    listed = F.array_join(F.array_remove(F.array_distinct(surnames), ""), "|")
-    alone = F.concat(F.lit(f"{MENTION}|{WORD_START}(?:"), "surnames", F.lit(f"){WORD_END}"))
-    has_names = F.col("surnames") != ""
+
+    def name_parts(group: int) -> Column:
+        parts = F.transform("found", lambda mention: F.regexp_extract(mention, name, group))
+        return F.array_remove(F.array_distinct(parts), "")
+
+    listed = F.split(F.lit(" ".join(GIVEN_NAMES.values())), " ")
+    given = F.array_intersect(listed, F.split(F.array_join(name_parts(1), ""), " "))
+    names = F.array_join(F.concat("surnames", "given"), "|")
+    alone = F.concat(F.lit(f"{MENTION}|{WORD_START}(?:"), names, F.lit(f"){WORD_END}"))
+    has_names = F.size("surnames") > 0
     return (
         rows.withColumn("found", F.regexp_extract_all("text", F.lit(MENTION), 0))
-        .withColumn("surnames", listed)
+        .withColumn("surnames", name_parts(2))
+        .withColumn("given", F.array_except(given, "surnames"))
         .select(
             F.col("row").withField("text", F.lit("")).alias("row"),
             "doc_id",
+            "given",
             F.when(has_names, F.regexp_extract_all("text", alone, 0))
             .otherwise(F.col("found"))
             .alias("mentions"),
@@ -100,7 +111,10 @@ def _take_apart(rows: DataFrame) -> DataFrame:
 
 
 def _parse(mentions: DataFrame) -> DataFrame:
-    """Each mention's ``kind``, ``cue`` and ``value``, and the ``entity`` that the value names."""
+    """Each mention's ``kind``, ``cue`` and ``value``, and the ``entity`` that the value names.
+
+    A surname alone has no cue, and a given name alone no value.
+    """
 
     def parts(kind: str, cue: Column, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), cue.alias("cue"), value.alias("value"))
@@ -113,6 +127,7 @@ def _parse(mentions: DataFrame) -> DataFrame:
         )
         for i, form in enumerate(FORMS)
     ]
+    readings.append(F.when(F.array_contains("given", mention), parts("name", mention, F.lit(""))))
     bare = F.regexp_replace(value, _NOT_ALPHANUMERIC, "")
     entity = F.when(kind.isin("email", "name", "ip", "device"), F.lower(value)).otherwise(bare)
     return (
@@ -171,9 +186,11 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
 
     drawn = F.col("drawn")
     card = F.concat(F.substring(entity, 1, 1), F.substring(drawn, 3, F.length(drawn)))
+    country, account = F.substring(entity, 1, 2), F.substring(drawn, 5, F.length(drawn))
     surrogate = (
         F.when(kind == "ip", F.concat_ws(".", F.transform(F.split(entity, r"\."), octet)))
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
+        .when(kind == "iban", F.concat(country, _iban_digits(country, account), account))
         .otherwise(F.concat(drawn, "ending"))
     )
     is_hex = (kind == "device") | (kind == "secret") & entity.rlike(r"^\p{XDigit}+$")
@@ -192,6 +209,16 @@ def _luhn_digit(digits: Column) -> Column:
     return F.get(F.filter(F.lit(list("0123456789")), fits), 0)
 
 
+def _iban_digits(country: Column, account: Column) -> Column:
+    """The two check digits of ISO 13616, for which letters count as 10 to 35."""
+
+    def append(remainder: Column, char: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.format_string("%02d", 98 - remainder)
+
+
 def _in_case_of(model: Column, char: Column) -> Column:
     return F.when(model != F.lower(model), F.upper(char)).otherwise(char)
 
