@@ -5,7 +5,7 @@ import pytest
 
 from latebird.llm import jobs
 from latebird.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
-from tests.llm.corpus import by_id, groups_of, table_rows, with_clashing_columns
+from tests.llm.corpus import by_id, groups_of, losing_executors, table_rows, with_clashing_columns
 
 
 def vectors(spark, rows):
@@ -43,7 +43,7 @@ def test_recall_against_brute_force(spark, cloud, index):
         assert sum(found[i][0] for i in part) >= 0.97 * sum(len(partners[i]) for i in part) > 0
 
 
-def test_odd_vectors(spark, as_if_large):
+def test_odd_vectors_despite_lost_executors(spark, as_if_large):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(i, vector, 1) for i, vector in enumerate(unusable * 2, 100)]
     rows += [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1e300, 1.8e299], 1), (4, [1.0, 0.36], 1)]
@@ -51,7 +51,8 @@ def test_odd_vectors(spark, as_if_large):
     rows += [(8, [1.0, 0.0, 0.0], 1), (None, [1.0, 0.0], 1), (1, [1.0, 0.0], 1)]
     alone = {i: (0, i, True) for i in [5, 6, 7, 8, *range(100, 112)]}
     chained = {1: (2, 1, True), 2: (2, 1, False), 3: (3, 1, False), 4: (1, 1, False)}
-    assert by_id(near_duplicate_vectors(vectors(spark, rows))) == alone | chained
+    with losing_executors(spark):
+        assert by_id(near_duplicate_vectors(vectors(spark, rows))) == alone | chained
 
 
 def test_job_agrees_with_brute_force_on_the_sample_embeddings(spark, medium_data):

@@ -10,6 +10,7 @@ from tests.llm.corpus import (
     by_id,
     documents,
     edited,
+    losing_executors,
     prose,
     run_on_documents,
     with_odd_rows,
@@ -64,9 +65,10 @@ def test_many_shards_without_broadcast_equal_brute_force(spark, texts, as_if_lar
     assert by_id(found) == brute_force(texts, 12)
 
 
-def test_job_equals_its_statement(spark, small_data):
+def test_job_equals_its_statement_despite_lost_executors(spark, small_data):
     expected = run_on_documents(small_data, REPEATED_PASSAGES_SQL)
-    assert_same_rows(jobs.repeated_passages(spark, small_data), expected)
+    with losing_executors(spark):
+        assert_same_rows(jobs.repeated_passages(spark, small_data), expected)
 
 
 def test_no_documents(spark):

@@ -13,7 +13,7 @@ from latebird.llm import jobs
 from latebird.llm.index_merge import loser_tree_merge
 from latebird.llm.warc import Layout, fetch_records, read_archive, read_captures, write_archive
 from latebird.llm.warc_records import format_record, parse_records, url_key
-from tests.llm.corpus import by_id, prose, table_rows, with_clashing_columns
+from tests.llm.corpus import by_id, losing_executors, prose, table_rows, with_clashing_columns
 
 TINY = Layout(file_bytes=6000, fan_in=4, block_lines=3, blocks_per_task=9)
 
@@ -27,7 +27,8 @@ def expected_records(rows, min_revisit_bytes=0):
     first, records = {}, {}
     for page_id, _, html, *_ in sorted(rows):
         payload = (html or "").encode()
-        original = first.setdefault(payload, page_id) if len(payload) >= min_revisit_bytes else page_id
+        may_revisit = len(payload) >= min_revisit_bytes
+        original = first.setdefault(payload, page_id) if may_revisit else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         records[page_id] = (len(payload), digest, *kind)
@@ -46,7 +47,8 @@ def rows():
     urls = ["http://hot.example/"] * 4 + [
         None, "", "not a url\r\nWARC-Type: x", "http://é.example/ä"
     ]
-    urls += ["https://WWW.b.example:443/p?b=2&a=1#top", "http://b.example/p?a=1&b=2", "http://a.b.example"]
+    urls += ["https://WWW.b.example:443/p?b=2&a=1#top", "http://b.example/p?a=1&b=2"]
+    urls += ["http://a.b.example"]
     bodies = [
         None, "", "é\x00\r\n\r\nWARC/1.1\r\n", prose(0, 50_000), *(prose(n, 30) for n in range(90))
     ]
@@ -94,12 +96,14 @@ def test_small_payloads_stay_responses_and_a_rerun_replaces_all(spark, rows, tmp
     write_archive(pages(spark, rows), str(tmp_path), min_revisit_bytes=40)
     assert summary(read_archive(spark, str(tmp_path))) == expected_records(rows, 40)
     write_archive(pages(spark, []), str(tmp_path))
-    assert read_archive(spark, str(tmp_path)).count() == read_captures(spark, str(tmp_path)).count() == 0
+    assert read_archive(spark, str(tmp_path)).count() == 0
+    assert read_captures(spark, str(tmp_path)).count() == 0
 
 
-def test_job_reads_back_every_page(spark, small_data):
+def test_job_reads_back_every_page_despite_lost_executors(spark, small_data):
     stored = [tuple(page.values()) for page in table_rows(small_data, "pages")]
-    assert summary(jobs.archived_pages(spark, small_data)) == expected_records(stored)
+    with losing_executors(spark):
+        assert summary(jobs.archived_pages(spark, small_data)) == expected_records(stored)
 
 
 def test_damaged_records_are_refused():
