@@ -128,7 +128,7 @@ def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) ->
 
 
 def _postings(distinct: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
-    """Each vector with its ``nearest`` pivots, once for the ``key`` of every list that it enters."""
+    """Each vector with its ``nearest`` pivots, once for the ``key`` of every list it enters."""
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,7 +69,7 @@ def first_population(
 
 
 def _full_bins(sizes: np.ndarray, capacity: int, random: np.random.Generator) -> np.ndarray:
-    """Fill up each item, largest first, with one more item or a random pair, where that is exact."""
+    """Fill up each item, largest first, with one more item or a random pair that fits exactly."""
     packing, stock = np.full(len(sizes), _UNPLACED), np.bincount(sizes, minlength=capacity + 1)
     waiting = defaultdict(list)
     for item, size in enumerate(sizes.tolist()):
@@ -104,7 +104,11 @@ def _random_pair(stock: np.ndarray, total: int, random: np.random.Generator) ->
 
 
 def offspring(
-    host: np.ndarray, donor: np.ndarray, sizes: np.ndarray, capacity: int, random: np.random.Generator
+    host: np.ndarray,
+    donor: np.ndarray,
+    sizes: np.ndarray,
+    capacity: int,
+    random: np.random.Generator,
 ) -> np.ndarray:
     """Inject well-filled bins of ``donor`` into ``host``, preferably for its worst-placed items.
 

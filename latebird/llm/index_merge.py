@@ -105,15 +105,14 @@ def _key_ranges(blocks: DataFrame, blocks_per_task: int) -> DataFrame:
     own, reach = (F.floor(F.col(name) / blocks_per_task) for name in ("number", "reach"))
     opens = F.when(F.col("number") % blocks_per_task == 0, own)
     lowest = F.greatest(F.coalesce(opens - 1, own), F.lit(0))
+    each_range = F.explode(F.sequence(lowest, reach))
     return (
         counted.groupBy(*blocks.columns)
         .agg(
             (F.min("starts_running") - 1).alias("number"),
             (F.max("starts_running") - 1).alias("reach"),
         )
-        .select(
-            *blocks.columns, opens.alias("opens"), F.explode(F.sequence(lowest, reach)).alias("range")
-        )
+        .select(*blocks.columns, opens.alias("opens"), each_range.alias("range"))
     )
 
 

@@ -110,14 +110,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Evolution = Evolution(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """Per ``sequence_id`` its ``ids``, and its pieces' ``doc_ids`` and ``lengths`` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -41,7 +41,9 @@ WITH split AS (
 ), windows AS (
     SELECT doc_id,
            unnest(range(1, len(words) - 18)) AS start,
-           unnest([array_to_string(words[i : i + 19], ' ') FOR i IN range(1, len(words) - 18)]) AS passage
+           unnest([
+               array_to_string(words[i : i + 19], ' ') FOR i IN range(1, len(words) - 18)
+           ]) AS passage
     FROM split
 ), repeats AS (
     SELECT doc_id, start FROM windows

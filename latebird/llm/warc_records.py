@@ -9,7 +9,9 @@ from urllib.parse import quote
 
 _RECORD_ID = "<urn:latebird:page:{}>"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _URL = re.compile(r"https?://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]+)(:\d+)?([^?#]*)\??([^#]*)")
 
 

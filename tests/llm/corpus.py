@@ -14,7 +14,9 @@ from latebird.sources.tables import table_path
 from tests.support import plan_of
 
 # Names that the operators use for their own columns.
-CLASHING = "node size score digest row _row _rows label_ kind bucket shard length ids tokens".split()
+CLASHING = (
+    "node size score digest row _row _rows label_ kind bucket shard length ids tokens given parts"
+).split()
 
 
 def prose(seed, words, vocabulary=5000):

@@ -20,8 +20,9 @@ CASES = {
         ["Title", A, B, C],
     ),
     "furniture": (
-        f"<header>{NOISE}</header><div class='cookie-notice'>{NOISE}</div><article><header><h1>T</h1>"
-        f"</header><p>{A}<aside>{NOISE}</aside><div class=ad>{NOISE}</div><form><p>{NOISE}</form>"
+        f"<header>{NOISE}</header><div class='cookie-notice'>{NOISE}</div><article>"
+        f"<header><h1>T</h1></header><p>{A}<aside>{NOISE}</aside>"
+        f"<div class=ad>{NOISE}</div><form><p>{NOISE}</form>"
         f"<p hidden>{NOISE}<p>{B}<section id=comments><p>{NOISE}</section></article><footer>x",
         ["T", A, B],
     ),

@@ -25,8 +25,8 @@ def data(tmp_path_factory):
     rows = [*TEXTS.items(), (1, TEXTS[1]), (None, TEXTS[4]), (300, None), (301, "")]
     tables = {
         "documents": [
-            {"doc_id": doc_id, "text": text, "n_chars": len(text or ""), "score": None if text else 1}
-            for doc_id, text in rows
+            {"doc_id": n, "text": text, "n_chars": len(text or ""), "score": None if text else 1}
+            for n, text in rows
         ],
         "labels": [{"doc_id": n, "quality": int(n % 3 > 0)} for n in range(100)],
         "benchmark": [{"item_id": 0, "text": prose(-999, 30)}],
