@@ -5,6 +5,7 @@ import re
 from latebird.plans import reports
 from latebird.plans.inputs import derive_model_rows
 from latebird.plans.preparation import stratified_split
+from latebird.plans.timetable import through_flights
 from latebird.runtime import checkpoint, estimated_bytes
 from latebird.sources.lines import FLIGHT_FORMAT, parse_lines
 from latebird.sources.tables import read_table
@@ -27,6 +28,11 @@ def test_stratified_split_does_not_shuffle_its_rows(spark, small_data):
     assert not SHUFFLE.search(plan_of(stratified_split(spark, small_data)))
 
 
+def test_legs_of_ordinary_services_are_linked_in_one_shuffle(spark, small_data):
+    plan = plan_of(through_flights(spark, small_data), "simple")
+    assert len(SHUFFLE.findall(plan)) == 1 and "Join" not in plan
+
+
 def test_disruption_filter_reaches_the_scan(spark, small_data):
     plan = plan_of(reports.disrupted_flights(spark, small_data))
     assert "PushedFilters: [Or(EqualNullSafe(cancelled,1),EqualNullSafe(diverted,1))]" in plan
