@@ -40,7 +40,9 @@ class LinearBundle:
         saved = json.loads(read(f"{folder}/models").first().json)
         models = {
             model_name: LinearModel(
-                model["intercept"], model["weights"], model["scale"] and RobustScale(**model["scale"])
+                model["intercept"],
+                model["weights"],
+                model["scale"] and RobustScale(**model["scale"]),
             )
             for model_name, model in saved["models"].items()
         }
