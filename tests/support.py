@@ -45,6 +45,8 @@ def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        if Path(documents := table_path(data_dir, "documents")).exists():
+            connection.read_parquet(documents).create_view("documents")
         return pa.table(connection.sql(statement))
 
 
