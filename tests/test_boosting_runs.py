@@ -1,6 +1,7 @@
 """Boosting in runs and scoring by the batch give what Spark ML gives, with less work."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from latebird.models import trees
 from latebird.models.feature_set import FeatureSet
 from latebird.models.settings import REGRESSOR_SETTINGS
-from latebird.models.spark_trees import node_table
+from latebird.models.spark_trees import node_table, spark_bins
 from latebird.models.staged import squared_error_by_round
 from latebird.models.training import TrainingSet
 from latebird.operators.splits import SEED, random_split
+from latebird.runtime import run_together
 
 FEATURES = FeatureSet(categorical=("gate", "shift"), numeric=("load", "wind", "constant"))
 
@@ -105,6 +107,15 @@ def test_boosting_leaves_no_cached_rows_or_checkpoints_behind(spark, rows):
     assert held() <= before
 
 
+def test_fits_on_the_same_rows_find_their_bins_once(spark, rows):
+    training = TrainingSet.of(rows, FEATURES, "minutes", "key")
+    grid = [replace(REGRESSOR_SETTINGS, depth=depth, max_rounds=1) for depth in (1, 2, 3)]
+    with mock.patch("latebird.models.training.spark_bins", wraps=spark_bins) as find_bins:
+        models = run_together(spark, *(partial(trees.boost_regressor, training, s) for s in grid))
+    assert find_bins.call_count == 1
+    assert [model.stages[-1].trees[0].depth for model in models] == [1, 2, 3]
+
+
 def test_a_classifier_refuses_labels_other_than_0_and_1(rows):
     training = TrainingSet.of(rows, FEATURES.without("shift"), "shift", "key")
     with pytest.raises(Exception, match="Labels must be 0 or 1"):
