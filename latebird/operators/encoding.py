@@ -121,14 +121,14 @@ class RobustScale:
     @classmethod
     def learn(cls, train: DataFrame, columns: Sequence[str]) -> Self:
         """Find the statistics of all columns in one pass over ``train``."""
-        numbers = train.select(*(F.col(name).cast("double") for name in columns))
-        stacked = numbers.unpivot([], list(columns), "feature", "value")
-        quartiles = exact_quartiles(stacked, ["feature"], "value")
+        numbers = F.array(*(F.col(name).cast("double") for name in columns))
+        stacked = train.select(F.posexplode(numbers).alias("place", "value"))
+        quartiles = exact_quartiles(stacked, ["place"], "value")
         divisor = range_divisor(F.col("q1"), F.col("q3"))
         per_column = quartiles.withColumn("divisor", divisor).collect()
         return cls(
-            medians={row.feature: row.median for row in per_column},
-            divisors={row.feature: row.divisor for row in per_column},
+            medians={columns[row.place]: row.median for row in per_column},
+            divisors={columns[row.place]: row.divisor for row in per_column},
         )
 
     def scaled(self, column: str) -> Column:

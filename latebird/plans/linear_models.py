@@ -116,7 +116,9 @@ def saved_linear_scores(
 
     def predicts_like_original(written: DataFrame) -> None:
         differs = (~F.col(f"{n}_minutes").eqNullSafe(F.col(f"{n}_original")) for n in names)
-        if changed := original.predict(written, "_original").filter(F.greatest(*differs)).count():
+        # A filter would repeat each code's lookup per model, in a method too long to be compiled.
+        counted = original.predict(written, "_original").agg(F.count_if(F.greatest(*differs)))
+        if changed := counted.first()[0]:
             raise ValueError(f"The saved linear models predict {changed} rows differently")
 
     predicted = LinearBundle.load(store, LINEAR_MODELS).predict(delivered, "_minutes")
