@@ -1,5 +1,6 @@
 """Boosting in runs and scoring by the batch give what Spark ML gives, with less work."""
 
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -9,6 +10,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -95,6 +97,14 @@ def test_a_longer_fit_runs_one_stage_per_level_of_its_new_trees(spark, rows):
     assert stages_to_reach(7, "two more trees") - one_more == 3
 
 
+def test_all_levels_of_a_tree_are_summed_by_one_rdd(rows):
+    training = TrainingSet.of(rows, FEATURES, "late", "key")
+    with mock.patch.object(RDD, "collect", autospec=True, side_effect=RDD.collect) as passes:
+        training.fit(GBTClassifier, 20, maxIter=2, maxDepth=3)
+    uses = Counter(call.args[0].id() for call in passes.call_args_list)
+    assert list(uses.values()) == [3, 3, 1]
+
+
 def test_boosting_leaves_no_cached_rows_or_checkpoints_behind(spark, rows):
     context, training = spark.sparkContext, TrainingSet.of(rows, FEATURES, "minutes", "key")
 
