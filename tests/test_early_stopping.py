@@ -60,6 +60,13 @@ def test_validation_rows_of_one_class_keep_the_first_tree(rows):
     assert (best, model.getNumTrees) == (1, 1 + HASTY.patience)
 
 
+def test_building_and_cutting_a_model_fetches_none_of_its_trees(rows):
+    grown = boosting.boost(TrainingSet.of(rows, FEATURES, "late", "key"), GBTRegressor, HASTY)
+    best = grown.best()
+    assert "trees" not in {*vars(grown.trees), *vars(best)}
+    assert (len(best.trees), best.getStepSize()) == (grown.best_round, HASTY.learning_rate)
+
+
 def test_trees_too_deep_for_a_run_are_scored_afterwards(rows):
     training = TrainingSet.of(rows, FEATURES, "late", "key")
     deep = replace(HASTY, depth=MAX_DEPTH + 1, max_rounds=2)

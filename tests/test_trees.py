@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -89,6 +90,20 @@ def test_saved_model_scores_like_the_original(spark, rows, classifier, tmp_path)
     assert_same_rows(*(ranked_importances(spark, model) for model in (loaded, classifier)))
 
 
+def test_a_loaded_model_fetches_its_trees_only_when_asked(spark, classifier, tmp_path):
+    store = Store(spark, tmp_path)
+    store.save_model("model", classifier)
+    loaded, wanted = store.load_model("model"), PipelineModel.load(store.current("model"))
+
+    def described(model):
+        return [(type(stage), stage.uid, stage.extractParamMap()) for stage in model.stages]
+
+    assert (loaded.uid, described(loaded)) == (wanted.uid, described(wanted))
+    assert "trees" not in vars(loaded.stages[-1])
+    assert len(loaded.stages[-1].trees) == wanted.stages[-1].getNumTrees
+    assert loaded.stages[-1].toDebugString == wanted.stages[-1].toDebugString
+
+
 def test_curve_matches_scoring_each_shorter_model(rows):
     training = TrainingSet.of(rows, FEATURES, "late", "key")
     full = training.fit(GBTClassifier, 20, maxIter=4, maxDepth=3)
