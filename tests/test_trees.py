@@ -95,6 +95,10 @@ def test_a_loaded_model_fetches_its_trees_only_when_asked(spark, classifier, tmp
     store.save_model("model", classifier)
     loaded, wanted = store.load_model("model"), PipelineModel.load(store.current("model"))
 
+    # PySpark draws a new default for the indexer's unused outputCol on every load.
+    for model in (loaded, wanted):
+        model.stages[0].setOutputCol("unused")
+
     def described(model):
         return [(type(stage), stage.uid, stage.extractParamMap()) for stage in model.stages]
 
