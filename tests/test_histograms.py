@@ -3,6 +3,7 @@
 import pickle
 
 import numpy as np
+import pyarrow as pa
 
 from latebird.models import histograms
 
@@ -27,3 +28,12 @@ def test_the_sums_of_eight_nodes_are_exact_and_fit_one_write_buffer():
     assert wanted.imag.max() > np.iinfo(sums[1].dtype).max
     totals, counts, _ = histograms.merge(sums, sums)
     np.testing.assert_allclose(histograms.unpack(bins, totals, counts), wanted, atol=1e-12)
+
+
+def test_small_batches_share_a_block_and_keep_their_rows_in_order():
+    bins = histograms.Bins([10], {})
+    batches = [pa.record_batch({"features": [[n]], "label": [-n]}) for n in np.arange(10.0)]
+    encoded = pa.Table.from_batches(bins.encode(iter(batches))).to_pylist()
+    blocks = [bins.block(float, (*row.values(), False)) for row in encoded]
+    assert [codes[0].tolist() for codes, *_ in blocks] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+    assert all((labels + codes[0] == 0).all() for codes, labels, *_ in blocks)
