@@ -19,6 +19,8 @@ from latebird.models.leaves import Leaves
 from latebird.runtime import run_together, scratch_folder
 from latebird.sources.ensembles import load_ensemble
 
+_CLASSIFYING_TREE = "org.apache.spark.ml.classification.DecisionTreeClassificationModel"
+_REGRESSING_TREE = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
 _NUMBERS = pa.list_(pa.float64())
 _SPLIT = {
     "featureIndex": pa.int32(),
@@ -58,12 +60,17 @@ class Node:
         return self.total / self.rows
 
 
+def scala_object(spark: SparkSession, name: str) -> JavaObject:
+    """The singleton of that name within ``org.apache.spark``."""
+    return getattr(getattr(spark._jvm, f"org.apache.spark.{name}$"), "MODULE$")
+
+
 def spark_bins(rows: DataFrame, learner: Estimator) -> Bins:
     """The bins that ``learner`` would choose for ``rows``. Only the JVM tells them."""
     jvm = rows.sparkSession._jvm
 
     def ml(name: str) -> JavaObject:
-        return getattr(getattr(jvm, f"org.apache.spark.ml.{name}$"), "MODULE$")
+        return scala_object(rows.sparkSession, f"ml.{name}")
 
     tree = DecisionTreeRegressor(maxBins=learner.getMaxBins())
     java_tree = tree._to_java()
@@ -73,6 +80,11 @@ def spark_bins(rows: DataFrame, learner: Estimator) -> Bins:
     strategy = java_tree.getOldStrategy(levels)
     layout = ml("tree.impl.DecisionTreeMetadata").buildMetadata(points, strategy, 1, "all")
     splits = ml("tree.impl.RandomForest").findSplits(points, layout, learner.getSeed())
+    return bins_of(layout, splits, levels)
+
+
+def bins_of(layout: JavaObject, splits: JavaObject, levels: JavaObject) -> Bins:
+    """The bins between the splits that a learner considers, and of each category's levels."""
     thresholds = {
         feature: np.array([split.threshold() for split in candidates])
         for feature, candidates in enumerate(splits)
@@ -92,11 +104,38 @@ def spark_model(
     trees: Sequence[list[Node]],
     feature_count: int,
 ) -> Model:
-    """Write boosted trees in the form in which Spark saves them, and load them as a ``kind``."""
+    """Boosted trees as a model of that ``kind``."""
+    saved = [[_saved_node(number, node) for number, node in enumerate(tree)] for tree in trees]
+    weights = [tree_weight(learner, number) for number in range(len(trees))]
+    return _ensemble(spark, kind, learner, saved, weights, numFeatures=feature_count)
+
+
+def spark_forest(
+    spark: SparkSession,
+    learner: Estimator,
+    trees: Sequence[list[tuple]],
+    feature_count: int,
+    classes: int,
+) -> RandomForestClassificationModel:
+    """Trees whose nodes are given as Spark saves them, as a forest."""
+    kind, sizes = RandomForestClassificationModel, {"numFeatures": feature_count}
+    return _ensemble(spark, kind, learner, trees, [1.0] * len(trees), numClasses=classes, **sizes)
+
+
+def _ensemble(
+    spark: SparkSession,
+    kind: type[Model],
+    learner: Estimator,
+    trees: Sequence[list[tuple]],
+    weights: Sequence[float],
+    **sizes: int,
+) -> Model:
+    """Write trees in the form in which Spark saves them, and load them as a ``kind``."""
+    is_forest = kind is RandomForestClassificationModel
 
     def metadata(name: str, uid: str, params: dict, **more: int) -> str:
         header = {"class": name, "uid": uid, "sparkVersion": version, "timestamp": now}
-        defaults = {"impurity": "variance"}
+        defaults = {"impurity": "gini" if is_forest else "variance"}
         return json.dumps({**header, "paramMap": params, "defaultParamMap": defaults, **more})
 
     def one_file(**columns: Sequence) -> DataFrameWriter:
@@ -106,14 +145,12 @@ def spark_model(
     given = filter(learner.isSet, learner.params)
     params = {param.name: learner.getOrDefault(param) for param in given}
     name = f"{kind.__module__}.{kind.__name__}".replace("pyspark", "org.apache.spark")
-    whole = metadata(name, learner.uid, params, numFeatures=feature_count, numTrees=len(trees))
-    tree_name = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
+    whole = metadata(name, learner.uid, params, **sizes, numTrees=len(trees))
+    tree_name = _CLASSIFYING_TREE if is_forest else _REGRESSING_TREE
     numbers = np.arange(len(trees), dtype=np.int32)
     each = [metadata(tree_name, f"{learner.uid}_{number}", {}) for number in numbers]
-    weights = [tree_weight(learner, number) for number in numbers]
     owners = numbers.repeat([len(tree) for tree in trees])
-    saved = [_saved_node(number, node) for tree in trees for number, node in enumerate(tree)]
-    nodes = pa.array(saved, pa.struct(_NODE))
+    nodes = pa.array([node for tree in trees for node in tree], pa.struct(_NODE))
     by_tree = one_file(treeID=numbers, metadata=each, weights=weights)
     run_together(
         spark,
@@ -122,7 +159,7 @@ def spark_model(
         lambda: one_file(treeID=owners, nodeData=nodes).parquet(f"{folder}/data"),
     )
     model = load_ensemble(kind, folder)
-    _leaves_by_model[model] = Leaves(_by_tree(owners, nodes.to_pylist()), weights, False)
+    _leaves_by_model[model] = Leaves(_by_tree(owners, nodes.to_pylist()), weights, is_forest)
     return model
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.models.feature_set import FeatureSet
+from latebird.models.forest import grow_forest
 from latebird.models.growth import MAX_DEPTH, BoostingRun, Scores
 from latebird.models.histograms import Bins
 from latebird.models.spark_trees import spark_bins
@@ -36,6 +37,7 @@ _MAX_SMALL_PARTITIONS = 256
 # The label column of a model that had nothing to learn from. It is saved with the model.
 _PLACEHOLDER_LABEL = "no_train_rows"
 _RUN_PARAMS = {"maxIter", "maxDepth", "stepSize"}
+_FOREST_PARAMS = {"numTrees", "maxDepth", "weightCol"}
 
 
 @dataclass(frozen=True)
@@ -121,6 +123,9 @@ class TrainingSet:
             rows, min_leaf_rows = rows.union(rows), 2 * min_leaf_rows
         shape = {"maxBins": max(_MIN_BINS, levels), "minInstancesPerNode": min_leaf_rows}
         estimator = learner(labelCol=label, seed=SEED, **shape, **params)
+        is_forest = learner is RandomForestClassifier and params.keys() <= _FOREST_PARAMS
+        if is_forest and self.train_rows:
+            return grow_forest(rows, self.train_rows, estimator)
         is_boosting = learner in (GBTClassifier, GBTRegressor) and params.keys() <= _RUN_PARAMS
         if not (is_boosting and self.train_rows and estimator.getMaxDepth() <= MAX_DEPTH):
             return estimator.fit(rows)
