@@ -30,6 +30,9 @@ MAX_DEPTH = 6
 _MIN_ROWS_PER_TASK = 350_000
 _MAX_ROWS_PER_TASK = 4_000_000
 _MAX_SMALL_TASKS = 24
+# The first few tasks start side by side even on a small cluster, so they pay off sooner.
+_FIRST_TASKS = 6
+_ROWS_PER_FIRST_TASK = 80_000
 _MAX_COLLECTED_TASKS = 128
 _TREES_PER_CHECKPOINT = 10
 # Gains this close differ only by rounding.
@@ -224,7 +227,8 @@ class BoostingRun:
 def tasks_for(rows: int) -> int:
     """Into how many tasks to divide a pass that sums rows into histograms."""
     worth_a_task = min(rows / _MIN_ROWS_PER_TASK, _MAX_SMALL_TASKS)
-    return math.ceil(max(worth_a_task, rows / _MAX_ROWS_PER_TASK, 1))
+    first_tasks = min(rows / _ROWS_PER_FIRST_TASK, _FIRST_TASKS)
+    return math.ceil(max(first_tasks, worth_a_task, rows / _MAX_ROWS_PER_TASK, 1))
 
 
 def _auc(negatives: np.ndarray, positives: np.ndarray) -> float | None:

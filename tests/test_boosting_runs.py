@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from latebird.models import trees
 from latebird.models.feature_set import FeatureSet
+from latebird.models.growth import tasks_for
 from latebird.models.settings import REGRESSOR_SETTINGS
 from latebird.models.spark_trees import node_table, spark_bins
 from latebird.models.staged import squared_error_by_round
@@ -144,3 +145,8 @@ def test_a_forest_is_scored_by_the_batch_like_spark_ml(rows):
     assert model.stages[-1].totalNumNodes > 4 * 128
     np.testing.assert_allclose(both.iloc[:, :3], np.stack(both.theirs), atol=1e-12)
     assert (both.band_3 == 0).all()
+
+
+def test_passes_over_tables_of_middling_size_use_several_cores():
+    sizes = [0, 20_000, 200_000, 450_000, 2_000_000, 20_000_000, 120_000_000]
+    assert list(map(tasks_for, sizes)) == [1, 1, 3, 6, 6, 24, 30]
